@@ -1,0 +1 @@
+SELECT * FROM fct_order_items
