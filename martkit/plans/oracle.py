@@ -30,4 +30,8 @@ def reference_sql(name: str) -> str:
         "\n".join(line for line in c.splitlines() if not line.lstrip().startswith("--"))
         for c in ctes
     ]
+    stripped = body.lstrip()
+    if stripped[:4].upper() == "WITH":
+        # The job's own expressions continue the shared list.
+        body = ",\n" + stripped[4:].lstrip()
     return "WITH " + ",\n".join(ctes) + "\n" + body
