@@ -32,9 +32,9 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
-        return float(round(v, 6))
+        return float(v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime()
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
