@@ -1,0 +1 @@
+SELECT * FROM (SELECT DISTINCT ON (query_id) * FROM query_log)

@@ -1,0 +1,3 @@
+SELECT CAST(query_start_time AS DATE) AS day, full_table_name, count(DISTINCT query_id) AS queries,
+       count(DISTINCT user_name) AS users
+FROM base_table_access GROUP BY 1, 2

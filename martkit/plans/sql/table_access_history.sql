@@ -1,0 +1,9 @@
+SELECT 'base' AS access_kind, query_start_time, user_name, full_table_name, query_id,
+       md5(concat_ws('|', 'S4:base', 'S' || length(query_id) || ':' || query_id,
+                          'S' || length(full_table_name) || ':' || full_table_name)) AS _unique_id
+FROM base_table_access
+UNION ALL
+SELECT 'direct', query_start_time, user_name, full_table_name, query_id,
+       md5(concat_ws('|', 'S6:direct', 'S' || length(query_id) || ':' || query_id,
+                          'S' || length(full_table_name) || ':' || full_table_name))
+FROM direct_table_access
