@@ -10,18 +10,21 @@ from martkit.operators.relational import latest_per_key, type2_periods
 
 SUPPLY_KEY = ("supply_id", "product_id")
 
-# Most recent version first; then highest cost (NULL lowest), smallest name,
-# and not perishable before perishable, so the choice never depends on order.
-CURRENT_COST_ORDER = (
-    F.col("effective_at").desc_nulls_last(),
-    F.col("supply_cost").desc_nulls_last(),
-    F.col("supply_name").asc_nulls_last(),
-    F.col("is_perishable_supply").asc_nulls_last(),
-)
+def current_cost_order() -> tuple:
+    """Most recent version first; then highest cost (NULL lowest), smallest
+    name, and not perishable before perishable, so the choice never depends
+    on input order."""
+    return (
+        F.col("effective_at").desc_nulls_last(),
+        F.col("supply_cost").desc_nulls_last(),
+        F.col("supply_name").asc_nulls_last(),
+        F.col("is_perishable_supply").asc_nulls_last(),
+    )
 
 
-def latest_supply_costs(supplies: DataFrame, order_by=CURRENT_COST_ORDER) -> DataFrame:
+def latest_supply_costs(supplies: DataFrame, order_by=None) -> DataFrame:
     """One current row per (supply_id, product_id) of staged supplies."""
+    order_by = current_cost_order() if order_by is None else order_by
     return latest_per_key(supplies, SUPPLY_KEY, order_by).select(
         "supply_id", "product_id", "supply_name", "supply_cost", "is_perishable_supply", "effective_at"
     )
