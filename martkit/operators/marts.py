@@ -31,9 +31,13 @@ def dim_locations(locations: DataFrame) -> DataFrame:
     return locations.select(surrogate_key("location_id").alias("location_sk"), "*")
 
 
-def dim_products(products: DataFrame, costs: DataFrame) -> DataFrame:
-    """Products with current unit cost (0 when missing), unit profit and margin."""
-    joined = products.join(bounded_broadcast(costs), "product_id", "left")
+def dim_products(products: DataFrame, costs: DataFrame, costs_bound: DataFrame | None = None) -> DataFrame:
+    """Products with current unit cost (0 when missing), unit profit and margin.
+
+    ``costs_bound`` is a frame with at least as many rows as ``costs`` (the
+    supply rows), used to prove the cost rollup small enough to broadcast.
+    """
+    joined = products.join(bounded_broadcast(costs, bound_by=costs_bound), "product_id", "left")
     cost = F.coalesce(F.col("total_supply_cost"), F.lit(0).cast("decimal(26,2)")).cast("decimal(26,2)")
     profit = (F.col("product_price") - cost).cast("decimal(27,2)")
     return joined.select(
@@ -52,6 +56,8 @@ def fct_order_items(
     dim_products_df: DataFrame,
     dim_customers_df: DataFrame,
     dim_locations_df: DataFrame,
+    products_bound: DataFrame | None = None,
+    locations_bound: DataFrame | None = None,
 ) -> DataFrame:
     """One row per sold unit with its order, product, current cost and keys.
 
@@ -64,10 +70,12 @@ def fct_order_items(
     Plan: customers and locations attach to orders first, at order grain, so
     the item rows shuffle only once (on order_id); the small product and
     location catalogs are broadcast behind a row-count bound, which also keeps
-    a hot sku or store from concentrating in one task.
+    a hot sku or store from concentrating in one task.  ``products_bound`` and
+    ``locations_bound`` are the raw catalogs, one row per dimension row,
+    counted instead of the built dimensions.
     """
     cust = dim_customers_df.select("customer_id", "customer_sk")
-    loc = bounded_broadcast(dim_locations_df.select("location_id", "location_sk"))
+    loc = bounded_broadcast(dim_locations_df.select("location_id", "location_sk"), bound_by=locations_bound)
     orders_keyed = (
         orders.select("order_id", "customer_id", "location_id", F.col("ordered_at").alias("order_date"))
         .join(cust, "customer_id", "left")
@@ -76,7 +84,8 @@ def fct_order_items(
     prod = bounded_broadcast(
         dim_products_df.select(
             "product_id", "product_sk", "product_name", "product_type", "product_price", "supply_cost"
-        )
+        ),
+        bound_by=products_bound,
     )
     joined = items.select("order_item_id", "order_id", "product_id").join(
         orders_keyed, "order_id", "inner"

@@ -61,7 +61,8 @@ def price_daily_usage(daily: DataFrame, rates: DataFrame) -> DataFrame:
         rate_sheet(rates).select(
             F.col("rate_date").alias("_rate_date"), F.col("service").alias("_rate_service"),
             "usage_rate", "usage_unit", "currency",
-        )
+        ),
+        bound_by=rates,
     )
     j = daily.join(
         r, (F.col("date") == F.col("_rate_date")) & (F.col("service") == F.col("_rate_service")), "left"
@@ -87,7 +88,7 @@ def unpriced_usage(usage: DataFrame, rates: DataFrame) -> DataFrame:
         F.coalesce(F.sum("usage"), F.lit(0).cast(USAGE_DECIMAL)).cast(USAGE_DECIMAL).alias("total_usage"),
     )
     priced = bounded_broadcast(
-        rates.select(F.col("rate_date").alias("_d"), F.col("service").alias("_s")).distinct()
+        rates.select(F.col("rate_date").alias("_d"), F.col("service").alias("_s")).distinct(), bound_by=rates
     )
     return per_day.join(
         priced, (F.col("usage_date") == F.col("_d")) & (F.col("service") == F.col("_s")), "left_anti"
@@ -216,7 +217,8 @@ def price_queries(tool: DataFrame, snapshots: DataFrame, rates: DataFrame) -> Da
     cr = bounded_broadcast(
         credit_rates(rates).select(
             F.col("warehouse_size").alias("_size"), F.col("warehouse_type").alias("_type"), "credits_per_hour"
-        )
+        ),
+        bound_by=rates,
     )
     priced = with_size.join(
         cr, (F.col("warehouse_size") == F.col("_size")) & (F.col("warehouse_type") == F.col("_type")), "left"

@@ -90,7 +90,7 @@ def asof_join(
     )
     open_end = iv.where(F.col("_to").isNull())
     if broadcast_right:
-        closed, open_end = bounded_broadcast(closed), bounded_broadcast(open_end)
+        closed, open_end = bounded_broadcast(closed), bounded_broadcast(open_end, bound_by=right)
     l = left.withColumn("_lday", F.to_date(left_time)).withColumn("_lts", F.col(left_time))
     l_closed = l.join(
         closed,

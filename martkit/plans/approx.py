@@ -1,32 +1,39 @@
 """Approximate aggregates with stated error bounds.
 
-Distinct counts use HyperLogLog++ sketches and quantiles use Greenwald-Khanna
-summaries; both merge partial per-task sketches, so a hot group never sends
-its raw rows through one task.
+Distinct counts use DataSketches HLL sketches and quantiles use
+Greenwald-Khanna summaries; both merge partial per-task sketches, so a hot
+group never sends its raw rows through one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions import month_start
 from martkit.plans.monitoring import UsageModels
 from martkit.sources import SourceSet
 
-# Relative standard deviation of the distinct-count sketch; with 1% the
-# estimates stay well inside a 5% error band.
-DISTINCT_RSD = 0.01
+# log2 of the distinct-count sketch's register count.  At 2^14 registers the
+# relative standard error of large counts is about 0.8%, so 5% is over six
+# standard errors; small groups stay in the sketch's exact list mode, where
+# a plain HyperLogLog would already be off by one on a dozen values.
+SKETCH_LG_K = 14
 # Quantile summary accuracy: the rank error is at most n / accuracy, far
 # inside 1% of n.
 QUANTILE_ACCURACY = 10_000
 
 
+def approx_distinct(col: str) -> Column:
+    """Estimated number of distinct non-NULL values; 0 for none."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, SKETCH_LG_K)), F.lit(0)).cast("double")
+
+
 def approx_distinct_customers_by_store_month(spark: SparkSession, source_dir: str) -> DataFrame:
     orders = SourceSet(spark, source_dir)["raw_orders"]
     return orders.groupBy(F.col("store_id").alias("location_id"), month_start("ordered_at").alias("month")).agg(
         F.count(F.lit(1)).alias("orders"),
-        F.approx_count_distinct("customer", DISTINCT_RSD).cast("double").alias("approx_customers"),
+        approx_distinct("customer").alias("approx_customers"),
     )
 
 
@@ -46,6 +53,6 @@ def approx_query_latency_quantiles(spark: SparkSession, source_dir: str) -> Data
 def approx_distinct_table_readers(spark: SparkSession, source_dir: str) -> DataFrame:
     access = UsageModels(spark, source_dir).base_table_access
     return access.groupBy("full_table_name", month_start("query_start_time").alias("month")).agg(
-        F.approx_count_distinct("user_name", DISTINCT_RSD).cast("double").alias("approx_users"),
-        F.approx_count_distinct("query_id", DISTINCT_RSD).cast("double").alias("approx_queries"),
+        approx_distinct("user_name").alias("approx_users"),
+        approx_distinct("query_id").alias("approx_queries"),
     )

@@ -65,12 +65,15 @@ class StarSchema:
 
     @cached_property
     def dim_products(self) -> DataFrame:
-        return marts.dim_products(self.stg_products, self.product_supply_costs)
+        return marts.dim_products(
+            self.stg_products, self.product_supply_costs, costs_bound=self.sources["raw_supplies"]
+        )
 
     @cached_property
     def fct_order_items(self) -> DataFrame:
         return marts.fct_order_items(
-            self.stg_order_items, self.stg_orders, self.dim_products, self.dim_customers, self.dim_locations
+            self.stg_order_items, self.stg_orders, self.dim_products, self.dim_customers, self.dim_locations,
+            products_bound=self.sources["raw_products"], locations_bound=self.sources["raw_stores"],
         )
 
     @cached_property

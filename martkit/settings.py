@@ -9,6 +9,7 @@ cluster points at shared storage.
 from __future__ import annotations
 
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,15 +42,32 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+_BOUND_CHECKS: "weakref.WeakKeyDictionary[DataFrame, dict[int, bool]]" = weakref.WeakKeyDictionary()
+
+
+def at_most_rows(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows.
+
+    A limited count stops after ``max_rows + 1`` rows, so the check stays
+    cheap on a large input; the answer is remembered for the frame object.
+    """
+    memo = _BOUND_CHECKS.setdefault(df, {})
+    if max_rows not in memo:
+        memo[max_rows] = df.limit(max_rows + 1).count() <= max_rows
+    return memo[max_rows]
+
+
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, bound_by: DataFrame | None = None
+) -> DataFrame:
     """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
 
-    The bound is checked with a limited count, which stops reading after
-    ``max_rows + 1`` rows, so the check itself stays cheap on a large input.
+    ``bound_by`` may name a frame with at least as many rows as ``df`` (such
+    as the raw catalog a dimension is built from), which is cheaper to count.
     Beyond the bound the frame is returned unchanged and the planner keeps a
     shuffled join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if at_most_rows(bound_by if bound_by is not None else df, max_rows):
         return F.broadcast(df)
     return df
 
