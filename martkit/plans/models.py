@@ -2,7 +2,10 @@
 
 Each model is computed at most once per :class:`StarSchema` and shared by
 every job that reads it, so a report that needs both facts has one scan per
-source and Spark can reuse the common exchanges.
+source and Spark can reuse the common exchanges.  With ``publish_env`` the
+dimensions and facts are written as silver tables of that environment as
+they are first needed, and everything downstream reads the written tables,
+which cuts the lineage at each of them.
 """
 
 from __future__ import annotations
@@ -12,13 +15,19 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from martkit.operators import costs, marts, staging
-from martkit.sources import SourceSet
+from martkit.sources import SourceSet, publish_table
 
 
 class StarSchema:
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, publish_env: str | None = None):
         self.spark = spark
         self.sources = SourceSet(spark, source_dir)
+        self.publish_env = publish_env
+
+    def _silver(self, name: str, df: DataFrame) -> DataFrame:
+        if self.publish_env is None:
+            return df
+        return publish_table(df, name, "silver", self.publish_env)
 
     # staging
     @cached_property
@@ -57,25 +66,29 @@ class StarSchema:
     # dimensions and facts
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return marts.dim_customers(self.stg_customers)
+        return self._silver("dim_customers", marts.dim_customers(self.stg_customers))
 
     @cached_property
     def dim_locations(self) -> DataFrame:
-        return marts.dim_locations(self.stg_locations)
+        return self._silver("dim_locations", marts.dim_locations(self.stg_locations))
 
     @cached_property
     def dim_products(self) -> DataFrame:
-        return marts.dim_products(
-            self.stg_products, self.product_supply_costs, costs_bound=self.sources["raw_supplies"]
+        return self._silver(
+            "dim_products",
+            marts.dim_products(self.stg_products, self.product_supply_costs, costs_bound=self.sources["raw_supplies"]),
         )
 
     @cached_property
     def fct_order_items(self) -> DataFrame:
-        return marts.fct_order_items(
-            self.stg_order_items, self.stg_orders, self.dim_products, self.dim_customers, self.dim_locations,
-            products_bound=self.sources["raw_products"], locations_bound=self.sources["raw_stores"],
+        return self._silver(
+            "fct_order_items",
+            marts.fct_order_items(
+                self.stg_order_items, self.stg_orders, self.dim_products, self.dim_customers, self.dim_locations,
+                products_bound=self.sources["raw_products"], locations_bound=self.sources["raw_stores"],
+            ),
         )
 
     @cached_property
     def fct_orders(self) -> DataFrame:
-        return marts.fct_orders(self.fct_order_items, self.stg_orders)
+        return self._silver("fct_orders", marts.fct_orders(self.fct_order_items, self.stg_orders))

@@ -136,6 +136,7 @@ def check_suite_results(models: dict[str, DataFrame]) -> DataFrame:
 
 
 def check_suite(spark: SparkSession, source_dir: str, env: str = "dev") -> DataFrame:
-    """Run the 26 declared checks on freshly built models and store the results."""
-    results = check_suite_results(_models(StarSchema(spark, source_dir)))
+    """Build the models into ``env``, run the 26 declared checks on the
+    published tables and views, and store the results."""
+    results = check_suite_results(_models(StarSchema(spark, source_dir, publish_env=env)))
     return publish_table(results, "check_results", "audit", env)
