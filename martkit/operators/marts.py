@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions import margin_percent, surrogate_key
+from martkit.operators.relational import lookup_keys
 from martkit.settings import bounded_broadcast
 
 ITEM_FACT_COLUMNS = (
@@ -74,12 +75,10 @@ def fct_order_items(
     ``locations_bound`` are the raw catalogs, one row per dimension row,
     counted instead of the built dimensions.
     """
-    cust = dim_customers_df.select("customer_id", "customer_sk")
     loc = bounded_broadcast(dim_locations_df.select("location_id", "location_sk"), bound_by=locations_bound)
-    orders_keyed = (
-        orders.select("order_id", "customer_id", "location_id", F.col("ordered_at").alias("order_date"))
-        .join(cust, "customer_id", "left")
-        .join(loc, "location_id", "left")
+    orders_keyed = lookup_keys(
+        orders.select("order_id", "customer_id", "location_id", F.col("ordered_at").alias("order_date")),
+        [(dim_customers_df, "customer_id", "customer_sk"), (loc, "location_id", "location_sk")],
     )
     prod = bounded_broadcast(
         dim_products_df.select(

@@ -25,6 +25,19 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column
     )
 
 
+def lookup_keys(df: DataFrame, lookups: Sequence[tuple[DataFrame, str, str]]) -> DataFrame:
+    """Attach surrogate keys by natural key: for each ``(dim, natural, key)``
+    left-join ``dim``'s (natural, key) pairs on ``natural``.
+
+    A miss keeps the row with a NULL key; a natural key repeated in the
+    dimension repeats the row, as the join semantics require.
+    """
+    out = df
+    for dim, natural, key in lookups:
+        out = out.join(dim.select(natural, key), natural, "left")
+    return out
+
+
 def _changed(cols: Sequence[str], w) -> Column:
     cond = F.lit(False)
     for c in cols:

@@ -25,6 +25,10 @@ def duckdb_rows(name: str, source_dir: str) -> list[tuple]:
         path = os.path.join(source_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    orders = os.path.join(source_dir, "raw_orders.parquet")
+    con.execute(
+        f"CREATE VIEW raw_orders_positioned AS SELECT * FROM read_parquet('{orders}', file_row_number = true)"
+    )
     return con.execute(reference_sql(name)).fetchall()
 
 
