@@ -32,11 +32,11 @@ def dim_locations(locations: DataFrame) -> DataFrame:
     return locations.select(surrogate_key("location_id").alias("location_sk"), "*")
 
 
-def dim_products(products: DataFrame, costs: DataFrame, costs_bound: DataFrame | None = None) -> DataFrame:
+def dim_products(products: DataFrame, costs: DataFrame, costs_bound: DataFrame | int | None = None) -> DataFrame:
     """Products with current unit cost (0 when missing), unit profit and margin.
 
-    ``costs_bound`` is a frame with at least as many rows as ``costs`` (the
-    supply rows), used to prove the cost rollup small enough to broadcast.
+    ``costs_bound`` bounds the cost rollup's rows (the supply rows, as a count
+    or a frame), used to prove it small enough to broadcast.
     """
     joined = products.join(bounded_broadcast(costs, bound_by=costs_bound), "product_id", "left")
     cost = F.coalesce(F.col("total_supply_cost"), F.lit(0).cast("decimal(26,2)")).cast("decimal(26,2)")
@@ -57,8 +57,8 @@ def fct_order_items(
     dim_products_df: DataFrame,
     dim_customers_df: DataFrame,
     dim_locations_df: DataFrame,
-    products_bound: DataFrame | None = None,
-    locations_bound: DataFrame | None = None,
+    products_bound: DataFrame | int | None = None,
+    locations_bound: DataFrame | int | None = None,
 ) -> DataFrame:
     """One row per sold unit with its order, product, current cost and keys.
 
@@ -72,8 +72,9 @@ def fct_order_items(
     the item rows shuffle only once (on order_id); the small product and
     location catalogs are broadcast behind a row-count bound, which also keeps
     a hot sku or store from concentrating in one task.  ``products_bound`` and
-    ``locations_bound`` are the raw catalogs, one row per dimension row,
-    counted instead of the built dimensions.
+    ``locations_bound`` bound the dimensions' rows (the raw catalogs' row
+    counts, or the catalogs themselves), counted instead of the built
+    dimensions.
     """
     loc = bounded_broadcast(dim_locations_df.select("location_id", "location_sk"), bound_by=locations_bound)
     orders_keyed = lookup_keys(
@@ -152,3 +153,74 @@ def fct_orders(item_fact: DataFrame, orders: DataFrame) -> DataFrame:
         margin_percent(profit, revenue).alias("profit_margin_percent"),
         (F.col("_msum") / F.col("_rows")).alias("avg_item_profit_margin_percent"),
     )
+
+
+def fct_orders_from_sources(
+    items: DataFrame,
+    orders: DataFrame,
+    dim_products_df: DataFrame,
+    dim_customers_df: DataFrame,
+    dim_locations_df: DataFrame,
+    products_bound: DataFrame | int | None = None,
+    locations_bound: DataFrame | int | None = None,
+) -> DataFrame:
+    """The order fact computed without materialising item-fact rows.
+
+    Equal to ``fct_orders(fct_order_items(...), orders)``.  For one order, an
+    item-fact group (its version attributes) holds every priced item row
+    times ``w`` matching (version, customer, location) rows, and each pair
+    group adds a factor ``m``, the number of order rows with that group's
+    amounts.  So every sum is the order's item sum times ``w * m``, the item
+    count is the order's distinct item ids, and the mean item margin is the
+    order's mean over item rows.  Items reduce to one row per order with a
+    two-level aggregate that combines on the map side (a very large order
+    never lands whole in one task), and all joins run at order grain.
+    """
+    prod = bounded_broadcast(
+        dim_products_df.select("product_id", "product_price", "supply_cost"), bound_by=products_bound
+    )
+    profit = (F.col("product_price") - F.col("supply_cost")).cast("decimal(27,2)")
+    priced = items.select("order_item_id", "order_id", "product_id").join(prod, "product_id", "inner").select(
+        "order_id", "order_item_id",
+        F.col("product_price").alias("_rev"), F.col("supply_cost").alias("_cost"), profit.alias("_profit"),
+        margin_percent(profit, F.col("product_price")).alias("_margin"),
+    )
+    per_item = priced.groupBy("order_id", "order_item_id").agg(
+        F.sum("_rev").alias("_rev"), F.sum("_cost").alias("_cost"), F.sum("_profit").alias("_profit"),
+        F.sum("_margin").alias("_msum"), F.count(F.lit(1)).alias("_rows"),
+    )
+    per_order = per_item.groupBy("order_id").agg(
+        F.count("order_item_id").alias("item_count"),
+        F.sum("_rev").alias("_rev"), F.sum("_cost").alias("_cost"), F.sum("_profit").alias("_profit"),
+        F.sum("_msum").alias("_msum"), F.sum("_rows").alias("_rows"),
+    )
+    loc = bounded_broadcast(dim_locations_df.select("location_id", "location_sk"), bound_by=locations_bound)
+    groups = (
+        lookup_keys(
+            orders.select("order_id", "customer_id", "location_id", F.col("ordered_at").alias("order_date")),
+            [(dim_customers_df, "customer_id", "customer_sk"), (loc, "location_id", "location_sk")],
+        )
+        .groupBy("order_id", "customer_id", "location_id", "order_date", "customer_sk", "location_sk")
+        .agg(F.count(F.lit(1)).alias("_w"))
+    )
+    versions = orders.groupBy(
+        "order_id",
+        F.col("order_total").alias("order_total_revenue"),
+        F.col("subtotal").alias("order_subtotal"),
+        F.col("tax_paid").alias("order_tax"),
+    ).agg(F.count(F.lit(1)).alias("_m"))
+    joined = per_order.join(groups, "order_id").join(versions, "order_id")
+    factor = (F.col("_w") * F.col("_m")).cast("decimal(20,0)")
+    revenue = (F.col("_rev") * factor).cast("decimal(26,2)")
+    cost = (F.col("_cost") * factor).cast("decimal(36,2)")
+    total_profit = (F.col("_profit") * factor).cast("decimal(37,2)")
+    return joined.select(
+        "customer_sk", "location_sk", "order_id", "customer_id", "location_id", "order_date",
+        "order_total_revenue", "order_subtotal", "order_tax",
+        F.col("item_count").cast("bigint").alias("item_count"),
+        revenue.alias("calculated_revenue"),
+        cost.alias("total_supply_cost"),
+        total_profit.alias("total_profit"),
+        margin_percent(total_profit, revenue).alias("profit_margin_percent"),
+        (F.col("_msum") / F.col("_rows")).alias("avg_item_profit_margin_percent"),
+    )

@@ -76,7 +76,7 @@ class StarSchema:
     def dim_products(self) -> DataFrame:
         return self._silver(
             "dim_products",
-            marts.dim_products(self.stg_products, self.product_supply_costs, costs_bound=self.sources["raw_supplies"]),
+            marts.dim_products(self.stg_products, self.product_supply_costs, costs_bound=self.sources.rows("raw_supplies")),
         )
 
     @cached_property
@@ -85,10 +85,16 @@ class StarSchema:
             "fct_order_items",
             marts.fct_order_items(
                 self.stg_order_items, self.stg_orders, self.dim_products, self.dim_customers, self.dim_locations,
-                products_bound=self.sources["raw_products"], locations_bound=self.sources["raw_stores"],
+                products_bound=self.sources.rows("raw_products"), locations_bound=self.sources.rows("raw_stores"),
             ),
         )
 
     @cached_property
     def fct_orders(self) -> DataFrame:
-        return self._silver("fct_orders", marts.fct_orders(self.fct_order_items, self.stg_orders))
+        if self.publish_env is not None:
+            # Built from the published item fact, as the nightly build does.
+            return self._silver("fct_orders", marts.fct_orders(self.fct_order_items, self.stg_orders))
+        return marts.fct_orders_from_sources(
+            self.stg_order_items, self.stg_orders, self.dim_products, self.dim_customers, self.dim_locations,
+            products_bound=self.sources.rows("raw_products"), locations_bound=self.sources.rows("raw_stores"),
+        )

@@ -72,7 +72,7 @@ def orders_without_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     s = StarSchema(spark, source_dir)
     known = bounded_broadcast(
-        s.stg_products.select("product_id", F.lit(True).alias("_known")), bound_by=s.sources["raw_products"]
+        s.stg_products.select("product_id", F.lit(True).alias("_known")), bound_by=s.sources.rows("raw_products")
     )
     per_order_items = (
         s.stg_order_items.join(known, "product_id", "left")
@@ -133,11 +133,11 @@ def item_revenue_by_store_and_type(spark: SparkSession, source_dir: str) -> Data
     """Item metrics by store name and product type reached through surrogate keys."""
     s = StarSchema(spark, source_dir)
     loc = bounded_broadcast(
-        s.dim_locations.select("location_sk", "location_name"), bound_by=s.sources["raw_stores"]
+        s.dim_locations.select("location_sk", "location_name"), bound_by=s.sources.rows("raw_stores")
     )
     prod = bounded_broadcast(
         s.dim_products.select("product_sk", F.col("product_type").alias("_dim_type")),
-        bound_by=s.sources["raw_products"],
+        bound_by=s.sources.rows("raw_products"),
     )
     f = s.fct_order_items.drop("product_type")
     joined = f.join(loc, "location_sk", "left").join(prod, "product_sk", "left")

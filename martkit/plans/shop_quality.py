@@ -23,7 +23,7 @@ def store_opening_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     s = StarSchema(spark, source_dir)
     stores = bounded_broadcast(
-        s.stg_locations.select("location_id", "location_name", "opened_date"), bound_by=s.sources["raw_stores"]
+        s.stg_locations.select("location_id", "location_name", "opened_date"), bound_by=s.sources.rows("raw_stores")
     )
     early = s.stg_orders.join(stores, "location_id").where(F.col("ordered_at") < F.col("opened_date"))
     return early.groupBy("location_id", "location_name", "opened_date", month_start("ordered_at").alias("month")).agg(

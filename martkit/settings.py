@@ -58,18 +58,20 @@ def at_most_rows(df: DataFrame, max_rows: int) -> bool:
 
 
 def bounded_broadcast(
-    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, bound_by: DataFrame | None = None
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, bound_by: DataFrame | int | None = None
 ) -> DataFrame:
     """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
 
-    ``bound_by`` may name a frame with at least as many rows as ``df`` (such
-    as the raw catalog a dimension is built from), which is cheaper to count.
-    Beyond the bound the frame is returned unchanged and the planner keeps a
-    shuffled join.
+    ``bound_by`` may give a known upper bound of ``df``'s row count, or a
+    frame with at least as many rows (such as the raw catalog a dimension is
+    built from), which is cheaper to count.  Beyond the bound the frame is
+    returned unchanged and the planner keeps a shuffled join.
     """
-    if at_most_rows(bound_by if bound_by is not None else df, max_rows):
-        return F.broadcast(df)
-    return df
+    if isinstance(bound_by, int):
+        small = bound_by <= max_rows
+    else:
+        small = at_most_rows(bound_by if bound_by is not None else df, max_rows)
+    return F.broadcast(df) if small else df
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -78,6 +80,21 @@ def _fs_path(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def file_signature(spark: SparkSession, path: str) -> tuple | None:
+    """(entries, total bytes, latest modification) of a file or of a folder's
+    direct children, or None when the path does not exist.  Any rewrite of
+    the data changes it."""
+    hpath, fs = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return None
+    statuses = fs.listStatus(hpath)
+    return (
+        len(statuses),
+        sum(st.getLen() for st in statuses),
+        max((st.getModificationTime() for st in statuses), default=0),
+    )
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists on the session's file system."""
     hpath, fs = _fs_path(spark, path)

@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martkit.schemas import ALL_SOURCES
+from martkit.settings import file_signature
+
+# Inferred schema and row count of each source file version read in this
+# process, keyed by path and checked against the file's current signature.
+_SOURCE_CACHE: dict[str, tuple[tuple, T.StructType, dict]] = {}
 
 
 class SchemaMismatch(ValueError):
@@ -50,10 +55,37 @@ def read_source(
         db = location[len("catalog:"):]
         df = spark.table(f"{db}.{name}" if db else name)
     else:
-        df = spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet")
+        df = _read_parquet(spark, f"{location.rstrip('/')}/{name}.parquet")
     return conform(df, declared, name)
 
 
+def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read Parquet, reusing the schema inferred for the same file version."""
+    sig = file_signature(spark, path)
+    cached = _SOURCE_CACHE.get(path)
+    if sig is not None and cached is not None and cached[0] == sig:
+        return spark.read.schema(cached[1]).parquet(path)
+    df = spark.read.parquet(path)
+    if sig is not None:
+        _SOURCE_CACHE[path] = (sig, df.schema, {})
+    return df
+
+
+def source_row_count(spark: SparkSession, location: str, name: str) -> int:
+    """Row count of a Parquet source, counted once per file version."""
+    path = f"{location.rstrip('/')}/{name}.parquet"
+    sig = file_signature(spark, path)
+    cached = _SOURCE_CACHE.get(path)
+    if sig is None or cached is None or cached[0] != sig:
+        _read_parquet(spark, path)
+        cached = _SOURCE_CACHE.get(path)
+    if cached is None:
+        return spark.read.parquet(path).count()
+    if "rows" not in cached[2]:
+        cached[2]["rows"] = spark.read.schema(cached[1]).parquet(path).count()
+    return cached[2]["rows"]
+
+
 def load_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headed CSV seed with an explicit schema, values kept as written.
 
@@ -91,3 +123,10 @@ class SourceSet:
         if name not in self._cache:
             self._cache[name] = read_source(self.spark, self.location, name)
         return self._cache[name]
+
+    def rows(self, name: str) -> int | DataFrame:
+        """Row count of a source (counted once per file version), or the
+        source itself when it lives in the catalog."""
+        if self.location.startswith("catalog:"):
+            return self[name]
+        return source_row_count(self.spark, self.location, name)
