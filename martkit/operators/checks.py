@@ -78,33 +78,107 @@ class Check:
     predicate: str | None = None
 
 
-def _failures(check: Check, models: Mapping[str, DataFrame]) -> DataFrame:
-    df = models[check.model]
-    if check.kind == "unique":
-        return check_unique(df, check.column).agg(F.count(F.lit(1)).alias("failures"))
-    if check.kind == "not_null":
-        return df.agg(F.count(F.when(F.col(check.column).isNull(), 1)).alias("failures"))
-    if check.kind == "relationships":
-        bad = check_relationships(df, check.column, models[check.parent], check.parent_column)
-        return bad.agg(F.coalesce(F.sum("child_rows"), F.lit(0)).alias("failures"))
-    if check.kind == "expression":
-        return df.agg(F.count(F.when(~F.expr(check.predicate), 1)).alias("failures"))
-    raise ValueError(f"unknown check kind {check.kind!r}")
+def _key_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``(column, value, rows)`` for every value of the listed columns, from
+    one pass over ``df``: each row fans out to one (column, value) pair per
+    column and the counts combine on the map side."""
+    pairs = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns])
+    ).alias("_p")
+    return (
+        df.select(pairs)
+        .groupBy(F.col("_p.column").alias("column"), F.col("_p.value").alias("value"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+
+
+def _model_failures(
+    model: str, model_checks: Sequence[Check], models: Mapping[str, DataFrame]
+) -> list[DataFrame]:
+    """``(column, check, failures)`` rows of one model's checks.
+
+    Unique, not-null and relationship checks share one count of the checked
+    columns' values; relationship checks then anti-join the non-NULL values
+    with all parents at once, keyed by the child column.
+    """
+    df = models[model]
+    keyed = [c for c in model_checks if c.kind in ("unique", "not_null", "relationships")]
+    out: list[DataFrame] = []
+    if keyed:
+        counts = _key_counts(df, sorted({c.column for c in keyed}))
+        present = counts.where(F.col("value").isNotNull())
+        wanted_unique = [c.column for c in keyed if c.kind == "unique"]
+        if wanted_unique:
+            out.append(
+                present.where(F.col("column").isin(wanted_unique) & (F.col("rows") >= 2))
+                .groupBy("column").agg(F.count(F.lit(1)).alias("failures"))
+                .withColumn("check", F.lit("unique"))
+            )
+        wanted_nn = [c.column for c in keyed if c.kind == "not_null"]
+        if wanted_nn:
+            out.append(
+                counts.where(F.col("value").isNull() & F.col("column").isin(wanted_nn))
+                .groupBy("column").agg(F.sum("rows").alias("failures"))
+                .withColumn("check", F.lit("not_null"))
+            )
+        rels = [c for c in keyed if c.kind == "relationships"]
+        if rels:
+            parents = reduce(
+                DataFrame.unionByName,
+                [
+                    models[c.parent].select(
+                        F.lit(c.column).alias("_child_column"),
+                        F.col(c.parent_column).cast("string").alias("_parent_value"),
+                    ).where(F.col("_parent_value").isNotNull())
+                    for c in rels
+                ],
+            )
+            orphans = present.where(F.col("column").isin([c.column for c in rels])).join(
+                parents,
+                (F.col("column") == F.col("_child_column")) & (F.col("value") == F.col("_parent_value")),
+                "left_anti",
+            )
+            out.append(
+                orphans.groupBy("column").agg(F.sum("rows").alias("failures"))
+                .withColumn("check", F.lit("relationships"))
+            )
+    for c in model_checks:
+        if c.kind == "expression":
+            out.append(
+                df.agg(F.count(F.when(~F.expr(c.predicate), 1)).alias("failures")).select(
+                    F.lit(c.column).alias("column"), "failures", F.lit("expression").alias("check")
+                )
+            )
+    return out
 
 
 def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """One ``(model, column, check, active, failures)`` row per check."""
-    parts = [
-        _failures(c, models).select(
-            F.lit(c.model).alias("model"),
-            F.lit(c.column).alias("column"),
-            F.lit(c.kind).alias("check"),
-            F.lit(c.active).alias("active"),
-            F.col("failures").cast("bigint").alias("failures"),
-        )
-        for c in checks
+    """One ``(model, column, check, active, failures)`` row per check.
+
+    Each model is read once for all of its key checks; a check with no
+    failing value reports 0.
+    """
+    for c in checks:
+        if c.kind not in ("unique", "not_null", "relationships", "expression"):
+            raise ValueError(f"unknown check kind {c.kind!r}")
+    spark = next(iter(models.values())).sparkSession
+    by_model: dict[str, list[Check]] = {}
+    for c in checks:
+        by_model.setdefault(c.model, []).append(c)
+    found = [
+        part.select(F.lit(model).alias("model"), "column", "check", "failures")
+        for model, mc in by_model.items()
+        for part in _model_failures(model, mc, models)
     ]
-    return reduce(DataFrame.unionByName, parts)
+    declared = spark.createDataFrame(
+        [(c.model, c.column, c.kind, c.active) for c in checks],
+        "model string, column string, check string, active boolean",
+    )
+    counted = reduce(DataFrame.unionByName, found)
+    return declared.join(counted, ["model", "column", "check"], "left").select(
+        "model", "column", "check", "active",
+        F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures"),
+    )
 
 
 def _key_checks(model: str, column: str, active: bool) -> list[Check]:

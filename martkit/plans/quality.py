@@ -136,7 +136,7 @@ def check_suite_results(models: dict[str, DataFrame]) -> DataFrame:
 
 
 def check_suite(spark: SparkSession, source_dir: str, env: str = "dev") -> DataFrame:
-    """Build the models into ``env``, run the 26 declared checks on the
-    published tables and views, and store the results."""
-    results = check_suite_results(_models(StarSchema(spark, source_dir, publish_env=env)))
+    """Run the 26 declared checks on models computed from the current
+    sources and store the results as the environment's audit table."""
+    results = check_suite_results(_models(StarSchema(spark, source_dir)))
     return publish_table(results, "check_results", "audit", env)
