@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martkit.settings import new_run_folder, warehouse_root
+from martkit.settings import new_run_folder, path_exists, warehouse_root
 
 ENVIRONMENTS = ("dev", "prd")
 
@@ -36,7 +36,12 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 
 
 def _reads_location(df: DataFrame, location: str) -> bool:
-    bare = location.split(":", 1)[-1].lstrip("/")
+    """Whether ``df`` reads files under ``location``; an overwrite would then
+    delete its own input.  The file list is the one the driver already holds
+    for planning, and it is only consulted when the location exists."""
+    if not path_exists(df.sparkSession, location):
+        return False
+    bare = location.split(":", 1)[-1].rstrip("/").lstrip("/") + "/"
     return any(bare in f for f in df.inputFiles())
 
 
