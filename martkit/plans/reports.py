@@ -103,14 +103,26 @@ def orders_without_items(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_revenue_by_product_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order totals by the product types of their items, each order once per type.
 
-    Joining orders to items fans out; instead the distinct (order, type) set
-    of the item fact meets the distinct (order, total) set of the order fact,
-    which yields exactly the distinct (type, order, total) combinations.
+    Joining orders to items fans out; instead the distinct (order, type) pairs
+    meet the distinct (order, total) pairs, which yields exactly the distinct
+    (type, order, total) combinations.  Only distinct sets matter here, so
+    repeated customer or store rows (which multiply fact rows) cannot change
+    the result, and the sets come straight from the priced items of existing
+    orders: no customer or store join is needed.
     """
     s = StarSchema(spark, source_dir)
-    items, orders = s.fct_order_items, s.fct_orders
+    prod = bounded_broadcast(
+        s.dim_products.select("product_id", "product_type", F.col("product_price").alias("revenue_per_item")),
+        bound_by=s.sources.rows("raw_products"),
+    )
+    order_ids = s.stg_orders.select("order_id").distinct()
+    items = (
+        s.stg_order_items.join(prod, "product_id", "inner")
+        .join(order_ids, "order_id", "left_semi")
+        .select("order_id", "order_item_id", "product_type", "revenue_per_item")
+    )
     types = items.select("order_id", "product_type").distinct()
-    totals = orders.select("order_id", "order_total_revenue").distinct()
+    totals = s.stg_orders.select("order_id", F.col("order_total").alias("order_total_revenue")).distinct()
     per_type = types.join(totals, "order_id").groupBy("product_type").agg(
         F.count_distinct("order_id").alias("total_orders"),
         F.sum("order_total_revenue").cast("decimal(26,2)").alias("total_revenue"),
