@@ -163,7 +163,8 @@ def build_models(
             report.append((m.name, m.layer, m.materialization, out.count()))
         except Exception:
             failed.add(m.name)
-            report.append((m.name, m.layer, m.materialization, None))
+            if chosen:
+                report.append((m.name, m.layer, m.materialization, None))
     return report, resolved
 
 
