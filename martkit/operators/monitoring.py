@@ -15,7 +15,9 @@ from martkit.functions import surrogate_key
 from martkit.operators.relational import asof_join, type2_periods
 from martkit.settings import bounded_broadcast
 
+# Usage type of metering rows that adjust for included cloud-service usage.
 ADJUSTMENT_USAGE_TYPE = "adjustment for included cloud services"
+# Value of "app" in the JSON query tag written by the transformation tool.
 TOOL_APP = "dbt"
 SPEND_KEYS = ("date", "service", "storage_type", "warehouse_name", "database_name")
 USAGE_DECIMAL = "decimal(38,9)"

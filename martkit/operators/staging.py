@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions import category_flag, cents_to_dollars, surrogate_key, truncate_to_day
 
+# Product types that mark food and drink items.
 FOOD_TYPE = "jaffle"
 DRINK_TYPE = "beverage"
 
