@@ -14,8 +14,34 @@ import weakref
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Rows a join side may hold before it is broadcast instead of shuffled.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Rows a join side may hold to be broadcast; the broadcast sides are narrow
+# projections of catalogs (a few short columns), so this stays well under a
+# hundred megabytes.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def cluster_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Session settings sized for a run over ``input_bytes`` of Parquet on
+    ``total_cores`` executor cores.
+
+    Shuffle partitions are sized so one partition holds about
+    ``target_partition_bytes`` of the largest input (and at least three
+    waves of tasks), adaptive execution merges small partitions and splits
+    skewed ones at run time, and scans split files into partitions of the
+    same target size.  Apply the result when building the session.
+    """
+    partitions = max(3 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes * 2),
+        "spark.sql.session.timeZone": "UTC",
+    }
 
 
 def warehouse_root(spark: SparkSession) -> str:

@@ -84,3 +84,11 @@ def test_display_format(spark):
     )
     got = [r[0] for r in df.select(dollars_in_thousands("v")).collect()]
     assert got == ["$1,234.57 K", "$0.00 K", "$-1.50 K", "$0.01 K"]
+
+
+def test_cluster_conf_sizes_partitions():
+    from martkit.settings import cluster_conf
+
+    conf = cluster_conf(100 * 2**40, 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert cluster_conf(10 << 20, 8)["spark.sql.shuffle.partitions"] == "24"
