@@ -185,9 +185,9 @@ def _key_checks(model: str, column: str, active: bool) -> list[Check]:
     return [Check(model, column, "unique", active), Check(model, column, "not_null", active)]
 
 
-# The project's declared checks: 11 active on the dimensions and facts, and
+# The declared checks of the models: 11 active on the dimensions and facts, and
 # 15 declared but disabled on the staged models.
-PROJECT_CHECKS: tuple[Check, ...] = (
+MODEL_CHECKS: tuple[Check, ...] = (
     *_key_checks("dim_customers", "customer_sk", True),
     *_key_checks("dim_locations", "location_sk", True),
     *_key_checks("dim_products", "product_sk", True),

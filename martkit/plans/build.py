@@ -1,7 +1,7 @@
 """Build jobs: bronze loading, the nightly model build with its data checks,
 and a deferred development build of changed models only.
 
-The model list below is the project's dependency order; each model names its
+The model list below is in dependency order; each model names its
 parents and how it is published.  A build walks the list once: tables are
 written and their descendants read them back (cutting lineage at every
 table), views are registered and recomputed when read.
@@ -177,7 +177,7 @@ def nightly_build(spark: SparkSession, source_dir: str, env: str = "dev", run_id
     report, resolved = build_models(spark, source_dir, env, run_id=run_id)
     available = {k: v for k, v in resolved.items()}
     runnable = [
-        c for c in checks.PROJECT_CHECKS
+        c for c in checks.MODEL_CHECKS
         if c.model in available and (c.parent is None or c.parent in available)
     ]
     publish_table(checks.run_checks(available, runnable), "check_results", "audit", env)

@@ -132,7 +132,7 @@ def revenue_reconciliation(spark: SparkSession, source_dir: str, tolerance: str
 
 
 def check_suite_results(models: dict[str, DataFrame]) -> DataFrame:
-    return checks.run_checks(models, checks.PROJECT_CHECKS)
+    return checks.run_checks(models, checks.MODEL_CHECKS)
 
 
 def check_suite(spark: SparkSession, source_dir: str, env: str = "dev") -> DataFrame:
