@@ -110,7 +110,7 @@ def parse_tool_queries(query_log: DataFrame) -> DataFrame:
     and drop out.
     """
     raw = F.col("query_tag")
-    tag = F.when(F.ltrim(raw).startswith("{"), F.from_json(raw, QUERY_TAG_SCHEMA))
+    tag = F.when(raw.rlike(r"^\s*\{"), F.from_json(raw, QUERY_TAG_SCHEMA))
     parsed = query_log.withColumn("_tag", tag).where(is_tool_tag(F.col("_tag")))
     return parsed.dropDuplicates(["query_id"]).select(
         "query_id",

@@ -92,3 +92,25 @@ def test_cluster_conf_sizes_partitions():
     conf = cluster_conf(100 * 2**40, 8000)
     assert int(conf["spark.sql.shuffle.partitions"]) == 409600
     assert cluster_conf(10 << 20, 8)["spark.sql.shuffle.partitions"] == "24"
+
+
+def test_tool_tag_parsing_edge_cases(spark):
+    from martkit.operators.monitoring import QUERY_TAG_SCHEMA, is_tool_tag
+
+    # Tags made up for the test: valid, padded, truncated, non-object and other-app cases.
+    tags = [
+        ('{"app": "dbt", "node_name": "a"}', True),
+        ('\n\t {"app": "dbt"}', True),
+        ('{"app": "dbt", "node_name": "a', False),
+        ('[{"app": "dbt"}]', False),
+        ('"dbt"', False),
+        ('{"app": "notebook"}', False),
+        ('{"app": 5}', False),
+        ("", False),
+        (None, False),
+    ]
+    df = spark.createDataFrame([(t,) for t, _ in tags], "tag string")
+    raw = F.col("tag")
+    parsed = F.when(raw.rlike(r"^\s*\{"), F.from_json(raw, QUERY_TAG_SCHEMA))
+    got = [bool(r[0]) for r in df.select(F.coalesce(is_tool_tag(parsed), F.lit(False))).collect()]
+    assert got == [keep for _, keep in tags]
