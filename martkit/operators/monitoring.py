@@ -214,7 +214,7 @@ def price_queries(tool: DataFrame, snapshots: DataFrame, rates: DataFrame) -> Da
         "warehouse_id", "snapshot_at", "warehouse_size", "warehouse_type"
     )
     with_size = asof_join(
-        tool, snaps, "warehouse_id", "start_time", "snapshot_at", ["warehouse_size", "warehouse_type"]
+        tool, snaps, "warehouse_id", "start_time", "snapshot_at", ["snapshot_at", "warehouse_size", "warehouse_type"]
     )
     cr = bounded_broadcast(
         credit_rates(rates).select(
@@ -229,3 +229,17 @@ def price_queries(tool: DataFrame, snapshots: DataFrame, rates: DataFrame) -> Da
         F.col("total_elapsed_time").cast("double") / F.lit(3600000.0) * F.col("credits_per_hour").cast("double")
     )
     return priced.withColumn("compute_credits", credits).drop("_size", "_type")
+
+
+def unpriced_reason(priced: DataFrame) -> DataFrame:
+    """Add ``reason``, why a priced query has no compute credits: no
+    warehouse, no snapshot at or before its start, no size in that snapshot,
+    or no credit rate for the size and type; NULL when it is priced."""
+    reason = (
+        F.when(F.col("compute_credits").isNotNull(), F.lit(None).cast("string"))
+        .when(F.col("warehouse_id").isNull(), F.lit("no warehouse"))
+        .when(F.col("snapshot_at").isNull(), F.lit("no snapshot"))
+        .when(F.col("warehouse_size").isNull(), F.lit("no size"))
+        .otherwise(F.lit("no rate"))
+    )
+    return priced.withColumn("reason", reason)

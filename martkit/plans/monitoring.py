@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from martkit.functions import month_start, time_grain, week_start
 from martkit.operators import monitoring as mon
+from martkit.operators.arrivals import late_rows, with_file_position
+from martkit.schemas import WAREHOUSE_USAGE
 from martkit.sources import SourceSet
+from martkit.sources.readers import conform
 
 
 class UsageModels:
@@ -196,3 +199,41 @@ def tool_queries_by_time_grain(spark: SparkSession, source_dir: str) -> DataFram
             F.sum("bytes_scanned").alias("bytes_scanned"),
         )
     )
+
+
+def unpriced_queries_by_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tool queries whose compute credits cannot be estimated, per warehouse
+    and reason, with their elapsed time, so missing snapshots or rates can be
+    fixed where they cost the most."""
+    m = UsageModels(spark, source_dir)
+    priced = mon.price_queries(
+        m.parsed_tool_queries, m.sources["warehouse_snapshots"], m.sources["warehouse_size_rates"]
+    )
+    return (
+        mon.unpriced_reason(priced)
+        .where(F.col("reason").isNotNull())
+        .groupBy("warehouse_name", "reason")
+        .agg(
+            F.count(F.lit(1)).alias("queries"),
+            F.sum("total_elapsed_time").alias("total_elapsed_time"),
+            F.min("start_time").alias("first_start"),
+            F.max("start_time").alias("last_start"),
+        )
+    )
+
+
+def late_usage_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Metering rows that arrive, in file order, after a row with a later
+    start time, per service and month of the late row: how many and how many
+    days late at most.  This sizes the rework window of the daily spend
+    refresh."""
+    raw = spark.read.parquet(f"{source_dir.rstrip('/')}/warehouse_usage.parquet")
+    conform(raw, WAREHOUSE_USAGE, "warehouse_usage")
+    late = late_rows(with_file_position(raw).select("service", "start_time", "_file", "_row"), "start_time")
+    lateness = (
+        F.unix_micros(F.col("latest_before").cast("timestamp")) - F.unix_micros(F.col("start_time").cast("timestamp"))
+    ) / F.lit(86_400_000_000.0)
+    return late.groupBy("service", month_start("start_time").alias("month")).agg(
+        F.count(F.lit(1)).alias("late_rows"),
+        F.max(lateness).alias("max_days_late"),
+    )

@@ -29,6 +29,8 @@ def duckdb_rows(name: str, source_dir: str) -> list[tuple]:
     con.execute(
         f"CREATE VIEW raw_orders_positioned AS SELECT * FROM read_parquet('{orders}', file_row_number = true)"
     )
+    usage = os.path.join(source_dir, "warehouse_usage.parquet")
+    con.execute(f"CREATE VIEW usage_positioned AS SELECT * FROM read_parquet('{usage}', file_row_number = true)")
     return con.execute(reference_sql(name)).fetchall()
 
 
