@@ -126,3 +126,18 @@ def test_orders_without_items(spark, edge_dir):
     assert set(rows) == {"o3"}
     assert rows["o3"]["raw_item_rows"] == 0
     assert rows["o3"]["ordered_at"] == dt.datetime(2024, 1, 9)
+
+
+def test_row_level_check_operators(spark, edge_dir):
+    from pyspark.sql import functions as F
+
+    from martkit.operators import checks
+    from martkit.plans.models import StarSchema
+
+    s = StarSchema(spark, edge_dir)
+    assert checks.check_not_null(s.fct_order_items, "customer_sk").select("order_item_id").collect()[0][0] == "i4"
+    bad = checks.check_expression(s.stg_orders, F.expr("order_total - tax_paid = subtotal"))
+    assert [r.order_id for r in bad.collect()] == ["o3"]
+    against_total = checks.reconcile_revenue(s.fct_orders, "order_total_revenue")
+    assert [(r.order_id, r.difference) for r in against_total.collect()] == [("o1", Decimal("-1.44"))]
+    assert checks.reconcile_revenue(s.fct_orders, "order_total_revenue", tolerance="1.50").count() == 0
