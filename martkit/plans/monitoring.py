@@ -237,3 +237,40 @@ def late_usage_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("late_rows"),
         F.max(lateness).alias("max_days_late"),
     )
+
+
+def spend_by_database_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly gross and net usage and spend per database (NULL for usage
+    not tied to one), with the daily rows that lacked a rate."""
+    d = UsageModels(spark, source_dir).daily_spend
+    return d.groupBy(month_start("date").alias("month"), "database_name").agg(
+        F.sum("usage").cast("decimal(38,9)").alias("usage"),
+        F.sum("usage_net_cloud_services").cast("decimal(38,9)").alias("usage_net_cloud_services"),
+        F.sum("spend").alias("spend"),
+        F.sum("spend_net_cloud_services").alias("spend_net_cloud_services"),
+        F.count(F.when(F.col("usage_rate").isNull(), 1)).alias("unpriced_rows"),
+    )
+
+
+def node_cost_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly compute credits per transformation node, with the previous
+    calendar week's credits and the change, to spot nodes whose cost grows.
+
+    The previous week is the Monday seven days earlier; a node without
+    queries that week has NULL previous credits.
+    """
+    m = UsageModels(spark, source_dir)
+    priced = mon.price_queries(
+        m.parsed_tool_queries, m.sources["warehouse_snapshots"], m.sources["warehouse_size_rates"]
+    )
+    weekly = priced.groupBy("dbt_node_name", week_start("start_time").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("queries"),
+        F.sum("compute_credits").alias("compute_credits"),
+    )
+    w = Window.partitionBy("dbt_node_name").orderBy("week_start")
+    prev_week = F.lag("week_start").over(w)
+    prev_credits = F.when(prev_week == F.date_sub("week_start", 7), F.lag("compute_credits").over(w))
+    return weekly.select(
+        "dbt_node_name", "week_start", "queries", "compute_credits",
+        prev_credits.alias("previous_week_credits"),
+    ).withColumn("change", F.col("compute_credits") - F.col("previous_week_credits"))
