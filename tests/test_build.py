@@ -46,3 +46,14 @@ def test_deferred_build_reads_unchanged_parents_from_production(spark, tmp_path)
     report = _report(build.deferred_build(spark, folder, ["dim_products"], env="dev", defer_to="prd"))
     assert set(report) == {"dim_products", "fct_order_items", "fct_orders"}
     assert report["fct_orders"][2] == 2
+
+
+def test_command_line_lists_and_runs_jobs(spark, tmp_path):
+    from martkit import cli
+
+    known = cli.jobs()
+    assert {"nightly_build", "daily_spend", "metric_query_example", "fct_orders"} <= set(known)
+    folder = write_tables(spark, str(tmp_path / "src"), edge_tables())
+    out = str(tmp_path / "out")
+    cli.main(["monthly_store_performance", "--source", folder, "--output", out])
+    assert spark.read.parquet(out).count() == 1
