@@ -1,4 +1,5 @@
-"""Command-line runner: ``spark-submit -m martkit JOB --source DIR [options]``.
+"""Command-line runner: ``python -m martkit JOB --source DIR [options]``, or
+``spark-submit --py-files martkit.zip martkit/cli.py JOB ...`` on a cluster.
 
 Runs one job of :mod:`martkit.plans` over a folder of source tables and
 writes its result to a Parquet folder, to a catalog table, or shows it.
