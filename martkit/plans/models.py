@@ -5,7 +5,10 @@ every job that reads it, so a report that needs both facts has one scan per
 source and Spark can reuse the common exchanges.  With ``publish_env`` the
 dimensions and facts are written as silver tables of that environment as
 they are first needed, and everything downstream reads the written tables,
-which cuts the lineage at each of them.
+which cuts the lineage at each of them.  With ``checkpoint_facts`` the item
+fact is checkpointed once to the session's checkpoint directory and the
+order fact is derived from it, for jobs that read both facts in several
+branches.
 """
 
 from __future__ import annotations
@@ -15,14 +18,22 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from martkit.operators import costs, marts, staging
+from martkit.settings import checkpoint_root
 from martkit.sources import SourceSet, publish_table
 
 
 class StarSchema:
-    def __init__(self, spark: SparkSession, source_dir: str, publish_env: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source_dir: str,
+        publish_env: str | None = None,
+        checkpoint_facts: bool = False,
+    ):
         self.spark = spark
         self.sources = SourceSet(spark, source_dir)
         self.publish_env = publish_env
+        self.checkpoint_facts = checkpoint_facts
 
     def _silver(self, name: str, df: DataFrame) -> DataFrame:
         if self.publish_env is None:
@@ -81,17 +92,20 @@ class StarSchema:
 
     @cached_property
     def fct_order_items(self) -> DataFrame:
-        return self._silver(
-            "fct_order_items",
-            marts.fct_order_items(
-                self.stg_order_items, self.stg_orders, self.dim_products, self.dim_customers, self.dim_locations,
-                products_bound=self.sources.rows("raw_products"), locations_bound=self.sources.rows("raw_stores"),
-            ),
+        if self.checkpoint_facts and self.publish_env is None:
+            checkpoint_root(self.spark)
+            return self._item_fact().checkpoint(eager=True)
+        return self._silver("fct_order_items", self._item_fact())
+
+    def _item_fact(self) -> DataFrame:
+        return marts.fct_order_items(
+            self.stg_order_items, self.stg_orders, self.dim_products, self.dim_customers, self.dim_locations,
+            products_bound=self.sources.rows("raw_products"), locations_bound=self.sources.rows("raw_stores"),
         )
 
     @cached_property
     def fct_orders(self) -> DataFrame:
-        if self.publish_env is not None:
+        if self.publish_env is not None or self.checkpoint_facts:
             # Built from the published item fact, as the nightly build does.
             return self._silver("fct_orders", marts.fct_orders(self.fct_order_items, self.stg_orders))
         return marts.fct_orders_from_sources(

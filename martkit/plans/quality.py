@@ -68,7 +68,7 @@ NULL_KEY_COLUMNS = (
 
 def null_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULL count of every required key column, one pass per model."""
-    models = _models(StarSchema(spark, source_dir))
+    models = _models(StarSchema(spark, source_dir, checkpoint_facts=True))
     by_model: dict[str, list[str]] = {}
     for model, col in NULL_KEY_COLUMNS:
         by_model.setdefault(model, []).append(col)
@@ -103,7 +103,7 @@ RELATIONSHIPS = (
 
 def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
     """Foreign-key values without a parent, on natural and surrogate keys."""
-    models = _models(StarSchema(spark, source_dir))
+    models = _models(StarSchema(spark, source_dir, checkpoint_facts=True))
     parts = [
         checks.check_relationships(models[child], col, models[parent], field).select(
             F.lit(f"{child}.{col} -> {parent}.{field}").alias("relationship"), "child_value", "child_rows"
@@ -138,5 +138,5 @@ def check_suite_results(models: dict[str, DataFrame]) -> DataFrame:
 def check_suite(spark: SparkSession, source_dir: str, env: str = "dev") -> DataFrame:
     """Run the 26 declared checks on models computed from the current
     sources and store the results as the environment's audit table."""
-    results = check_suite_results(_models(StarSchema(spark, source_dir)))
+    results = check_suite_results(_models(StarSchema(spark, source_dir, checkpoint_facts=True)))
     return publish_table(results, "check_results", "audit", env)
