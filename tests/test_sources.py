@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 import pytest
-from pyspark.sql import types as T
 
 from martkit import schemas
 from martkit.sources import load_seed, publish_table, publish_view, read_source
