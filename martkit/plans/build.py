@@ -221,14 +221,25 @@ def dev_deferred_build(spark: SparkSession, source_dir: str, changed: Sequence[s
 LOAD_SCHEMA = T.StructType([T.StructField("source", T.StringType()), T.StructField("rows", T.LongType())])
 
 
-def load_shop_sources(spark: SparkSession, source_dir: str, env: str = "dev") -> DataFrame:
+# Order-keyed sources and the column they are bucketed on when loaded with
+# buckets, so the item fact joins them without shuffling the items.
+ORDER_BUCKET_COLUMNS = {"raw_orders": "id", "raw_items": "order_id"}
+
+
+def load_shop_sources(
+    spark: SparkSession, source_dir: str, env: str = "dev", buckets: int | None = None
+) -> DataFrame:
     """Load the six raw shop sources into bronze tables, values unchanged.
 
     Each source is read with its declared schema (a missing or retyped
     column fails the load) and written as a bronze table of the same name.
+    With ``buckets``, orders and items are bucketed by order id; a build that
+    reads ``catalog:<env>_bronze`` then joins items to orders without
+    shuffling the items.
     """
     counts = []
     for name in schemas.SHOP_SOURCES:
-        table = publish_table(read_source(spark, source_dir, name), name, "bronze", env)
+        bucket = (buckets, ORDER_BUCKET_COLUMNS[name]) if buckets and name in ORDER_BUCKET_COLUMNS else None
+        table = publish_table(read_source(spark, source_dir, name), name, "bronze", env, bucket_by=bucket)
         counts.append((name, table.count()))
     return spark.createDataFrame(counts, LOAD_SCHEMA)

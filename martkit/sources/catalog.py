@@ -51,6 +51,7 @@ def publish_table(
     layer: str,
     env: str | None = None,
     partition_by: list[str] | None = None,
+    bucket_by: tuple[int, str] | None = None,
 ) -> DataFrame:
     """Fully replace table ``name`` in the layer and return it as read back.
 
@@ -58,6 +59,10 @@ def publish_table(
     written to a staging folder of this run, so the overwrite never reads
     files it is deleting.  The catalog entry is re-created on every publish,
     so a model may change its columns or switch from view to table.
+
+    ``bucket_by=(n, column)`` hash-buckets the table into ``n`` buckets on
+    ``column`` and records that in the catalog, so joins and aggregations on
+    that column read it already partitioned and do not shuffle it.
     """
     spark = df.sparkSession
     db = layer_database(layer, env)
@@ -69,16 +74,19 @@ def publish_table(
         staged = f"{new_run_folder(spark, 'staging')}/{name}"
         df.write.mode("overwrite").parquet(staged)
         df = spark.read.parquet(staged)
+    if spark.catalog.tableExists(f"{db}.{name}"):
+        kind = spark.catalog.getTable(f"{db}.{name}").tableType
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} IF EXISTS {qualified}")
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(location)
+    if bucket_by:
+        writer.bucketBy(bucket_by[0], bucket_by[1]).option("path", location).saveAsTable(f"{db}.{name}")
+    else:
+        writer.parquet(location)
+        spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
     if staged is not None:
         remove_own_folder(spark, staged)
-    if spark.catalog.tableExists(f"{db}.{name}"):
-        kind = spark.catalog.getTable(f"{db}.{name}").tableType
-        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} IF EXISTS {qualified}")
-    spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
     if partition_by:
         spark.sql(f"MSCK REPAIR TABLE {qualified}")
     return spark.table(qualified)

@@ -57,3 +57,27 @@ def test_command_line_lists_and_runs_jobs(spark, tmp_path):
     out = str(tmp_path / "out")
     cli.main(["monthly_store_performance", "--source", folder, "--output", out])
     assert spark.read.parquet(out).count() == 1
+
+
+def test_bucketed_bronze_feeds_the_item_fact_without_shuffling_items(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from martkit.plans.models import StarSchema
+    from martkit.plans import retail
+
+    build.load_shop_sources(spark, sf_small, env="bk", buckets=8)
+    build.load_shop_sources(spark, sf_small, env="bk", buckets=8)  # republish in place
+    assert spark.table("bk_bronze.raw_items").count() == spark.read.parquet(
+        os.path.join(sf_small, "raw_items.parquet")).count()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = StarSchema(spark, "catalog:bk_bronze").fct_order_items
+        plan = fact._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    item_scan = [line for line in plan.split("\n") if "raw_items" in line][0]
+    assert "Bucketed: true" in item_scan
+    expected = retail.fct_order_items(spark, sf_small).agg(F.count(F.lit(1)), F.sum("profit_per_item")).first()
+    got = fact.agg(F.count(F.lit(1)), F.sum("profit_per_item")).first()
+    assert tuple(got) == tuple(expected)
