@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions import month_start
 from martkit.operators import costs, marts, monitoring, staging
-from martkit.settings import path_exists
+from martkit.settings import bounded_broadcast, path_exists
 
 
 class _Store:
@@ -247,8 +247,13 @@ class ItemFactAppendStore(_Store):
             fresh = fresh.join(seen, ["_bucket", "id"], "left_anti")
         latest = costs.latest_supply_costs(staging.stg_supplies(raw_supplies))
         dim_products = marts.dim_products(staging.stg_products(raw_products), costs.product_supply_costs(latest))
+        # Only the orders this batch names take part: the current order table is
+        # reduced by a semi-join with the batch's order ids (broadcast when a
+        # count proves them few) before the customer and item joins.
+        wanted = bounded_broadcast(fresh.select(F.col("order_id").alias("id")).distinct())
+        orders = raw_orders.join(wanted, "id", "left_semi")
         item_fact = marts.fct_order_items(
-            staging.stg_order_items(fresh.drop("_bucket")), staging.stg_orders(raw_orders), dim_products,
+            staging.stg_order_items(fresh.drop("_bucket")), staging.stg_orders(orders), dim_products,
             marts.dim_customers(staging.stg_customers(raw_customers)),
             marts.dim_locations(staging.stg_locations(raw_stores)),
         )
