@@ -6,7 +6,7 @@ stays inside Spark's generated code; none is a Python UDF.
 
 from martkit.functions.money import cents_to_dollars, exact_mean, margin_percent
 from martkit.functions.keys import surrogate_key
-from martkit.functions.time import month_start, time_grain, truncate_to_day, week_start
+from martkit.functions.time import days_between, month_start, time_grain, truncate_to_day, week_start
 from martkit.functions.predicates import category_flag
 from martkit.functions.formatting import dollars_in_thousands
 
@@ -15,6 +15,7 @@ __all__ = [
     "exact_mean",
     "margin_percent",
     "surrogate_key",
+    "days_between",
     "month_start",
     "time_grain",
     "truncate_to_day",

@@ -49,3 +49,13 @@ def time_grain(c: Column | str, grain: str, kind: str = "date") -> Column:
             return ts
         return F.date_trunc(g.lower(), ts).cast("timestamp_ntz")
     raise ValueError(f"unknown kind {kind!r}; expected 'date' or 'timestamp'")
+
+
+def days_between(start: Column | str, end: Column | str) -> Column:
+    """Days from ``start`` to ``end`` as a double, exact to the microsecond.
+
+    Zone-less timestamps are compared as written, so the result never moves
+    with the session time zone or its daylight-saving changes.
+    """
+    micros = F.timestamp_diff("MICROSECOND", as_col(start), as_col(end))
+    return micros / F.lit(86_400_000_000.0)

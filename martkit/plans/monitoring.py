@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martkit.functions import month_start, time_grain, week_start
+from martkit.functions import days_between, month_start, time_grain, week_start
 from martkit.operators import monitoring as mon
 from martkit.operators.arrivals import late_rows, with_file_position
 from martkit.schemas import WAREHOUSE_USAGE
@@ -230,9 +230,7 @@ def late_usage_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = spark.read.parquet(f"{source_dir.rstrip('/')}/warehouse_usage.parquet")
     conform(raw, WAREHOUSE_USAGE, "warehouse_usage")
     late = late_rows(with_file_position(raw).select("service", "start_time", "_file", "_row"), "start_time")
-    lateness = (
-        F.unix_micros(F.col("latest_before").cast("timestamp")) - F.unix_micros(F.col("start_time").cast("timestamp"))
-    ) / F.lit(86_400_000_000.0)
+    lateness = days_between("start_time", "latest_before")
     return late.groupBy("service", month_start("start_time").alias("month")).agg(
         F.count(F.lit(1)).alias("late_rows"),
         F.max(lateness).alias("max_days_late"),

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.functions import month_start
+from martkit.functions import days_between, month_start
 from martkit.operators.arrivals import late_rows, with_file_position
 from martkit.plans.models import StarSchema
 from martkit.schemas import RAW_ORDERS
@@ -57,10 +57,6 @@ def late_order_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("store_id").alias("location_id"),
         "ordered_at",
         "latest_before",
-        (F.unix_micros(F.col("latest_before").cast("timestamp")) - F.unix_micros(F.col("ordered_at").cast("timestamp")))
-        .alias("_us"),
+        days_between("ordered_at", "latest_before").alias("days_late"),
         F.col("_row").alias("file_row"),
-    ).select(
-        "order_id", "location_id", "ordered_at", "latest_before",
-        (F.col("_us") / F.lit(86_400_000_000.0)).alias("days_late"), "file_row",
     )

@@ -100,3 +100,19 @@ def test_order_fact_formulations_agree(spark, odd_dir):
     s = StarSchema(spark, odd_dir)
     pairwise = marts.fct_orders(s.fct_order_items, s.stg_orders)
     assert_same_rows([tuple(r) for r in pairwise.collect()], [tuple(r) for r in s.fct_orders.collect()])
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf_small):
+    from martkit.plans import shop_quality
+
+    jobs = [monitoring.tool_queries_by_time_grain, shop_quality.late_order_arrivals, monitoring.query_cost_by_node]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = {}
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results[zone] = [[tuple(r) for r in job(spark, sf_small).collect()] for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    for utc, local in zip(results["UTC"], results["America/New_York"]):
+        assert_same_rows(utc, local)
