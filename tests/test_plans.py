@@ -33,3 +33,21 @@ def test_top_one_per_key_limits_before_shuffle(spark, sf_small):
 def test_scan_reads_only_needed_columns(spark, sf_small):
     text = plan_text(monitoring.tool_queries(spark, sf_small))
     assert "query_text" not in text.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_broadcast_only_within_the_row_bound(spark):
+    from martkit.settings import bounded_broadcast
+
+    big, small = spark.range(1000).withColumnRenamed("id", "k"), spark.range(10).withColumnRenamed("id", "k")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        within = big.join(bounded_broadcast(small, max_rows=10), "k")
+        beyond = big.join(bounded_broadcast(small, max_rows=9), "k")
+        proven = big.join(bounded_broadcast(small, max_rows=100, bound_by=50), "k")
+        assert "BroadcastHashJoin" in plan_text(within)
+        assert "BroadcastHashJoin" not in plan_text(beyond)
+        assert "BroadcastHashJoin" in plan_text(proven)
+        assert beyond.count() == within.count() == 10
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
