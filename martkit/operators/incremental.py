@@ -191,17 +191,15 @@ class OrderFactStore(_Store):
         orders = self._read("raw_orders").join(F.broadcast(touched), "_bucket", "left_semi").drop("_bucket", "_batch")
         items = self._read("raw_items").join(F.broadcast(touched), "_bucket", "left_semi").drop("_bucket", "_batch")
         stg_orders = staging.stg_orders(orders)
+        stg_items = staging.stg_order_items(items)
         latest = costs.latest_supply_costs(staging.stg_supplies(raw_supplies))
         dim_products = marts.dim_products(staging.stg_products(raw_products), costs.product_supply_costs(latest))
-        item_fact = marts.fct_order_items(
-            staging.stg_order_items(items), stg_orders, dim_products,
-            marts.dim_customers(staging.stg_customers(raw_customers)),
-            marts.dim_locations(staging.stg_locations(raw_stores)),
-        )
+        dim_customers = marts.dim_customers(staging.stg_customers(raw_customers))
+        dim_locations = marts.dim_locations(staging.stg_locations(raw_stores))
+        item_fact = marts.fct_order_items(stg_items, stg_orders, dim_products, dim_customers, dim_locations)
         bucketed_items = item_fact.withColumn("_bucket", order_bucket(F.col("order_id"), self.buckets))
         self._write_partitions(bucketed_items, "fct_order_items", ["_bucket"])
-        stored_items = self._read("fct_order_items").join(F.broadcast(touched), "_bucket", "left_semi").drop("_bucket")
-        order_fact = marts.fct_orders(stored_items, stg_orders)
+        order_fact = marts.fct_orders_from_sources(stg_items, stg_orders, dim_products, dim_customers, dim_locations)
         self._write_partitions(
             order_fact.withColumn("_bucket", order_bucket(F.col("order_id"), self.buckets)), "fct_orders", ["_bucket"]
         )
