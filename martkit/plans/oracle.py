@@ -20,7 +20,12 @@ def available() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """Full DuckDB SQL of job ``name``: the model expressions, then its SELECT."""
-    body = (SQL_DIR / f"{name}.sql").read_text()
+    return with_models((SQL_DIR / f"{name}.sql").read_text())
+
+
+def with_models(body: str) -> str:
+    """DuckDB SQL of a ``SELECT`` over the model names, with the model
+    expressions prepended."""
     ctes = [
         (SQL_DIR / p).read_text().strip()
         for p in _PRELUDES
