@@ -261,8 +261,8 @@ def metric_query(
     ms = [m if isinstance(m, Metric) else find_metric(m, catalog) for m in metrics]
     dims = [d if isinstance(d, Dim) else Dim(d) for d in by]
     ops = {
-        "=": lambda c, v: c == v, "!=": lambda c, v: c != v, "<": lambda c, v: c < v,
-        "<=": lambda c, v: c <= v, ">": lambda c, v: c > v, ">=": lambda c, v: c >= v,
+        "=": lambda c, v: c == F.lit(v), "!=": lambda c, v: c != F.lit(v), "<": lambda c, v: c < F.lit(v),
+        "<=": lambda c, v: c <= F.lit(v), ">": lambda c, v: c > F.lit(v), ">=": lambda c, v: c >= F.lit(v),
         "in": lambda c, v: c.isin(list(v)),
     }
     owners: dict[str, list[Metric]] = {}
@@ -280,7 +280,9 @@ def metric_query(
         frame, fanout = _owner_frame(owner, models, needed, joins)
         for ref, op, value in where:
             model, col = ref.split(".", 1)
-            frame = frame.where(ops[op](_resolve(owner, model, col), F.lit(value)))
+            if op not in ops:
+                raise ValueError(f"unknown filter operator {op!r}; expected one of {sorted(ops)}")
+            frame = frame.where(ops[op](_resolve(owner, model, col), value))
         inputs = [F.col(m.column).alias(f"_in_{i}") for i, m in enumerate(owned) if m.column]
         rows = frame.select(*[_dim_column(owner, d) for d in dims], *inputs, *[
             F.col(k).alias(f"_pk_{k}") for k in PRIMARY_KEYS.get(owner, ()) if fanout

@@ -60,3 +60,12 @@ def test_custom_metric_and_errors(models):
         metric_query(models, ["fct_orders.no_such_metric"])
     with pytest.raises(ValueError):
         metric_query(models, ["fct_orders.total_revenue"], by=[Dim("fct_orders.order_date", grain="raw")])
+
+
+def test_in_filter_and_unknown_operator(models):
+    rows = metric_query(
+        models, ["fct_order_items.total_revenue"], where=[("fct_order_items.product_id", "in", ["A", "B"])]
+    ).collect()
+    assert rows[0].total_revenue == Decimal("24.00")
+    with pytest.raises(ValueError):
+        metric_query(models, ["fct_order_items.total_revenue"], where=[("fct_order_items.product_id", "~", "A")])
