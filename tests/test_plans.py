@@ -51,3 +51,35 @@ def test_broadcast_only_within_the_row_bound(spark):
         assert beyond.count() == within.count() == 10
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def _exchanges_over(plan: str, table: str) -> int:
+    """Exchanges between the root and the scan of ``table`` in a plan tree."""
+    lines = plan.split("\n")
+    scan = next(i for i, line in enumerate(lines) if f"{table}.parquet" in line and "FileScan" in line)
+    depth = len(lines[scan]) - len(lines[scan].lstrip(" :+-"))
+    count = 0
+    for line in reversed(lines[:scan]):
+        indent = len(line) - len(line.lstrip(" :+-"))
+        if indent < depth:
+            depth = indent
+            if "Exchange" in line and "Broadcast" not in line:
+                count += 1
+    return count
+
+
+def test_item_rows_shuffle_at_most_once(spark, sf_small):
+    from martkit.plans.models import StarSchema
+
+    before = (spark.conf.get("spark.sql.autoBroadcastJoinThreshold"), spark.conf.get("spark.sql.adaptive.enabled"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        s = StarSchema(spark, sf_small)
+        assert _exchanges_over(plan_text(s.fct_order_items), "raw_items") == 1
+        # The order fact reduces items per (order, item) and then per order, each
+        # step combining on the map side before its exchange, and joins after that.
+        assert _exchanges_over(plan_text(s.fct_orders), "raw_items") == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before[0])
+        spark.conf.set("spark.sql.adaptive.enabled", before[1])
