@@ -272,3 +272,20 @@ def node_cost_trend(spark: SparkSession, source_dir: str) -> DataFrame:
         "dbt_node_name", "week_start", "queries", "compute_credits",
         prev_credits.alias("previous_week_credits"),
     ).withColumn("change", F.col("compute_credits") - F.col("previous_week_credits"))
+
+
+def failed_query_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compute credits and elapsed time of failed tool queries per node and
+    week: the price of retries."""
+    m = UsageModels(spark, source_dir)
+    priced = mon.price_queries(
+        m.parsed_tool_queries.where(F.col("execution_status") == F.lit("FAIL")),
+        m.sources["warehouse_snapshots"],
+        m.sources["warehouse_size_rates"],
+    )
+    return priced.groupBy("dbt_node_name", week_start("start_time").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("failed_queries"),
+        F.sum("total_elapsed_time").alias("total_elapsed_time"),
+        F.sum("compute_credits").alias("compute_credits"),
+        F.count(F.when(F.col("compute_credits").isNull(), 1)).alias("unpriced_queries"),
+    )

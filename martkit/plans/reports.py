@@ -183,3 +183,25 @@ def margin_comparison_by_month(spark: SparkSession, source_dir: str) -> DataFram
         "item_margin",
         "order_margin",
     )
+
+
+def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer of the order fact: order days, item revenue and profit to
+    date, profit per order, and the mean gap in days between consecutive
+    order days (the span over the number of gaps; NULL with one order day)."""
+    f = StarSchema(spark, source_dir).fct_orders
+    per_customer = f.groupBy("customer_id").agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.count_distinct(F.to_date("order_date")).alias("order_days"),
+        F.min(F.to_date("order_date")).alias("first_order_day"),
+        F.max(F.to_date("order_date")).alias("last_order_day"),
+        F.sum("calculated_revenue").cast("decimal(36,2)").alias("calculated_revenue"),
+        F.sum("total_profit").cast("decimal(38,2)").alias("total_profit"),
+    )
+    gaps = F.col("order_days") - F.lit(1)
+    return per_customer.select(
+        "customer_id", "orders", "order_days", "first_order_day", "last_order_day",
+        "calculated_revenue", "total_profit",
+        F.try_divide(F.col("total_profit").cast("double"), F.col("orders").cast("double")).alias("profit_per_order"),
+        F.when(gaps > 0, F.datediff("last_order_day", "first_order_day") / gaps).alias("mean_days_between_orders"),
+    )
