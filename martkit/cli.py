@@ -18,14 +18,17 @@ MODULES = (retail, quality, reports, metrics, monitoring, approx, build, shop_qu
 
 
 def jobs() -> dict:
-    """Every public job ``(spark, source_dir, ...) -> DataFrame`` by name."""
+    """Every public job ``(spark, source_dir, ...) -> DataFrame`` whose other
+    parameters all have defaults, by name."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "source_dir"]:
+            params = list(inspect.signature(fn).parameters.values())
+            names = [p.name for p in params]
+            optional_rest = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if names[:2] == ["spark", "source_dir"] and optional_rest:
                 found[name] = fn
     return found
 
