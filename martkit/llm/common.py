@@ -12,6 +12,8 @@ from martkit.settings import new_run_folder
 #: A word is a run of characters other than the space and ASCII controls 9 to 13.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_RELEASE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table ``name`` of a folder that holds one Parquet table per name."""
@@ -22,11 +24,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read back.
 
     Cuts the lineage, so that a lost executor costs a re-read of shared files
-    and several readers do not compute ``df`` again.
+    and several readers do not compute ``df`` again.  The shuffle files behind
+    the written table are released at once.
     """
-    path = new_run_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, new_run_folder(df.sparkSession, purpose)
+    before = spark.conf.get(_RELEASE, "false")
+    spark.conf.set(_RELEASE, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_RELEASE, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def words(text: Column) -> Column:
