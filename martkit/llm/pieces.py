@@ -69,6 +69,7 @@ class PieceModel:
     fewer_spaces: bool = True
     escaped_spaces: bool = True
     space_after: bool = False
+    unknown_surface: str = " ⁇ "
 
     @classmethod
     def parse(cls, message: bytes) -> PieceModel:
@@ -83,6 +84,7 @@ class PieceModel:
                 model.kind = trainer.get(3, _UNIGRAM)
                 model.space_after = bool(trainer.get(24, 0))
                 model.byte_fallback = bool(trainer.get(35, 0))
+                model.unknown_surface = trainer.get(44, model.unknown_surface.encode()).decode()
             elif number == 3:
                 rules = dict(_fields(value))
                 model.charsmap = rules.get(2, b"")
@@ -127,6 +129,8 @@ class PieceModel:
             # No piece goes on past a word's end, so words can be encoded one by one.
             made.pre_tokenizer = pre_tokenizers.Split(Regex(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+"), "isolated")
         parts = [decoders.Replace(SPACE, " "), decoders.ByteFallback(), decoders.Fuse()]
+        if unknown is not None:
+            parts.insert(0, decoders.Replace(self.pieces[unknown][0], self.unknown_surface))
         made.decoder = decoders.Sequence(parts + [decoders.Strip(" ", 1, 0)] * self.dummy_prefix)
         return made
 
