@@ -1,113 +1,148 @@
 """Incremental maintenance of stored tables from arriving batches.
 
-Each store keeps its state under one folder on shared storage:
-
-* every batch's raw rows are written to partitions tagged with the batch id,
-  replacing that batch's earlier copy, so rerunning a batch or resuming after
-  a stop never duplicates input;
-* the keys a batch touches (months, warehouses, order-id buckets) select the
-  partitions to recompute, found with a semi-join on the partition column so
-  the scan prunes untouched partitions at run time;
-* recomputed partitions replace their stored versions with dynamic partition
-  overwrite, and a batch is marked applied only after its outputs are written.
-
-A rerun of an applied batch is skipped; a batch interrupted before its mark
-is simply run again and converges to the same tables.
+Each store keeps its state under one folder on shared storage.  A merge only
+ever adds folders: the batch's rows, divided by a key (month, warehouse or
+order bucket), and a fresh version of every key's results that the batch
+changes.  What a key's current folders are is written last, in one small file
+for the batch.  So a batch that was applied is skipped when it comes again, one
+that broke off leaves nothing behind that anyone reads, and readers never see
+half a merge.  Scans open the folders of the keys they need and no others.
+
+Catalogs and rates are compared with those of the merge before.  Where they
+changed, the results that depend on them are worked out anew, so a store always
+equals a rebuild from everything seen so far.  Batch ids must grow.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+import json
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martkit.functions import month_start
 from martkit.operators import costs, marts, monitoring, staging
-from martkit.settings import bounded_broadcast, path_exists
+from martkit.settings import path_exists, subfolders
+
+_NO_KEY = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for NULL
 
 
 class _Store:
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
-
-    def _path(self, name: str) -> str:
-        return f"{self.state_dir}/{name}"
+        self._begin()
 
     def applied(self, batch_id: int) -> bool:
-        return path_exists(self.spark, self._path(f"_applied/batch={batch_id}"))
-
-    def _mark(self, batch_id: int) -> None:
-        self.spark.range(1).write.mode("overwrite").parquet(self._path(f"_applied/batch={batch_id}"))
-
-    def _write_partitions(self, df: DataFrame, name: str, by: list[str], mode: str = "overwrite") -> None:
-        (
-            df.write.mode(mode)
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*by)
-            .parquet(self._path(name))
-        )
-
-    def _read(self, name: str) -> DataFrame | None:
-        path = self._path(name)
-        if not path_exists(self.spark, path):
+        return path_exists(self.spark, f"{self.state_dir}/_applied/batch={batch_id}/_SUCCESS")
+
+    def _begin(self) -> None:
+        """Reads which folders the applied batches left."""
+        self._log: list = []
+        if path_exists(self.spark, f"{self.state_dir}/_applied"):
+            log = self.spark.read.schema("name string, key string, folder string, schema string, batch long")
+            self._log = log.parquet(f"{self.state_dir}/_applied").orderBy("batch").collect()
+        self._seen = len(self._log)
+
+    def _finish(self, batch_id: int) -> None:
+        rows = [tuple(row)[:4] for row in self._log[self._seen :]]
+        log = self.spark.createDataFrame(rows, "name string, key string, folder string, schema string")
+        log.coalesce(1).write.mode("overwrite").parquet(f"{self.state_dir}/_applied/batch={batch_id}")
+
+    def _put(self, name: str, df: DataFrame, key: Column, emptied: set[str] = frozenset()) -> set[str]:
+        """Writes rows divided by ``key`` and returns the keys that have some;
+        those of ``emptied`` without rows are noted as empty."""
+        folder = f"{self.state_dir}/{name}/{uuid.uuid4().hex[:12]}"
+        df.withColumn("_key", key).hint("rebalance", "_key").write.partitionBy("_key").parquet(folder)
+        written = {f.split("=", 1)[1]: f"{folder}/{f}" for f in subfolders(self.spark, folder) if "=" in f}
+        schema = df.schema.json()
+        self._log += [(name, "", "", schema)]
+        self._log += [(name, k, written.get(k, ""), schema) for k in sorted({*written, *emptied})]
+        return set(written)
+
+    def _get(self, name: str, keys: set[str] | None = None, latest: bool = False) -> DataFrame | None:
+        """Rows written under ``name`` for some or all keys: every batch's, or with
+        ``latest`` each key's last version.  None if nothing ever was."""
+        rows = [row for row in self._log if row[0] == name]
+        if not rows:
             return None
-        return self.spark.read.parquet(path)
+        own = [row for row in rows if row[1] and (keys is None or row[1] in keys)]
+        folders = ({row[1]: row[2] for row in own}.values()) if latest else [row[2] for row in own]
+        folders, schema = [f for f in folders if f], T.StructType.fromJson(json.loads(rows[-1][3]))
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _keys_of(self, df: DataFrame, key: Column) -> set[str]:
+        """Distinct keys of the rows, as folders name them; months, warehouses and
+        buckets are few."""
+        found = (row[0] for row in df.select(key).distinct().collect())
+        return {_NO_KEY if k is None else k.isoformat() if isinstance(k, dt.date) else str(k) for k in found}
+
+    def _changed(self, name: str, catalog: DataFrame) -> DataFrame | None:
+        """Rows that a catalog has gained or lost since the last merge, None if
+        there are none or no merge was before; notes the catalog as it is now."""
+        before = self._get(name, latest=True)
+        if before is not None:
+            before = before.select(*catalog.columns)
+            changes = catalog.exceptAll(before).union(before.exceptAll(catalog))
+            if changes.isEmpty():
+                return None
+        self._put(name, catalog, F.lit("all"), {"all"})
+        return None if before is None else changes
 
 
 class DailySpendStore(_Store):
     """Daily spend kept current as metering rows arrive, late rows included.
 
-    Raw rows are kept per (month, batch); a batch recomputes the months it
-    touches from all distinct rows seen for those months, so a late row
-    reworks its own month and nothing else.
+    A merge works out the months of its rows and of changed rates, from all
+    distinct rows seen for them.
     """
 
     def merge(self, batch_id: int, usage: DataFrame, rates: DataFrame) -> None:
         if self.applied(batch_id):
             return
-        tagged = usage.withColumn("_month", month_start("start_time")).withColumn("_batch", F.lit(batch_id))
-        self._write_partitions(tagged, "raw_usage", ["_month", "_batch"])
-        months = usage.select(month_start("start_time").alias("_month")).distinct()
-        raw = self._read("raw_usage").join(F.broadcast(months), "_month", "left_semi").drop("_month", "_batch")
-        spend = monitoring.daily_spend(raw, rates)
-        self._write_partitions(spend.withColumn("_month", month_start("date")), "daily_spend", ["_month"])
-        self._mark(batch_id)
+        self._begin()
+        months = self._put("usage", usage, month_start("start_time"))
+        changes = self._changed("rates", rates)
+        if changes is not None:
+            months |= self._keys_of(changes, month_start("rate_date")) & {row[1] for row in self._log if row[0] == "usage"}
+        spend = monitoring.daily_spend(self._get("usage", months), rates)
+        self._put("daily_spend", spend, month_start("date"), months)
+        self._finish(batch_id)
 
-    def table(self) -> DataFrame:
-        df = self._read("daily_spend")
-        return df.drop("_month") if df is not None else None
+    def table(self) -> DataFrame | None:
+        return self._get("daily_spend", latest=True)
 
 
 class WarehouseHistoryStore(_Store):
     """Type-2 warehouse history kept current as snapshots arrive out of order.
 
-    Snapshots are kept per (warehouse, batch); a batch recomputes the whole
-    history of each warehouse it touches, so a late snapshot can split or
-    merge periods anywhere in that warehouse's past.
+    A merge works out the whole history of each warehouse it has snapshots of,
+    so a late one can split or join periods anywhere in that warehouse's past.
     """
 
     def merge(self, batch_id: int, snapshots: DataFrame) -> None:
         if self.applied(batch_id):
             return
-        tagged = snapshots.withColumn("_wh", F.col("warehouse_id")).withColumn("_batch", F.lit(batch_id))
-        self._write_partitions(tagged, "raw_snapshots", ["_wh", "_batch"])
-        touched = snapshots.select(F.col("warehouse_id").alias("_wh")).distinct()
-        raw = self._read("raw_snapshots").join(F.broadcast(touched), "_wh", "left_semi").drop("_wh", "_batch")
-        history = monitoring.warehouse_type2_history(raw)
-        self._write_partitions(history.withColumn("_wh", F.col("warehouse_id")), "history", ["_wh"])
-        self._mark(batch_id)
+        self._begin()
+        touched = self._put("snapshots", snapshots, F.col("warehouse_id"))
+        history = monitoring.warehouse_type2_history(self._get("snapshots", touched))
+        self._put("history", history, F.col("warehouse_id"), touched)
+        self._finish(batch_id)
 
-    def table(self) -> DataFrame:
-        df = self._read("history")
-        return df.drop("_wh") if df is not None else None
+    def table(self) -> DataFrame | None:
+        return self._get("history", latest=True)
 
 
 class KeyedAppendStore(_Store):
     """Append-only table keyed by ``keys``: a row is added once per key.
 
-    The table is partitioned by the month of a time column of each row, and
-    the duplicate check joins on (month, keys), so only the months a batch
-    touches are read.  A late row for an old month is still added.
+    Rows are divided by the month of a time column, and a merge looks for its
+    keys in its own months only.  A late row for an old month is still added.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, keys: list[str], day_of: str):
@@ -118,16 +153,16 @@ class KeyedAppendStore(_Store):
     def merge(self, batch_id: int, rows: DataFrame) -> None:
         if self.applied(batch_id):
             return
-        fresh = rows.dropDuplicates(self.keys).withColumn("_month", month_start(self.day_of))
-        stored = self._read("table")
+        self._begin()
+        fresh = rows.dropDuplicates(self.keys)
+        stored = self._get("table", self._keys_of(rows, month_start(self.day_of)))
         if stored is not None:
-            fresh = fresh.join(stored.select("_month", *self.keys), ["_month", *self.keys], "left_anti")
-        self._write_partitions(fresh.select(*rows.columns, "_month"), "table", ["_month"], mode="append")
-        self._mark(batch_id)
+            fresh = fresh.join(stored.select(*self.keys), self.keys, "left_anti").select(*rows.columns)
+        self._put("table", fresh, month_start(self.day_of))
+        self._finish(batch_id)
 
-    def table(self) -> DataFrame:
-        df = self._read("table")
-        return df.drop("_month") if df is not None else None
+    def table(self) -> DataFrame | None:
+        return self._get("table")
 
 
 def query_history_store(spark: SparkSession, state_dir: str) -> KeyedAppendStore:
@@ -147,25 +182,53 @@ def flatten_access(access_log: DataFrame) -> DataFrame:
     )
 
 
-def order_bucket(order_id, buckets: int):
-    """Stable bucket of an order id; every row of one order lands in one bucket."""
-    return F.pmod(F.xxhash64(order_id), F.lit(buckets)).cast("int")
+class _ShopStore(_Store):
+    """Facts by buckets of order ids; all rows of an order share a bucket."""
+
+    def __init__(self, spark: SparkSession, state_dir: str, buckets: int = 64):
+        super().__init__(spark, state_dir)
+        self.buckets = buckets
+
+    def _bucket(self, order_id: str) -> Column:
+        return F.pmod(F.xxhash64(order_id), F.lit(self.buckets)).cast("int")
+
+    def _buckets_of_changes(
+        self, items: DataFrame, orders: DataFrame, products: DataFrame, supplies: DataFrame,
+        customers: DataFrame, stores: DataFrame,
+    ) -> set[str]:
+        """Buckets with an order that uses a changed row of a catalog."""
+        found: set[str] = set()
+        for name, catalog, key, facts, by, order_id in (
+            ("products", products, "sku", items, "sku", "order_id"),
+            ("supplies", supplies, "sku", items, "sku", "order_id"),
+            ("customers", customers, "id", orders, "customer", "id"),
+            ("stores", stores, "id", orders, "store_id", "id"),
+        ):
+            changes = self._changed(name, catalog)
+            if changes is not None:
+                changed = changes.select(F.col(key).alias(by)).distinct()
+                found |= self._keys_of(facts.join(changed, by, "left_semi"), self._bucket(order_id))
+        return found
+
+    def _dimensions(
+        self, products: DataFrame, supplies: DataFrame, customers: DataFrame, stores: DataFrame
+    ) -> tuple[DataFrame, DataFrame, DataFrame]:
+        latest = costs.latest_supply_costs(staging.stg_supplies(supplies))
+        return (
+            marts.dim_products(staging.stg_products(products), costs.product_supply_costs(latest)),
+            marts.dim_customers(staging.stg_customers(customers)),
+            marts.dim_locations(staging.stg_locations(stores)),
+        )
 
 
-class OrderFactStore(_Store):
+class OrderFactStore(_ShopStore):
     """Item and order facts kept current as orders and items arrive.
 
-    Facts of an order depend only on that order's rows and on the current
-    catalogs, so rows are bucketed by a hash of order_id: a batch recomputes
-    the buckets its orders and items touch, from every raw row seen for those
-    buckets, and replaces them.  Re-sent orders and late items therefore
-    update the orders they belong to.
+    A merge works out the buckets of its orders and items, and of orders that
+    use a changed product, cost, customer or store.  Orders sent again and items
+    that come before or after their order therefore end up where they belong.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, buckets: int = 64):
-        super().__init__(spark, state_dir)
-        self.buckets = buckets
-
     def merge(
         self,
         batch_id: int,
@@ -178,54 +241,37 @@ class OrderFactStore(_Store):
     ) -> None:
         if self.applied(batch_id):
             return
-        tag = lambda df, key: df.withColumn("_bucket", order_bucket(F.col(key), self.buckets)).withColumn(
-            "_batch", F.lit(batch_id)
-        )
-        self._write_partitions(tag(raw_orders, "id"), "raw_orders", ["_bucket", "_batch"])
-        self._write_partitions(tag(raw_items, "order_id"), "raw_items", ["_bucket", "_batch"])
-        touched = (
-            raw_orders.select(order_bucket(F.col("id"), self.buckets).alias("_bucket"))
-            .union(raw_items.select(order_bucket(F.col("order_id"), self.buckets).alias("_bucket")))
-            .distinct()
-        )
-        orders = self._read("raw_orders").join(F.broadcast(touched), "_bucket", "left_semi").drop("_bucket", "_batch")
-        items = self._read("raw_items").join(F.broadcast(touched), "_bucket", "left_semi").drop("_bucket", "_batch")
-        stg_orders = staging.stg_orders(orders)
-        stg_items = staging.stg_order_items(items)
-        latest = costs.latest_supply_costs(staging.stg_supplies(raw_supplies))
-        dim_products = marts.dim_products(staging.stg_products(raw_products), costs.product_supply_costs(latest))
-        dim_customers = marts.dim_customers(staging.stg_customers(raw_customers))
-        dim_locations = marts.dim_locations(staging.stg_locations(raw_stores))
-        item_fact = marts.fct_order_items(stg_items, stg_orders, dim_products, dim_customers, dim_locations)
-        bucketed_items = item_fact.withColumn("_bucket", order_bucket(F.col("order_id"), self.buckets))
-        self._write_partitions(bucketed_items, "fct_order_items", ["_bucket"])
-        order_fact = marts.fct_orders_from_sources(stg_items, stg_orders, dim_products, dim_customers, dim_locations)
-        self._write_partitions(
-            order_fact.withColumn("_bucket", order_bucket(F.col("order_id"), self.buckets)), "fct_orders", ["_bucket"]
-        )
-        self._mark(batch_id)
-
-    def item_fact(self) -> DataFrame:
-        df = self._read("fct_order_items")
-        return df.drop("_bucket") if df is not None else None
-
-    def order_fact(self) -> DataFrame:
-        df = self._read("fct_orders")
-        return df.drop("_bucket") if df is not None else None
-
-
-class ItemFactAppendStore(_Store):
-    """Enriched item-fact rows appended as items arrive, each item id once.
-
-    Output rows are bucketed by a hash of the item id; the duplicate check
-    reads only the buckets a batch touches.  Orders, products, supplies,
-    customers and stores are read as they currently are.
+        self._begin()
+        catalogs = (raw_products, raw_supplies, raw_customers, raw_stores)
+        touched = self._put("orders", raw_orders, self._bucket("id"))
+        touched |= self._put("items", raw_items, self._bucket("order_id"))
+        touched |= self._buckets_of_changes(self._get("items"), self._get("orders"), *catalogs)
+        orders = staging.stg_orders(self._get("orders", touched))
+        items = staging.stg_order_items(self._get("items", touched))
+        dimensions = self._dimensions(*catalogs)
+        item_fact = marts.fct_order_items(items, orders, *dimensions)
+        self._put("fct_order_items", item_fact, self._bucket("order_id"), touched)
+        order_fact = marts.fct_orders_from_sources(items, orders, *dimensions)
+        self._put("fct_orders", order_fact, self._bucket("order_id"), touched)
+        self._finish(batch_id)
+
+    def item_fact(self) -> DataFrame | None:
+        return self._get("fct_order_items", latest=True)
+
+    def order_fact(self) -> DataFrame | None:
+        return self._get("fct_orders", latest=True)
+
+
+class ItemFactStore(_ShopStore):
+    """Item fact kept current as items arrive, each item id once, while orders
+    and catalogs are read as they are.
+
+    A merge works out the buckets of its items, of orders that are new or
+    different since the last merge (told by one sum of hashes per bucket), and of
+    orders that use a changed catalog row.  An item whose order comes later
+    appears with the first merge after it.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, buckets: int = 64):
-        super().__init__(spark, state_dir)
-        self.buckets = buckets
-
     def merge(
         self,
         batch_id: int,
@@ -238,59 +284,50 @@ class ItemFactAppendStore(_Store):
     ) -> None:
         if self.applied(batch_id):
             return
-        fresh = raw_items.dropDuplicates(["id"]).withColumn("_bucket", order_bucket(F.col("id"), self.buckets))
-        stored = self._read("fct_order_items")
-        if stored is not None:
-            seen = stored.select("_bucket", F.col("order_item_id").alias("id")).distinct()
-            fresh = fresh.join(seen, ["_bucket", "id"], "left_anti")
-        latest = costs.latest_supply_costs(staging.stg_supplies(raw_supplies))
-        dim_products = marts.dim_products(staging.stg_products(raw_products), costs.product_supply_costs(latest))
-        # Only the orders this batch names take part: the current order table is
-        # reduced by a semi-join with the batch's order ids (broadcast when a
-        # count proves them few) before the customer and item joins.
-        wanted = bounded_broadcast(fresh.select(F.col("order_id").alias("id")).distinct())
-        orders = raw_orders.join(wanted, "id", "left_semi")
-        item_fact = marts.fct_order_items(
-            staging.stg_order_items(fresh.drop("_bucket")), staging.stg_orders(orders), dim_products,
-            marts.dim_customers(staging.stg_customers(raw_customers)),
-            marts.dim_locations(staging.stg_locations(raw_stores)),
+        self._begin()
+        catalogs = (raw_products, raw_supplies, raw_customers, raw_stores)
+        touched = self._put("items", raw_items, self._bucket("order_id"))
+        sums = raw_orders.groupBy(self._bucket("id").alias("bucket")).agg(
+            F.count("*").alias("rows"), F.sum(F.xxhash64(*raw_orders.columns).cast("decimal(38,0)")).alias("hashes")
         )
-        out = item_fact.withColumn("_bucket", order_bucket(F.col("order_item_id"), self.buckets))
-        self._write_partitions(out, "fct_order_items", ["_bucket"], mode="append")
-        self._mark(batch_id)
+        sums = self.spark.createDataFrame(sums.collect(), sums.schema)
+        changes = self._changed("order_sums", sums)
+        if changes is not None:
+            touched |= self._keys_of(changes, F.col("bucket"))
+        touched |= self._buckets_of_changes(self._get("items"), raw_orders, *catalogs)
+        orders = raw_orders.where(self._bucket("id").cast("string").isin(sorted(touched)))
+        items = self._get("items", touched).dropDuplicates(["id"])
+        fact = marts.fct_order_items(staging.stg_order_items(items), staging.stg_orders(orders), *self._dimensions(*catalogs))
+        self._put("fct_order_items", fact, self._bucket("order_id"), touched)
+        self._finish(batch_id)
 
-    def table(self) -> DataFrame:
-        df = self._read("fct_order_items")
-        return df.drop("_bucket") if df is not None else None
+    def table(self) -> DataFrame | None:
+        return self._get("fct_order_items", latest=True)
 
 
 class AccessCountStore(_Store):
     """Daily distinct queries and users per base table, kept current.
 
-    Distinct (day, table, query, user) accesses are kept per (month, batch);
-    a batch recomputes the counts of the months it touches.
+    A merge counts the months of its rows again, from the distinct accesses
+    seen for them.
     """
 
     def merge(self, batch_id: int, access_log: DataFrame) -> None:
         if self.applied(batch_id):
             return
+        self._begin()
         rows = (
             monitoring.base_table_access(access_log)
             .select(F.to_date("query_start_time").alias("day"), "full_table_name", "query_id", "user_name")
             .distinct()
-            .withColumn("_month", month_start("day"))
-            .withColumn("_batch", F.lit(batch_id))
         )
-        self._write_partitions(rows, "accesses", ["_month", "_batch"])
-        months = access_log.select(month_start("query_start_time").alias("_month")).distinct()
-        seen = self._read("accesses").join(F.broadcast(months), "_month", "left_semi")
-        counts = seen.groupBy("_month", "day", "full_table_name").agg(
+        months = self._put("accesses", rows, month_start("day"))
+        counts = self._get("accesses", months).groupBy("day", "full_table_name").agg(
             F.count_distinct("query_id").alias("queries"),
             F.count_distinct("user_name").alias("users"),
         )
-        self._write_partitions(counts, "counts", ["_month"])
-        self._mark(batch_id)
+        self._put("counts", counts, month_start("day"), months)
+        self._finish(batch_id)
 
-    def table(self) -> DataFrame:
-        df = self._read("counts")
-        return df.select("day", "full_table_name", "queries", "users") if df is not None else None
+    def table(self) -> DataFrame | None:
+        return self._get("counts", latest=True)

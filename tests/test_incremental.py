@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martkit import schemas
 from martkit.operators import incremental as inc
-from martkit.operators import monitoring
+from martkit.operators import costs, marts, monitoring, staging
 from martkit.plans.models import StarSchema
 from tests.fixtures import edge_tables, write_tables
 from tests.oracle_compare import assert_same_rows
@@ -120,3 +120,102 @@ def test_query_history_adds_each_query_once(spark, tmp_path):
     out = store.table()
     assert out.count() == log.select("query_id").distinct().count()
     assert out.select("query_id").distinct().count() == out.count()
+
+
+def _rows(df):
+    return [tuple(r) for r in df.collect()]
+
+
+def _shop(spark, tables):
+    return {name: _df(spark, name, rows) for name, rows in tables.items() if name.startswith("raw_")}
+
+
+def _facts(t):
+    """Item and order fact of whole tables, without any store."""
+    latest = costs.latest_supply_costs(staging.stg_supplies(t["raw_supplies"]))
+    dimensions = (
+        marts.dim_products(staging.stg_products(t["raw_products"]), costs.product_supply_costs(latest)),
+        marts.dim_customers(staging.stg_customers(t["raw_customers"])),
+        marts.dim_locations(staging.stg_locations(t["raw_stores"])),
+    )
+    items, orders = staging.stg_order_items(t["raw_items"]), staging.stg_orders(t["raw_orders"])
+    return marts.fct_order_items(items, orders, *dimensions), marts.fct_orders_from_sources(items, orders, *dimensions)
+
+
+CATALOGS = ("raw_products", "raw_supplies", "raw_customers", "raw_stores")
+
+
+def _arrivals(tables):
+    """Batches in which nothing comes first, items precede their orders, a price
+    and a customer's name change, and an order is sent again."""
+    orders, items = tables["raw_orders"], tables["raw_items"]
+    dearer = [(r[0], r[1], r[2], (r[3] or 0) + 100, *r[4:]) for r in tables["raw_products"]]
+    renamed = [(r[0], f"{r[1]} Jr") for r in tables["raw_customers"]]
+    again = [(*orders[0][:5], orders[0][5] + 500, orders[0][6])]
+    yield [], [], {}
+    yield [], items[:4], {}
+    yield orders, [], {}
+    yield [], items[4:], {"raw_products": dearer}
+    yield again, [], {"raw_customers": renamed}
+
+
+def test_order_facts_equal_a_rebuild_after_every_batch(spark, tmp_path):
+    tables = edge_tables()
+    seen = {**tables, "raw_orders": [], "raw_items": []}
+    for k, (orders, items, catalogs) in enumerate(_arrivals(tables)):
+        seen |= catalogs
+        seen["raw_orders"], seen["raw_items"] = seen["raw_orders"] + orders, seen["raw_items"] + items
+        now = _shop(spark, seen)
+        store = inc.OrderFactStore(spark, str(tmp_path / "state"), buckets=4)
+        new = _df(spark, "raw_orders", orders), _df(spark, "raw_items", items)
+        store.merge(k, *new, *(now[c] for c in CATALOGS))
+        item_fact, order_fact = _facts(now)
+        assert_same_rows(_rows(store.item_fact()), _rows(item_fact))
+        assert_same_rows(_rows(store.order_fact()), _rows(order_fact))
+
+
+def test_item_fact_equals_a_rebuild_after_every_batch(spark, tmp_path):
+    tables = edge_tables()
+    seen = {**tables, "raw_orders": [], "raw_items": []}
+    for k, (orders, items, catalogs) in enumerate(_arrivals(tables)):
+        seen |= catalogs
+        seen["raw_orders"], seen["raw_items"] = seen["raw_orders"] + orders, seen["raw_items"] + items
+        now = _shop(spark, seen)
+        store = inc.ItemFactStore(spark, str(tmp_path / "state"), buckets=4)
+        store.merge(k, _df(spark, "raw_items", items), now["raw_orders"], *(now[c] for c in CATALOGS))
+        expected, _ = _facts({**now, "raw_items": now["raw_items"].dropDuplicates(["id"])})
+        assert_same_rows(_rows(store.table()), _rows(expected))
+
+
+def test_rates_that_arrive_after_the_usage_price_it(spark, tmp_path):
+    store = inc.DailySpendStore(spark, str(tmp_path / "spend"))
+    store.merge(0, _df(spark, "warehouse_usage", []), _df(spark, "usage_rates", []))
+    assert store.table().count() == 0
+    store.merge(1, _df(spark, "warehouse_usage", USAGE), _df(spark, "usage_rates", RATES[1:]))
+    assert store.table().where("date = '2024-01-01'").first().spend is None
+    store.merge(2, _df(spark, "warehouse_usage", []), _df(spark, "usage_rates", RATES))
+    expected = monitoring.daily_spend(_df(spark, "warehouse_usage", USAGE), _df(spark, "usage_rates", RATES))
+    assert_same_rows(_rows(store.table()), _rows(expected))
+    assert store.table().where("date = '2024-01-01'").first().spend == 7.5
+
+
+def test_a_merge_reads_and_writes_its_own_months_only(spark, tmp_path):
+    rates = _df(spark, "usage_rates", RATES)
+    store = inc.DailySpendStore(spark, str(tmp_path / "spend"))
+    store.merge(0, _df(spark, "warehouse_usage", USAGE[:4]), rates)
+    before = {f for f in store.table().inputFiles() if "2024-02" in f}
+    store.merge(1, _df(spark, "warehouse_usage", USAGE[4:]), rates)
+    assert {f for f in store.table().inputFiles() if "2024-02" in f} == before
+    assert all("2024-01" in f for f in store._get("usage", {"2024-01-01"}).inputFiles())
+
+
+def test_histories_start_with_an_empty_batch(spark, tmp_path):
+    log = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "odd", "access_log.parquet"))
+    counts = inc.AccessCountStore(spark, str(tmp_path / "counts"))
+    history = inc.table_access_store(spark, str(tmp_path / "history"))
+    for k, part in enumerate([log.limit(0), log, log]):
+        counts.merge(k, part)
+        history.merge(k, inc.flatten_access(part))
+    expected = monitoring.base_table_access(log)
+    assert history.table().where("access_kind = 'base'").count() == expected.count()
+    assert counts.table().agg(F.sum("queries")).first()[0] == expected.count()
