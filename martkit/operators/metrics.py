@@ -58,10 +58,10 @@ class Join:
     model: str
     to: str
     on: tuple[str, str]
-    cardinality: str  # "many_to_one" or "one_to_many"
+    cardinality: str  # "many_to_one", "one_to_many" or "many_to_many"
 
     def reversed(self) -> "Join":
-        flip = {"many_to_one": "one_to_many", "one_to_many": "many_to_one"}[self.cardinality]
+        flip = "_".join(reversed(self.cardinality.split("_")))
         return Join(self.to, self.model, (self.on[1], self.on[0]), flip)
 
 
@@ -154,20 +154,10 @@ JOINS: tuple[Join, ...] = (
     Join("fct_order_items", "dim_products", ("product_sk", "product_sk"), "many_to_one"),
     Join("fct_orders", "dim_customers", ("customer_sk", "customer_sk"), "many_to_one"),
     Join("fct_orders", "dim_locations", ("location_sk", "location_sk"), "many_to_one"),
-    Join("fct_orders", "fct_order_items", ("order_id", "order_id"), "one_to_many"),
+    # An order sent again has several rows, so neither side is unique.
+    Join("fct_orders", "fct_order_items", ("order_id", "order_id"), "many_to_many"),
 )
 
-# Primary keys used to count an owning row once behind a one-to-many join.
-PRIMARY_KEYS: dict[str, tuple[str, ...]] = {
-    "stg_orders": ("order_id",),
-    "fct_orders": ("order_id",),
-    "fct_order_items": ("order_item_id",),
-    "dim_customers": ("customer_sk",),
-    "dim_locations": ("location_sk",),
-    "dim_products": ("product_sk",),
-}
-
-
 def find_metric(ref: str, catalog: Sequence[Metric] = CATALOG) -> Metric:
     """Look up ``model.metric`` in the catalogue."""
     model, name = ref.split(".", 1)
@@ -195,17 +185,11 @@ def _path(start: str, goal: str, joins: Sequence[Join]) -> list[Join]:
     raise ValueError(f"model {goal!r} is not reachable from {start!r} through declared joins")
 
 
-def _owner_frame(
-    owner: str,
-    models: Mapping[str, DataFrame],
-    needed: dict[str, set[str]],
-    joins: Sequence[Join],
-) -> tuple[DataFrame, bool]:
-    """The owner's rows with needed attributes of other models attached.
-
-    Attached columns are named ``<model>__<column>``.  Returns whether a
-    one-to-many join was crossed (a fan-out).
-    """
+def _attached(
+    owner: str, models: Mapping[str, DataFrame], needed: dict[str, set[str]], joins: Sequence[Join]
+) -> DataFrame:
+    """The owner's rows with needed attributes of other models attached, in
+    columns named ``<model>__<column>``."""
     steps: dict[str, tuple[int, Join]] = {}
     cols: dict[str, set[str]] = {}
     for target, target_cols in needed.items():
@@ -221,13 +205,65 @@ def _owner_frame(
             if depth + 1 < len(path):
                 want.add(path[depth + 1].on[0])
     frame = models[owner]
-    fanout = False
     for model, (_, step) in sorted(steps.items(), key=lambda kv: kv[1][0]):
         right = models[model].select(*[F.col(c).alias(f"{model}__{c}") for c in sorted(cols[model])])
         left_col = step.on[0] if step.model == owner else f"{step.model}__{step.on[0]}"
         frame = frame.join(right, F.col(left_col) == F.col(f"{model}__{step.on[1]}"), "left")
-        fanout = fanout or step.cardinality == "one_to_many"
-    return frame, fanout
+    return frame
+
+
+def _grouped_rows(
+    owner: str,
+    models: Mapping[str, DataFrame],
+    dims: Sequence[Dim],
+    where: Sequence[tuple[str, str, object]],
+    joins: Sequence[Join],
+) -> DataFrame:
+    """The owner's filtered rows, each once for every group it belongs to, with
+    the group columns attached.
+
+    Attributes behind a join that can match several rows are reduced to the
+    distinct groups of each join key before the join.  So an owning row never
+    counts twice in a group, whatever else is asked for.
+    """
+    wanted = [(d.model, d.column, d, None) for d in dims]
+    wanted += [(*ref.split(".", 1), None, (ref, op, value)) for ref, op, value in where]
+    behind: dict[Join, list] = {}
+    near = []
+    for item in wanted:
+        path = _path(owner, item[0], joins) if item[0] != owner else []
+        many = next((k for k, step in enumerate(path) if step.cardinality in ("one_to_many", "many_to_many")), None)
+        if many is None:
+            near.append(item)
+        elif many:
+            raise ValueError(f"{item[0]!r} is reached from {owner!r} over more than one join before rows multiply")
+        else:
+            behind.setdefault(path[0], []).append(item)
+
+    def selected(start: str, items: list, keep: list[Column]) -> DataFrame:
+        needed: dict[str, set[str]] = {}
+        for model, column, *_ in items:
+            needed.setdefault(model, set()).add(column)
+        frame = _attached(start, models, needed, joins)
+        for model, column, _, condition in items:
+            if condition is not None:
+                frame = frame.where(_OPERATORS[condition[1]](_resolve(start, model, column), condition[2]))
+        return frame.select(*keep, *[_dim_column(start, d) for _, _, d, _ in items if d is not None])
+
+    inputs = [F.col(c).alias(f"_in_{c}") for c in models[owner].columns]
+    frame = selected(owner, near, inputs)
+    for n, (join, items) in enumerate(behind.items()):
+        groups = selected(join.to, items, [F.col(join.on[1]).alias(f"_key_{n}")]).distinct()
+        filtered = any(condition is not None for *_, condition in items)
+        frame = frame.join(groups, F.col(f"_in_{join.on[0]}") == F.col(f"_key_{n}"), "inner" if filtered else "left")
+    return frame
+
+
+_OPERATORS = {
+    "=": lambda c, v: c == F.lit(v), "!=": lambda c, v: c != F.lit(v), "<": lambda c, v: c < F.lit(v),
+    "<=": lambda c, v: c <= F.lit(v), ">": lambda c, v: c > F.lit(v), ">=": lambda c, v: c >= F.lit(v),
+    "in": lambda c, v: c.isin(list(v)),
+}
 
 
 def _resolve(owner: str, ref_model: str, column: str) -> Column:
@@ -260,39 +296,17 @@ def metric_query(
     """
     ms = [m if isinstance(m, Metric) else find_metric(m, catalog) for m in metrics]
     dims = [d if isinstance(d, Dim) else Dim(d) for d in by]
-    ops = {
-        "=": lambda c, v: c == F.lit(v), "!=": lambda c, v: c != F.lit(v), "<": lambda c, v: c < F.lit(v),
-        "<=": lambda c, v: c <= F.lit(v), ">": lambda c, v: c > F.lit(v), ">=": lambda c, v: c >= F.lit(v),
-        "in": lambda c, v: c.isin(list(v)),
-    }
+    for _, op, _ in where:
+        if op not in _OPERATORS:
+            raise ValueError(f"unknown filter operator {op!r}; expected one of {sorted(_OPERATORS)}")
     owners: dict[str, list[Metric]] = {}
     for m in ms:
         owners.setdefault(m.model, []).append(m)
     group_names = [d.name for d in dims]
     parts = []
     for owner, owned in owners.items():
-        needed: dict[str, set[str]] = {}
-        for d in dims:
-            needed.setdefault(d.model, set()).add(d.column)
-        for ref, _, _ in where:
-            model, col = ref.split(".", 1)
-            needed.setdefault(model, set()).add(col)
-        frame, fanout = _owner_frame(owner, models, needed, joins)
-        for ref, op, value in where:
-            model, col = ref.split(".", 1)
-            if op not in ops:
-                raise ValueError(f"unknown filter operator {op!r}; expected one of {sorted(ops)}")
-            frame = frame.where(ops[op](_resolve(owner, model, col), value))
-        inputs = [F.col(m.column).alias(f"_in_{i}") for i, m in enumerate(owned) if m.column]
-        rows = frame.select(*[_dim_column(owner, d) for d in dims], *inputs, *[
-            F.col(k).alias(f"_pk_{k}") for k in PRIMARY_KEYS.get(owner, ()) if fanout
-        ])
-        if fanout:
-            rows = rows.distinct()
-        aggs = [
-            m.aggregate(F.col(f"_in_{i}") if m.column else F.lit(1)).alias(m.name)
-            for i, m in enumerate(owned)
-        ]
+        rows = _grouped_rows(owner, models, dims, where, joins)
+        aggs = [m.aggregate(F.col(f"_in_{m.column}") if m.column else F.lit(1)).alias(m.name) for m in owned]
         parts.append(rows.groupBy(*group_names).agg(*aggs))
     if len(parts) == 1:
         return parts[0].select(*group_names, *[m.name for m in ms])

@@ -1,6 +1,7 @@
 WITH order_rows AS (
     SELECT DISTINCT p.product_type, CAST(date_trunc('month', i.order_date) AS DATE) AS month,
-           o.order_id, o.order_total_revenue
+           o.order_id, o.customer_id, o.location_id, o.order_date,
+           o.order_total_revenue, o.order_subtotal, o.order_tax
     FROM fct_orders o
     LEFT JOIN fct_order_items i ON o.order_id = i.order_id
     LEFT JOIN dim_products p ON i.product_sk = p.product_sk

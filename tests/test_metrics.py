@@ -69,3 +69,22 @@ def test_in_filter_and_unknown_operator(models):
     assert rows[0].total_revenue == Decimal("24.00")
     with pytest.raises(ValueError):
         metric_query(models, ["fct_order_items.total_revenue"], where=[("fct_order_items.product_id", "~", "A")])
+
+
+def test_metrics_do_not_depend_on_what_else_is_asked_for(spark, tmp_path):
+    tables = edge_tables(repeat_item=True)
+    first = tables["raw_orders"][0]
+    tables["raw_orders"] += [(*first[:5], first[5] + 100, first[6]), (*first[:5], first[5] + 200, first[6])]  # re-sent
+    models = MetricModels(spark, write_tables(spark, str(tmp_path), tables))
+    by = ["fct_order_items.product_type"]
+    names = ["total_orders", "total_revenue", "total_tax"]
+    together = {r.product_type: r for r in metric_query(models, [f"fct_orders.{n}" for n in names], by).collect()}
+    for name in names:
+        alone = {r.product_type: r[name] for r in metric_query(models, [f"fct_orders.{name}"], by).collect()}
+        assert alone == {kind: row[name] for kind, row in together.items()}
+    assert together["jaffle"].total_orders == together["beverage"].total_orders == 3
+
+    plain = metric_query(models, ["fct_order_items.total_revenue"]).first().total_revenue
+    for column in ("location_id", "customer_id"):
+        parts = metric_query(models, ["fct_order_items.total_revenue"], [f"fct_orders.{column}"]).collect()
+        assert sum(r.total_revenue for r in parts) == plain
