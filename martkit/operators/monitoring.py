@@ -106,11 +106,15 @@ def parse_tool_queries(query_log: DataFrame) -> DataFrame:
     """Distinct tool-issued queries with the parsed tag fields and log columns.
 
     The tag is filtered before the query-id deduplication, so only tool
-    queries are shuffled.  Truncated or non-object tags parse to NULL fields
-    and drop out.
+    queries are shuffled.  A tag counts only if all of it is one JSON object:
+    it is parsed as the sole element of an array, where cut-off objects, text
+    after the closing brace and quotes other than JSON's are errors.
     """
     raw = F.col("query_tag")
-    tag = F.when(raw.rlike(r"^\s*\{"), F.from_json(raw, QUERY_TAG_SCHEMA))
+    whole = F.from_json(
+        F.concat(F.lit("["), raw, F.lit("]")), T.ArrayType(QUERY_TAG_SCHEMA), {"allowSingleQuotes": "false"}
+    )
+    tag = F.when(raw.rlike(r"^\s*\{") & (F.size(whole) == 1), whole[0])
     parsed = query_log.withColumn("_tag", tag).where(is_tool_tag(F.col("_tag")))
     return parsed.dropDuplicates(["query_id"]).select(
         "query_id",

@@ -54,3 +54,16 @@ def test_late_rows_matches_brute_force(spark, hours):
         if before and t < max(before):
             expected.append((i, max(before)))
     assert got == expected
+
+
+def test_query_tags_count_only_as_one_whole_json_object(spark):
+    from martkit.operators.monitoring import TOOL_APP, tool_queries
+    from martkit.schemas import QUERY_LOG
+
+    good = f'{{"app": "{TOOL_APP}", "node_name": "orders"}}'
+    tags = [good, f" {good} ", good[:-1], good + " x", f"{good},{good}", good.replace('"', "'"), "word", "", None, f"[{good}]"]
+    log = spark.createDataFrame([(str(i), t) for i, t in enumerate(tags)], "query_id string, query_tag string")
+    for f in QUERY_LOG:
+        if f.name not in log.columns:
+            log = log.selectExpr("*", f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}")
+    assert {r.query_id for r in tool_queries(log).collect()} == {"0", "1"}
