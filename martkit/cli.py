@@ -39,6 +39,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(known))
     parser.add_argument("--source", required=True, help="folder of <table>.parquet sources, or catalog:<db>")
     parser.add_argument("--env", help="environment for jobs that publish (dev or prd)")
+    parser.add_argument("--run-id", help="name of this run; giving it again after a stop keeps finished tables")
     parser.add_argument("--output", help="Parquet folder to write the result to")
     parser.add_argument("--table", help="catalog table to save the result as")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
@@ -46,7 +47,8 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"martkit-{args.job}").getOrCreate()
     fn = known[args.job]
-    kwargs = {"env": args.env} if args.env and "env" in inspect.signature(fn).parameters else {}
+    given = {"env": args.env, "run_id": args.run_id}
+    kwargs = {k: v for k, v in given.items() if v and k in inspect.signature(fn).parameters}
     result = fn(spark, args.source, **kwargs)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)

@@ -9,6 +9,7 @@ table), views are registered and recomputed when read.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
@@ -18,9 +19,24 @@ from pyspark.sql import types as T
 from martkit import schemas
 from martkit.operators import checks, costs, marts, monitoring, staging
 from martkit.settings import path_exists
+from martkit.sources.catalog import ENVIRONMENTS
 from martkit.sources import SourceSet, layer_database, publish_table, publish_view, read_source, table_location
 
 
+log = logging.getLogger(__name__)
+
+
+class BuildFailed(RuntimeError):
+    """Some models of a build failed; the others are published.
+
+    ``report`` has a row for each model as the build's result would.
+    """
+
+    def __init__(self, failures: dict[str, Exception], report: list[tuple]):
+        super().__init__("; ".join(f"{name}: {str(error).splitlines()[0]}" for name, error in failures.items()))
+        self.failures, self.report = failures, report
+
+
 @dataclass(frozen=True)
 class Model:
     name: str
@@ -103,6 +119,10 @@ def descendants(names: Iterable[str], models: Sequence[Model] = MODELS) -> set[s
     return out
 
 
+def _nullable(schema: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField(f.name, f.dataType) for f in schema])
+
+
 def _marker(spark: SparkSession, env: str, run_id: str, model: str) -> str:
     return f"{table_location(spark, '_build_runs', 'audit', env)}/{run_id}/{model}"
 
@@ -114,18 +134,19 @@ def build_models(
     select: set[str] | None = None,
     defer_to: str | None = None,
     run_id: str | None = None,
-) -> tuple[list[tuple[str, str, str, int | None]], dict[str, DataFrame]]:
+) -> tuple[list[tuple[str, str, str, int | None]], dict[str, DataFrame], dict[str, Exception]]:
     """Build the models of ``select`` (all by default) into ``env``.
 
     A model outside ``select`` is taken from ``defer_to``'s published table
     when it is a table there, and recomputed when it is a view.  A model whose
     build fails, and every model below it, is reported with NULL rows; the
-    others still build.  With ``run_id`` a finished table is marked, and a
+    others still build, and the errors are logged and returned.  With ``run_id`` a finished table is marked, and a
     rerun with the same id reuses it instead of rebuilding.
     """
     sources = SourceSet(spark, source_dir)
     resolved: dict[str, DataFrame] = {}
     failed: set[str] = set()
+    errors: dict[str, Exception] = {}
     report = []
 
     def get(name: str) -> DataFrame:
@@ -161,26 +182,36 @@ def build_models(
                 out = publish_view(spark, df, m.name, m.layer, env)
             resolved[m.name] = out
             report.append((m.name, m.layer, m.materialization, out.count()))
-        except Exception:
+        except Exception as error:
+            log.error("model %s failed", m.name, exc_info=error)
+            errors[m.name] = error
             failed.add(m.name)
             if chosen:
                 report.append((m.name, m.layer, m.materialization, None))
-    return report, resolved
+    return report, resolved, errors
 
 
 def nightly_build(spark: SparkSession, source_dir: str, env: str = "dev", run_id: str | None = None) -> DataFrame:
     """Build every model into ``env``, then run and store the data checks.
 
-    Returns one row per model: layer, materialization and row count.  The
-    checks read the freshly published tables and views.
+    ``env`` is ``dev`` or ``prd``.  Returns one row per model: layer,
+    materialization and row count.  The checks read the freshly published tables
+    and views, and those whose model failed are stored without a number of
+    failures.  If any model failed, :class:`BuildFailed` is raised at the end.  A
+    run that stopped is taken up again by giving its ``run_id``.
     """
-    report, resolved = build_models(spark, source_dir, env, run_id=run_id)
-    available = {k: v for k, v in resolved.items()}
-    runnable = [
-        c for c in checks.MODEL_CHECKS
-        if c.model in available and (c.parent is None or c.parent in available)
-    ]
-    publish_table(checks.run_checks(available, runnable), "check_results", "audit", env)
+    if env not in ENVIRONMENTS:
+        raise ValueError(f"unknown environment {env!r}; expected one of {ENVIRONMENTS}")
+    report, resolved, errors = build_models(spark, source_dir, env, run_id=run_id)
+    runnable = [c for c in checks.MODEL_CHECKS if c.model in resolved and (c.parent is None or c.parent in resolved)]
+    results = checks.run_checks(resolved, runnable)
+    # A check that can't run has no number of failures, but is still listed.
+    missing = [(c.model, c.column, c.kind, c.active, None) for c in checks.MODEL_CHECKS if c not in runnable]
+    if missing:
+        results = results.unionByName(spark.createDataFrame(missing, _nullable(results.schema)))
+    publish_table(results, "check_results", "audit", env)
+    if errors:
+        raise BuildFailed(errors, report)
     return spark.createDataFrame(report, BUILD_SCHEMA)
 
 
@@ -201,20 +232,16 @@ def deferred_build(
     ]
     if missing:
         raise ValueError(f"environment {defer_to!r} lacks tables {missing}; build it first")
-    report, _ = build_models(spark, source_dir, env, select=select, defer_to=defer_to)
+    report, _, errors = build_models(spark, source_dir, env, select=select, defer_to=defer_to)
+    if errors:
+        raise BuildFailed(errors, report)
     return spark.createDataFrame(report, BUILD_SCHEMA)
 
 
 def dev_deferred_build(spark: SparkSession, source_dir: str, changed: Sequence[str] = ("dim_products",)) -> DataFrame:
-    """Rebuild a changed model and its descendants in ``dev`` against ``prd``.
-
-    Production is built first when its tables are absent.
-    """
-    if not all(
-        spark.catalog.tableExists(f"{layer_database(m.layer, 'prd')}.{m.name}")
-        for m in MODELS if m.materialization == "table"
-    ):
-        nightly_build(spark, source_dir, "prd")
+    """Rebuild a changed model and its descendants in ``dev``, reading all other
+    tables from ``prd``.  Production is only read; where its tables are missing
+    this raises."""
     return deferred_build(spark, source_dir, changed, "dev", "prd")
 
 

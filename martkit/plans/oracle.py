@@ -3,7 +3,8 @@
 A job's file is a plain ``SELECT`` over the raw tables and the model names of
 ``star_schema_models.sql`` (or ``usage_models.sql``), which are prepended as
 common table expressions.  Tests run the result over the same Parquet tables
-and compare it with the Spark job.
+and compare it with the Spark job.  The item and order fact have hand-computed
+answers instead of SQL; reports on them are compared over the facts' own rows.
 """
 
 from __future__ import annotations

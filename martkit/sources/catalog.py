@@ -2,15 +2,16 @@
 
 A layer (``bronze``, ``silver``, ``gold``, ``audit``) of an environment
 (``dev``, ``prd``) is a catalog database named ``<env>_<layer>``.  Tables are
-Parquet folders under the warehouse directory, registered as external tables
-so that a rerun in a fresh session replaces them in place.
+Parquet folders under the warehouse directory, registered as external tables.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from martkit.settings import new_run_folder, path_exists, warehouse_root
+from martkit.settings import warehouse_root
 
 ENVIRONMENTS = ("dev", "prd")
 
@@ -28,23 +29,6 @@ def _ensure_database(spark: SparkSession, db: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created itself in the same run."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
-def _reads_location(df: DataFrame, location: str) -> bool:
-    """Whether ``df`` reads files under ``location``; an overwrite would then
-    delete its own input.  The file list is the one the driver already holds
-    for planning, and it is only consulted when the location exists."""
-    if not path_exists(df.sparkSession, location):
-        return False
-    bare = location.split(":", 1)[-1].rstrip("/").lstrip("/") + "/"
-    return any(bare in f for f in df.inputFiles())
-
-
 def publish_table(
     df: DataFrame,
     name: str,
@@ -55,10 +39,11 @@ def publish_table(
 ) -> DataFrame:
     """Fully replace table ``name`` in the layer and return it as read back.
 
-    When the new rows are computed from the table itself they are first
-    written to a staging folder of this run, so the overwrite never reads
-    files it is deleting.  The catalog entry is re-created on every publish,
-    so a model may change its columns or switch from view to table.
+    The rows are written to a folder of their own under a passing name, and only
+    a complete table takes the old one's place in the catalog.  So the old rows
+    stay readable while the new ones are written and if that fails, and a model
+    may read the table it replaces.  Folders of replaced tables are left for the
+    warehouse's own retention to remove.
 
     ``bucket_by=(n, column)`` hash-buckets the table into ``n`` buckets on
     ``column`` and records that in the catalog, so joins and aggregations on
@@ -67,29 +52,19 @@ def publish_table(
     spark = df.sparkSession
     db = layer_database(layer, env)
     _ensure_database(spark, db)
-    qualified = f"`{db}`.`{name}`"
-    location = table_location(spark, name, layer, env)
-    staged = None
-    if _reads_location(df, location):
-        staged = f"{new_run_folder(spark, 'staging')}/{name}"
-        df.write.mode("overwrite").parquet(staged)
-        df = spark.read.parquet(staged)
-    if spark.catalog.tableExists(f"{db}.{name}"):
-        kind = spark.catalog.getTable(f"{db}.{name}").tableType
-        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} IF EXISTS {qualified}")
-    writer = df.write.mode("overwrite")
+    version = uuid.uuid4().hex[:12]
+    location, passing = f"{table_location(spark, name, layer, env)}/{version}", f"`{db}`.`{name}__{version}`"
+    writer = df.write.format("parquet").option("path", location)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if bucket_by:
-        writer.bucketBy(bucket_by[0], bucket_by[1]).option("path", location).saveAsTable(f"{db}.{name}")
-    else:
-        writer.parquet(location)
-        spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
-    if staged is not None:
-        remove_own_folder(spark, staged)
-    if partition_by:
-        spark.sql(f"MSCK REPAIR TABLE {qualified}")
-    return spark.table(qualified)
+        writer = writer.bucketBy(bucket_by[0], bucket_by[1])
+    writer.saveAsTable(passing)
+    if spark.catalog.tableExists(f"{db}.{name}"):
+        kind = spark.catalog.getTable(f"{db}.{name}").tableType
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} `{db}`.`{name}`")
+    spark.sql(f"ALTER TABLE {passing} RENAME TO `{db}`.`{name}`")
+    return spark.table(f"`{db}`.`{name}`")
 
 
 def publish_view(spark: SparkSession, df: DataFrame, name: str, layer: str, env: str | None = None) -> DataFrame:

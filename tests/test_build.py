@@ -5,43 +5,76 @@ from __future__ import annotations
 import os
 import shutil
 
+import pytest
+
 from martkit.plans import build
+from martkit.schemas import ALL_SOURCES
 from tests.fixtures import edge_tables, write_tables
 
 
+def _source(spark, folder):
+    """The edge tables and empty usage logs."""
+    return write_tables(spark, folder, {name: [] for name in ALL_SOURCES} | edge_tables())
+
+
 def _report(df):
     return {r.model: (r.layer, r.materialization, r.rows) for r in df.collect()}
 
 
 def test_nightly_build_publishes_every_model(spark, sf_small):
-    report = _report(build.nightly_build(spark, sf_small, env="t1"))
+    report = _report(build.nightly_build(spark, sf_small, env="dev"))
     assert len(report) == 18
     assert report["fct_orders"][:2] == ("silver", "table")
     assert report["stg_orders"][:2] == ("bronze", "view")
     assert report["daily_spend"][:2] == ("gold", "view")
-    assert spark.table("t1_silver.fct_orders").count() == report["fct_orders"][2]
-    assert spark.table("t1_audit.check_results").count() == 26
+    assert spark.table("dev_silver.fct_orders").count() == report["fct_orders"][2]
+    assert spark.table("dev_audit.check_results").count() == 26
 
 
 def test_failed_model_skips_only_its_descendants(spark, tmp_path):
-    folder = write_tables(spark, str(tmp_path / "src"), edge_tables())
+    folder = _source(spark, str(tmp_path / "src"))
     shutil.rmtree(os.path.join(folder, "raw_supplies.parquet"))
-    report = _report(build.nightly_build(spark, folder, env="t2"))
+    with pytest.raises(build.BuildFailed) as failure:
+        build.nightly_build(spark, folder, env="dev")
+    assert set(failure.value.failures) == {"stg_supplies"}
+    report = {model: rest for model, *rest in failure.value.report}
     for failed in ("stg_supplies", "product_supply_costs", "dim_products", "fct_order_items", "fct_orders"):
         assert report[failed][2] is None
     assert report["dim_customers"][2] == 1
     assert report["stg_orders"][2] == 3
+    checks = {(r.model, r.check): r.failures for r in spark.table("dev_audit.check_results").collect()}
+    assert len(spark.table("dev_audit.check_results").collect()) == 26
+    assert checks["dim_products", "unique"] is None and checks["dim_customers", "unique"] == 0
+
+
+def test_only_known_environments(spark, sf_small):
+    with pytest.raises(ValueError):
+        build.nightly_build(spark, sf_small, env="production")
 
 
 def test_restart_reuses_finished_tables(spark, tmp_path):
-    folder = write_tables(spark, str(tmp_path / "src"), edge_tables())
-    first = _report(build.nightly_build(spark, folder, env="t3", run_id="r1"))
-    again = _report(build.nightly_build(spark, folder, env="t3", run_id="r1"))
-    assert first == again
+    folder = _source(spark, str(tmp_path / "src"))
+    first = _report(build.nightly_build(spark, folder, env="dev", run_id="r1"))
+    files = set(spark.table("dev_silver.fct_orders").inputFiles())
+    assert _report(build.nightly_build(spark, folder, env="dev", run_id="r1")) == first
+    assert set(spark.table("dev_silver.fct_orders").inputFiles()) == files
+    build.nightly_build(spark, folder, env="dev", run_id="r2")
+    assert not files & set(spark.table("dev_silver.fct_orders").inputFiles())
+
+
+def test_development_build_only_reads_production(spark, tmp_path):
+    folder = _source(spark, str(tmp_path / "src"))
+    spark.sql("DROP TABLE IF EXISTS prd_silver.fct_orders")
+    with pytest.raises(ValueError):
+        build.dev_deferred_build(spark, folder)
+    build.nightly_build(spark, folder, env="prd")
+    before = set(spark.table("prd_silver.dim_products").inputFiles())
+    build.dev_deferred_build(spark, folder)
+    assert set(spark.table("prd_silver.dim_products").inputFiles()) == before
 
 
 def test_deferred_build_reads_unchanged_parents_from_production(spark, tmp_path):
-    folder = write_tables(spark, str(tmp_path / "src"), edge_tables())
+    folder = _source(spark, str(tmp_path / "src"))
     build.nightly_build(spark, folder, env="prd")
     report = _report(build.deferred_build(spark, folder, ["dim_products"], env="dev", defer_to="prd"))
     assert set(report) == {"dim_products", "fct_order_items", "fct_orders"}

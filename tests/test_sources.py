@@ -67,3 +67,11 @@ def test_publish_table_can_change_columns(spark):
     publish_table(spark.range(2), "shape", "silver", "test")
     out = publish_table(spark.range(2).selectExpr("id", "id * 2 AS twice"), "shape", "silver", "test")
     assert out.columns == ["id", "twice"]
+
+
+def test_failed_write_leaves_the_old_table(spark):
+    publish_table(spark.range(3), "steady", "silver", "test")
+    broken = spark.range(3).selectExpr("if(id < 2, id, raise_error('stop')) AS id")
+    with pytest.raises(Exception):
+        publish_table(broken, "steady", "silver", "test")
+    assert spark.table("test_silver.steady").count() == 3
