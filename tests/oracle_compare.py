@@ -18,13 +18,17 @@ TABLES = (
 )
 
 
-def duckdb_rows(name: str, source_dir: str) -> list[tuple]:
+def duckdb_rows(name: str, source_dir: str, facts_dir: str) -> list[tuple]:
+    """Rows of a job's reference SQL over the tables of ``source_dir`` and the
+    item and order fact stored in ``facts_dir``."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
         path = os.path.join(source_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for fact in ("fct_order_items", "fct_orders"):
+        con.execute(f"CREATE VIEW {fact} AS SELECT * FROM read_parquet('{facts_dir}/{fact}/*.parquet')")
     orders = os.path.join(source_dir, "raw_orders.parquet")
     con.execute(
         f"CREATE VIEW raw_orders_positioned AS SELECT * FROM read_parquet('{orders}', file_row_number = true)"

@@ -55,6 +55,36 @@ def test_item_fact_drops_orphans_and_keeps_unknown_customer(spark, edge_dir):
     assert rows["i1"]["customer_sk"] is not None
 
 
+def test_item_fact_values(spark, edge_dir):
+    rows = by_key(retail.fct_order_items(spark, edge_dir).drop("customer_sk", "location_sk", "product_sk"), "order_item_id")
+    first, second = dt.datetime(2024, 1, 7), dt.datetime(2024, 1, 8)
+    d = Decimal
+    expected = {
+        "i1": ("o1", "A", "c1", first, "jam jaffle", "jaffle", d("10.00"), d("2.00"), d("8.00"), 80.0),
+        "i2": ("o1", "A", "c1", first, "jam jaffle", "jaffle", d("10.00"), d("2.00"), d("8.00"), 80.0),
+        "i3": ("o1", "B", "c1", first, "flat white", "beverage", d("4.00"), d("5.00"), d("-1.00"), -25.0),
+        "i4": ("o2", "Z", "cX", second, "mystery", None, d("0.00"), d("0.00"), d("0.00"), 0.0),
+    }
+    names = ("order_id", "product_id", "customer_id", "order_date", "product_name", "product_type")
+    names += ("unit_price", "unit_supply_cost", "profit_per_item", "profit_margin_percent")
+    assert {k: tuple(r[n] for n in names) for k, r in rows.items()} == expected
+    assert all(r["revenue_per_item"] == r["unit_price"] and r["cost_per_item"] == r["unit_supply_cost"] for r in rows.values())
+    assert {r["location_id"] for r in rows.values()} == {"l1"}
+
+
+def test_facts_keep_every_version_of_an_order(spark, tmp_path):
+    tables = edge_tables()
+    tables["raw_orders"].append(("o1", "l1", "c1", 2400, 100, 2500, dt.datetime(2024, 1, 7, 10)))  # re-sent
+    folder = write_tables(spark, str(tmp_path), tables)
+    assert retail.fct_order_items(spark, folder).where("order_id = 'o1'").count() == 6
+    got = retail.fct_orders(spark, folder).where("order_id = 'o1'").collect()
+    d = Decimal
+    assert {(r.order_total_revenue, r.order_tax, r.item_count, r.calculated_revenue, r.total_profit) for r in got} == {
+        (d("25.44"), d("1.44"), 3, d("48.00"), d("30.00")),
+        (d("25.00"), d("1.00"), 3, d("48.00"), d("30.00")),
+    }
+
+
 def test_order_fact(spark, edge_dir):
     o = by_key(retail.fct_orders(spark, edge_dir), "order_id")
     assert set(o) == {"o1", "o2"}
