@@ -97,51 +97,38 @@ def _model_failures(
 ) -> list[DataFrame]:
     """``(column, check, failures)`` rows of one model's checks.
 
-    Unique, not-null and relationship checks share one count of the checked
-    columns' values; relationship checks then anti-join the non-NULL values
-    with all parents at once, keyed by the child column.
+    Unique, not-null and relationship failures are counted together, from one
+    count of the checked columns' values in which each value is marked if a
+    parent has it.  So the model is computed once however many checks it has.
     """
     df = models[model]
     keyed = [c for c in model_checks if c.kind in ("unique", "not_null", "relationships")]
     out: list[DataFrame] = []
     if keyed:
         counts = _key_counts(df, sorted({c.column for c in keyed}))
-        present = counts.where(F.col("value").isNotNull())
-        wanted_unique = [c.column for c in keyed if c.kind == "unique"]
-        if wanted_unique:
-            out.append(
-                present.where(F.col("column").isin(wanted_unique) & (F.col("rows") >= 2))
-                .groupBy("column").agg(F.count(F.lit(1)).alias("failures"))
-                .withColumn("check", F.lit("unique"))
-            )
-        wanted_nn = [c.column for c in keyed if c.kind == "not_null"]
-        if wanted_nn:
-            out.append(
-                counts.where(F.col("value").isNull() & F.col("column").isin(wanted_nn))
-                .groupBy("column").agg(F.sum("rows").alias("failures"))
-                .withColumn("check", F.lit("not_null"))
-            )
         rels = [c for c in keyed if c.kind == "relationships"]
         if rels:
             parents = reduce(
                 DataFrame.unionByName,
                 [
                     models[c.parent].select(
-                        F.lit(c.column).alias("_child_column"),
-                        F.col(c.parent_column).cast("string").alias("_parent_value"),
-                    ).where(F.col("_parent_value").isNotNull())
+                        F.lit(c.column).alias("column"), F.col(c.parent_column).cast("string").alias("value")
+                    )
                     for c in rels
                 ],
             )
-            orphans = present.where(F.col("column").isin([c.column for c in rels])).join(
-                parents,
-                (F.col("column") == F.col("_child_column")) & (F.col("value") == F.col("_parent_value")),
-                "left_anti",
-            )
-            out.append(
-                orphans.groupBy("column").agg(F.sum("rows").alias("failures"))
-                .withColumn("check", F.lit("relationships"))
-            )
+            counts = counts.join(parents.distinct().withColumn("in_parent", F.lit(True)), ["column", "value"], "left")
+        else:
+            counts = counts.withColumn("in_parent", F.lit(None).cast("boolean"))
+        given = F.col("value").isNotNull()
+        failures = {
+            "unique": F.count(F.when(given & (F.col("rows") >= 2), 1)),
+            "not_null": F.sum(F.when(~given, F.col("rows")).otherwise(0)),
+            "relationships": F.sum(F.when(given & F.col("in_parent").isNull(), F.col("rows")).otherwise(0)),
+        }
+        sums = counts.groupBy("column").agg(*[n.alias(kind) for kind, n in failures.items()])
+        kinds = F.array(*[F.struct(F.lit(kind).alias("check"), F.col(kind).alias("failures")) for kind in failures])
+        out.append(sums.select("column", F.explode(kinds).alias("found")).select("column", "found.failures", "found.check"))
     for c in model_checks:
         if c.kind == "expression":
             out.append(
@@ -155,7 +142,7 @@ def _model_failures(
 def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """One ``(model, column, check, active, failures)`` row per check.
 
-    Each model is read once for all of its key checks; a check with no
+    Each model is computed once for all of its key checks; a check with no
     failing value reports 0.
     """
     for c in checks:

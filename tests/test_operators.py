@@ -67,3 +67,23 @@ def test_query_tags_count_only_as_one_whole_json_object(spark):
         if f.name not in log.columns:
             log = log.selectExpr("*", f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}")
     assert {r.query_id for r in tool_queries(log).collect()} == {"0", "1"}
+
+
+def test_all_kinds_of_checks_count_their_failures_in_one_read(spark, tmp_path):
+    from martkit.operators.checks import Check, run_checks
+
+    rows = [(1, 1, 5), (1, 2, 5), (2, None, 9), (None, 3, 5), (None, 7, 5), (4, 7, None)]
+    spark.createDataFrame(rows, "id int, parent int, amount int").write.parquet(str(tmp_path / "child"))
+    models = {"child": spark.read.parquet(str(tmp_path / "child")), "parent": spark.createDataFrame([(1,), (2,), (2,), (None,)], "id int")}
+    checks = [
+        Check("child", "id", "unique"),
+        Check("child", "id", "not_null"),
+        Check("child", "parent", "not_null", False),
+        Check("child", "parent", "relationships", True, "parent", "id"),
+    ]
+    found = run_checks(models, checks)
+    assert {(r.column, r.check): r.failures for r in found.collect()} == {
+        ("id", "unique"): 1, ("id", "not_null"): 2, ("parent", "not_null"): 1, ("parent", "relationships"): 3,
+    }
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1
