@@ -289,3 +289,41 @@ def failed_query_cost(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sum("compute_credits").alias("compute_credits"),
         F.count(F.when(F.col("compute_credits").isNull(), 1)).alias("unpriced_queries"),
     )
+
+
+def warehouse_idle_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Metered warehouse periods in which no query ran, priced at the day's
+    rate, to find warehouses that should suspend sooner.
+
+    Queries and periods meet by warehouse and clock hour, so a warehouse with
+    most of the queries is spread over its hours.
+    """
+    s = UsageModels(spark, source_dir).sources
+    service = "WAREHOUSE_METERING"
+    period = ["warehouse_id", "start_time", "end_time"]
+    metered = s["warehouse_usage"].where(
+        (F.col("service") == service) & (F.col("usage_type") == "compute") & F.col("warehouse_id").isNotNull()
+    )
+    periods = metered.distinct().groupBy(*period).agg(
+        F.min("warehouse_name").alias("warehouse_name"),
+        F.coalesce(F.sum("usage"), F.lit(0)).cast("decimal(38,9)").alias("usage"),
+    )
+
+    def by_hour(df: DataFrame) -> DataFrame:
+        hour = lambda column: f"timestampdiff(HOUR, TIMESTAMP_NTZ'1970-01-01 00:00:00', {column})"
+        return df.select(*period, F.explode(F.expr(f"sequence({hour('start_time')}, {hour('end_time')})")).alias("hour"))
+
+    ran = by_hour(s["query_log"].where("start_time < end_time")).toDF("warehouse_id", "query_start", "query_end", "hour")
+    overlap = (F.col("query_start") < F.col("end_time")) & (F.col("query_end") > F.col("start_time"))
+    hours, queries = by_hour(periods).alias("p"), ran.distinct().alias("q")
+    same = (F.col("p.warehouse_id") == F.col("q.warehouse_id")) & (F.col("p.hour") == F.col("q.hour"))
+    busy = hours.join(queries, same & overlap, "left_semi").select(*period).distinct()
+    rates = mon.rate_sheet(s["usage_rates"]).where(F.col("service") == service).select("rate_date", "usage_rate", "currency")
+    return (
+        periods.join(busy, period, "left_anti")
+        .join(rates, F.to_date("start_time") == F.col("rate_date"), "left")
+        .select(
+            *period, "warehouse_name", "usage", "usage_rate", "currency",
+            (F.col("usage").cast("double") * F.col("usage_rate").cast("double")).alias("spend"),
+        )
+    )

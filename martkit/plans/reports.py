@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martkit.functions import margin_percent, month_start
 from martkit.plans.models import StarSchema
 from martkit.settings import bounded_broadcast
+from martkit.sources import SourceSet
 
 
 def product_margin_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -205,3 +206,52 @@ def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
         F.try_divide(F.col("total_profit").cast("double"), F.col("orders").cast("double")).alias("profit_per_order"),
         F.when(gaps > 0, F.datediff("last_order_day", "first_order_day") / gaps).alias("mean_days_between_orders"),
     )
+
+
+def store_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each store's customers, by the month of their first order
+    there, who order there again in each later month that the store has orders."""
+    orders = SourceSet(spark, source_dir)["raw_orders"].select(
+        F.col("store_id").alias("location_id"), "customer", month_start("ordered_at").alias("order_month")
+    ).distinct()
+    first = F.min("order_month").over(Window.partitionBy("location_id", "customer"))
+    visits = orders.where(F.col("customer").isNotNull()).withColumn("cohort_month", first)
+    counts = visits.groupBy("location_id", "cohort_month", "order_month").agg(F.count("*").alias("customers"))
+    # In a cohort's own month all its customers order.
+    cohorts = counts.where("order_month = cohort_month").select(
+        "location_id", "cohort_month", F.col("customers").alias("cohort_customers")
+    )
+    later = cohorts.join(orders.select("location_id", "order_month").distinct(), "location_id").where("order_month > cohort_month")
+    returning = F.coalesce("customers", F.lit(0))
+    return later.join(counts, ["location_id", "cohort_month", "order_month"], "left").select(
+        "location_id", "cohort_month", "order_month", "cohort_customers",
+        returning.alias("returning_customers"), (returning / F.col("cohort_customers")).alias("retention"),
+    )
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products by the orders that contain both, and how many times
+    more there are than if products met by chance (lift).
+
+    An order pairs its distinct products, so one with very many units of a
+    product is no larger than others.
+    """
+    s = SourceSet(spark, source_dir)
+    products = bounded_broadcast(s["raw_products"].select("sku").distinct(), bound_by=s["raw_products"])
+    bought = (
+        s["raw_items"].select("order_id", "sku").join(products, "sku", "left_semi").distinct()
+        .join(s["raw_orders"].select(F.col("id").alias("order_id")), "order_id", "left_semi")
+    )
+    total = bought.select("order_id").distinct().count()
+    pairs = (
+        bought.toDF("order_id", "product_a").join(bought.toDF("order_id", "product_b"), "order_id")
+        .where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together"))
+    )
+    single = bought.groupBy("sku").agg(F.count("*").alias("orders"))
+    return (
+        pairs.join(single.toDF("product_a", "orders_a"), "product_a").join(single.toDF("product_b", "orders_b"), "product_b")
+        .select(
+            "product_a", "product_b", "orders_together", "orders_a", "orders_b",
+            (F.col("orders_together") * F.lit(float(total)) / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"),
+        )
+    )
