@@ -6,7 +6,7 @@ order of the whole corpus.  Only beginnings of a fixed length matter here, and
 a fingerprint of that many bytes stands for them: it decides any tie in one
 comparison, however long the texts agree.
 
-Texts are first packed into blocks of a few megabytes.  In each pass, tasks
+Texts are first packed into blocks of about a megabyte.  In each pass, tasks
 fingerprint their blocks, keep what belongs to the pass's bucket and send it to
 the task that sorts that part of it.  Suffixes whose beginning occurs again are
 reported back to their block as positions.
@@ -14,7 +14,9 @@ reported back to their block as positions.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,16 +31,34 @@ _BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
 _BYTES = np.random.default_rng(20).integers(0, 1 << 64, 256, dtype=np.uint64)
 
 
-def beginnings(data: np.ndarray, length: int) -> np.ndarray:
-    """64-bit fingerprints of the ``length`` bytes from each position on."""
-    n = len(data)
-    if n < length:
-        return np.zeros(0, np.uint64)
-    powers = np.cumprod(np.full(n, _STEP))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[data] * powers)])
-    prints = (sums[length:] - sums[:-length]) * np.cumprod(np.full(n - length + 1, _BACK))
-    prints ^= prints >> np.uint64(32)  # the low bits of such sums are weak, and buckets are told by the high ones
-    return prints * _STEP
+@lru_cache(maxsize=2)
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.cumprod(np.full(n, base, np.uint64))
+
+
+def beginnings(data: np.ndarray, length: int, run: int = 1 << 17) -> np.ndarray:
+    """64-bit fingerprints of the ``length`` bytes from each position on, worked
+    out for ``run`` positions at a time to stay within the processor's cache."""
+    up, down = _powers(int(_STEP), run + length), _powers(int(_BACK), run + length)
+    prints = np.empty(max(0, len(data) - length + 1), np.uint64)
+    for at in range(0, len(prints), run):
+        part = data[at : at + run + length - 1]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_BYTES[part] * up[: len(part)], out=sums[1:])
+        own = prints[at : at + run]
+        np.multiply(sums[length:] - sums[:-length], down[: len(own)], out=own)
+        own ^= own >> np.uint64(32)  # the low bits of such sums are weak, and buckets are told by the high ones
+        own *= _STEP
+    return prints
+
+
+def _packed(places: np.ndarray) -> bytes:
+    """Rising positions as compressed steps."""
+    return zlib.compress(np.diff(places, prepend=np.uint32(0)).tobytes(), 1)
+
+
+def _unpacked(places: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zlib.decompress(places), np.uint32), dtype=np.int64)
 
 
 def text_blocks(df: DataFrame, id: str, text: str, size: int) -> DataFrame:
@@ -112,7 +132,7 @@ def _repeated(suffixes: DataFrame, parts: int) -> DataFrame:
             here = places[again[at : at + len(own)]]
             at += len(own)
             if len(here):
-                found.append((block, here.tobytes()))
+                found.append((block, _packed(here)))
         columns = [pa.array([b for b, _ in found], pa.int64()), pa.array([p for _, p in found], pa.binary())]
         yield pa.RecordBatch.from_arrays(columns, names=["block", "places"])
 
@@ -137,9 +157,9 @@ def without_repeats(
     id: str,
     text: str = "text",
     length: int = 200,
-    buckets: int = 16,
+    buckets: int = 10,
     sorted_at_once: int = 4_000_000,
-    block_bytes: int = 4_000_000,
+    block_bytes: int = 1_000_000,
 ) -> DataFrame:
     """Every text less the bytes that lie in a string of ``length`` bytes found
     more than once.
@@ -171,7 +191,7 @@ def without_repeats(
                 data = np.frombuffer(data.as_buffer(), np.uint8)
                 change = np.zeros(len(data) + 1, np.int64)
                 for places in lists.as_py() or []:
-                    places = np.frombuffer(places, np.uint32).astype(np.int64)
+                    places = _unpacked(places)
                     change[places] += 1
                     change[places + length] -= 1
                 gone = np.cumsum(change[:-1]) > 0
