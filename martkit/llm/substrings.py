@@ -158,7 +158,7 @@ def without_repeats(
     text: str = "text",
     length: int = 200,
     buckets: int = 10,
-    sorted_at_once: int = 4_000_000,
+    sorted_at_once: int = 1_000_000,
     block_bytes: int = 1_000_000,
 ) -> DataFrame:
     """Every text less the bytes that lie in a string of ``length`` bytes found
