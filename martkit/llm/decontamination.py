@@ -5,7 +5,9 @@ placeholders, other words lose case and punctuation.  Documents and benchmark
 items meet by windows of five template words.  The values behind the
 placeholders must then agree: where the item has one value, a real copy has
 one value too, the same or a replacement, wherever it stands.  Windows that
-break that rule are chance matches and don't count.
+break that rule are chance matches and don't count.  A document may hold an
+item several times with other values each time, so the rule is applied to each
+occurrence by itself, and the best one counts.
 
 Only Spark expressions and joins are used.  Documents are never shuffled; what
 is, are the windows that match.
@@ -81,6 +83,20 @@ def template_windows(df: DataFrame, text: str, length: int) -> DataFrame:
     )
 
 
+def _occurrences(shift: Column, n_words: Column) -> Column:
+    """The stretches of a document in which a matched window may belong to one
+    copy of the item, by how far the window is ``shift``ed against the item.
+
+    Windows of a copy that only has other values share one shift.  Where words
+    were added or left out, the shifts stay within one of two overlapping rows of
+    ranges, each as wide as the item, so that neighbouring copies stay apart.
+    Copies spread out further are found in the document as a whole.
+    """
+    half = F.floor(shift * 2 / n_words)
+    kinds = {"same": shift, "even": F.floor(half / 2), "odd": F.floor((half + 1) / 2), "all": F.lit(0)}
+    return F.array(*[F.struct(F.lit(kind).alias("kind"), place.cast("long").alias("place")) for kind, place in kinds.items()])
+
+
 def benchmark_copies(
     docs: DataFrame,
     items: DataFrame,
@@ -93,9 +109,9 @@ def benchmark_copies(
     """Documents that hold a benchmark item, one row per document and item.
 
     Returns ``doc_id``, ``item_id``, ``n_windows`` (of the item), ``n_matched``
-    (found in the document with consistent values), ``share`` and
-    ``same_values`` (no value was replaced), where the share is at least
-    ``least_share``.  Items of fewer than ``length`` words are too short to
+    (found with consistent values in the document's best occurrence of the item),
+    ``share`` and ``same_values`` (no value was replaced there), where the share is
+    at least ``least_share``.  Items of fewer than ``length`` words are too short to
     tell and never match, nor do NULL texts.  Repeated items match each on its
     own; rows that share an id, NULL included, are taken as one text.
     """
@@ -115,29 +131,32 @@ def benchmark_copies(
         "benchmark-documents",
     )
     close = texts.join(bounded_broadcast(touched), texts["doc"].eqNullSafe(touched["doc"]), "left_semi")
-    found = template_windows(close, "text", length).select("doc", "window", F.col("plain").alias("found"))
+    found = template_windows(close, "text", length).select("doc", "window", F.col("at").alias("place"), F.col("plain").alias("found"))
 
     pairs = F.filter(F.arrays_zip("template", "plain", "found"), lambda p: p["template"].startswith("<"))
+    pairs = F.transform(pairs, lambda p: F.struct(p["plain"].alias("asked"), p["found"].alias("found")))
+    occurrences = _occurrences(F.col("place") - F.col("at"), F.col("n_windows") + length - 1)
     met = (
-        found.join(bounded_broadcast(asked), "window")
-        .select("doc", "item", "at", F.transform(pairs, lambda p: F.struct(p["plain"].alias("asked"), p["found"].alias("found"))).alias("pairs"))
+        found.join(bounded_broadcast(asked.join(bounded_broadcast(totals), "item")), "window")
+        .select("doc", "item", "n_windows", "at", pairs.alias("pairs"), F.explode(occurrences).alias("occurrence"))
         .distinct()
     )
-    # For each value of the item, the document's value is the one that most windows give.
-    value = met.select("doc", "item", "at", "pairs", F.explode_outer("pairs").alias("pair"))
-    value = value.select("doc", "item", "at", "pairs", "pair.*")
-    votes = value.withColumn("votes", F.count("*").over(Window.partitionBy("doc", "item", "asked", "found")))
-    top = F.max(F.struct("votes", "found")).over(Window.partitionBy("doc", "item", "asked"))
+    # For each value of the item, an occurrence's value is the one that most of its windows give.
+    one = ["doc", "item", "n_windows", "occurrence"]
+    value = met.select(*one, "at", "pairs", F.explode_outer("pairs").alias("pair")).select(*one, "at", "pairs", "pair.*")
+    votes = value.withColumn("votes", F.count("*").over(Window.partitionBy(*one, "asked", "found")))
+    top = F.max(F.struct("votes", "found")).over(Window.partitionBy(*one, "asked"))
     agreed = (
         votes.withColumn("agrees", F.col("found").eqNullSafe(top["found"]))
-        .groupBy("doc", "item", "at", "pairs")
+        .groupBy(*one, "at", "pairs")
         .agg(F.min("agrees").alias("agrees"), F.min(F.col("asked").eqNullSafe(F.col("found"))).alias("same"))
         .where("agrees")
     )
+    matched = agreed.groupBy(*one).agg(F.countDistinct("at").alias("n_matched"), F.min("same").alias("same_values"))
     return (
-        agreed.groupBy("doc", "item")
-        .agg(F.countDistinct("at").alias("n_matched"), F.min("same").alias("same_values"))
-        .join(totals, "item")
+        matched.groupBy("doc", "item", "n_windows")
+        .agg(F.max(F.struct("n_matched", "same_values")).alias("best"))
+        .select("doc", "item", "n_windows", "best.*")
         .withColumn("share", F.col("n_matched") / F.col("n_windows"))
         .where(F.col("share") >= least_share)
         .select(

@@ -26,6 +26,20 @@ def test_values_must_agree(spark):
     assert set(_found(spark, [steady, broken], [(1, item)])) == {(0, 1)}
 
 
+def test_each_occurrence_has_its_own_values(spark):
+    values = {"Berlin": "Vienna", "at 9": "at 7", "120": "250", "3 hours": "5 hours", "Hamburg": "Prague", "45": "31"}
+    other = longer = QUESTION
+    for old, new in values.items():
+        other = other.replace(old, new)
+        longer = longer.replace(old, new.replace("Prague", "New York"))
+    spread = other.replace("people. It", f"people. {PADDING * 9} It")
+    texts = [f"{QUESTION} {other}", f"{other} {QUESTION} {longer}", f"{longer} {other.replace('250', '260')}", spread]
+    found = _found(spark, texts)
+    assert set(found) == {(0, 1), (1, 1), (2, 1), (3, 1)}
+    assert [found[n, 1].same_values for n in range(4)] == [True, True, False, False]
+    assert found[0, 1].share == found[1, 1].share == 1
+
+
 def test_repeated_rows_short_items_and_empty_tables(spark):
     found = _found(spark, [QUESTION, QUESTION], [(1, QUESTION), (1, QUESTION), (None, QUESTION), (3, "too short"), (4, None)])
     assert set(found) == {(0, 1), (1, 1), (0, None), (1, None)}
