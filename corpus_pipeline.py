@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm.common import free_name, stored, table
+from martkit.llm.common import free_name, numbered, stored, table
 from martkit.llm.decontamination import without_benchmark
 from martkit.llm.personal_data import find_personal_data
 from martkit.llm.pieces import encode_checked
@@ -36,11 +36,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     """One document of each group of near copies: that with the smallest id, the
     first such row if ids repeat; a NULL id comes last."""
     row = free_name(docs.columns, "row")
-    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    rows = numbered(docs, row)
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row"))
-    copies = near_copies(numbered.select(place.alias("place"), "text"), "place", "text")
+    copies = near_copies(rows.select(place.alias("place"), "text"), "place", "text")
     surplus = copies.where("place.row != component_id.row").select(F.col("place.row").alias(row))
-    return numbered.join(bounded_broadcast(stored(surplus, "near-copies")), row, "left_anti").drop(row)
+    return rows.join(bounded_broadcast(stored(surplus, "near-copies")), row, "left_anti").drop(row)
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

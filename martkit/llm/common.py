@@ -37,6 +37,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, row: str) -> DataFrame:
+    """``df`` with a number for each row in column ``row``, stored.
+
+    Row numbers depend on how the files are split, and so on the cores present at
+    that moment.  Only stored ones name the same rows each time they are read.
+    """
+    return stored(df.withColumn(row, F.monotonically_increasing_id()), "numbered-rows")
+
+
 def words(text: Column) -> Column:
     """The words of a text in order; none for NULL."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))

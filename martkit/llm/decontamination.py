@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martkit.llm.common import free_name, let, stored, table, words
+from martkit.llm.common import free_name, let, numbered, stored, table, words
 from martkit.settings import bounded_broadcast
 
 UNITS = (
@@ -173,9 +173,9 @@ def benchmark_copies(
 def without_benchmark(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` less those that hold a benchmark item, by row, whatever their ids."""
     row = free_name(docs.columns, "row")
-    numbered = docs.withColumn(row, F.monotonically_increasing_id())
-    copies = benchmark_copies(numbered, items, doc_id=row, text=text).select(row).distinct()
-    return numbered.join(copies, row, "left_anti").drop(row)
+    rows = numbered(docs, row)
+    copies = benchmark_copies(rows, items, doc_id=row, text=text).select(row).distinct()
+    return rows.join(copies, row, "left_anti").drop(row)
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

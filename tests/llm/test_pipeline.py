@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from martkit.llm.common import stored
@@ -44,6 +45,22 @@ def test_every_stage_on_odd_documents(spark, tmp_path):
     assert all(r.restored and r.kept == "x" for r in final.values())
 
 
+@pytest.mark.parametrize("stage, dropped", [(corpus_pipeline.drop_near_copies, 13), (corpus_pipeline.drop_benchmark, 12)])
+def test_the_same_rows_are_dropped_when_files_are_split_anew(spark, tmp_path, stage, dropped):
+    texts = [_prose(n) for n in range(12)] + [f"{_prose(12)} {QUESTION}", _prose(5)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(7, "doc_id")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, QUESTION)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    left = stage(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        kept = {r.doc_id for r in left.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert set(range(14)) - kept == {dropped}
+
+
 def test_empty_tables(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
