@@ -1,7 +1,8 @@
 """Benchmark questions hidden in documents, also with other numbers or names.
 
 Texts are turned into templates: numbers, names and units become typed
-placeholders, other words lose case and punctuation.  Documents and benchmark
+placeholders, other words lose case and punctuation.  A capitalised word at the
+start of a sentence may be a name or not, so it is taken both ways.  Documents and benchmark
 items meet by windows of five template words.  The values behind the
 placeholders must then agree: where the item has one value, a real copy has
 one value too, the same or a replacement, wherever it stands.  Windows that
@@ -29,6 +30,9 @@ UNITS = (
     "dollar dollars cent cents euro euros usd eur"
 ).split()
 
+_NAME = "<name>"
+_MAYBE = "<name?>"  # capitalised, but at the start of a sentence
+
 _EDGES = ".,;:!?\"'()[]{}«»“”’…"
 
 
@@ -38,48 +42,74 @@ def _plain(tokens: Column) -> Column:
 
 def _template(tokens: Column, plain: Column) -> Column:
     def one(word: Column, i: Column) -> Column:
-        before = F.get(tokens, i - 1)
+        starts = (i == 0) | F.get(tokens, i - 1).rlike(r"[.!?:][^\p{L}]*$")
         return (
             F.when(word.rlike("[0-9]"), "<number>")
             .when(F.get(plain, i).isin(UNITS), "<unit>")
-            .when(word.rlike(r"^[^\p{L}]*\p{Lu}\p{Ll}") & ~before.rlike(r"[.!?:][^\p{L}]*$"), "<name>")
+            .when(word.rlike(r"^[^\p{L}]*\p{Lu}\p{Ll}"), F.when(starts, _MAYBE).otherwise(_NAME))
             .otherwise(F.get(plain, i))
         )
 
     return F.transform(tokens, one)
 
 
-def template_hashes(text: Column, length: int) -> Column:
-    """Hashes of all windows of ``length`` template words; texts with fewer
-    words have none."""
-
-    def windows(hashes: Column) -> Column:
-        return F.when(
-            F.size(hashes) >= length,
-            F.transform(
-                F.sequence(F.lit(0), F.size(hashes) - length),
-                lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(length)]),
-            ),
+def _window_forms(template: Column, plain: Column, length: int) -> Column:
+    """All windows of ``length`` template words in each of their forms: the hash
+    ``window``, the place ``at``, and ``names``, a bit for each word that may be a
+    name and is taken as one.  NULL for texts with fewer words."""
+    last = F.size(template) - length
+    bits = F.array(*[F.lit(1 << k) for k in range(length)])
+
+    def form(at: Column, names: Column, hashes: list[Column]) -> Column:
+        return F.struct(F.xxhash64(*hashes).alias("window"), at.alias("at"), names.alias("names"))
+
+    def named(hashes: Column, at: Column) -> Column:
+        """The forms of a window in which at least one such word is a name."""
+        here = F.filter(bits, lambda bit, k: F.get(template, at + k) == _MAYBE)
+        chosen = F.aggregate(here, F.array(F.lit(0)), lambda sets, bit: F.concat(sets, F.transform(sets, lambda names: names + bit)))
+        word = lambda names, k: F.when(names.bitwiseAND(1 << k) != 0, F.xxhash64(F.lit(_NAME))).otherwise(F.get(hashes, at + k))
+        return F.transform(
+            F.filter(chosen, lambda names: names > 0),
+            lambda names: form(at, names, [word(names, k) for k in range(length)]),
         )
 
-    def hashes(tokens: Column) -> Column:
-        template = let(_plain(tokens), lambda plain: _template(tokens, plain))
-        return F.transform(template, lambda word: F.xxhash64(word))
+    def forms(hashes: Column) -> Column:
+        places = F.sequence(F.lit(0), last)
+        usual = F.transform(places, lambda at: form(at, F.lit(0), [F.get(hashes, at + k) for k in range(length)]))
+        maybe = F.filter(F.transform(template, lambda word, i: F.when(word == _MAYBE, i)), lambda i: i.isNotNull())
+        near = F.transform(maybe, lambda i: F.sequence(F.greatest(i - length + 1, F.lit(0)), F.least(i, last)))
+        near = F.array_distinct(F.flatten(F.filter(near, lambda places: F.size(places) > 0)))
+        return F.concat(usual, F.flatten(F.transform(near, lambda at: named(hashes, at))))
+
+    hashes = F.transform(template, lambda word, i: F.xxhash64(F.when(word == _MAYBE, F.get(plain, i)).otherwise(word)))
+    return F.when(last >= 0, let(hashes, forms))
 
-    return let(words(text), lambda tokens: let(hashes(tokens), windows))
+
+def template_hashes(text: Column, length: int) -> Column:
+    """Hashes of all windows of ``length`` template words, in each of their forms;
+    texts with fewer words have none."""
+    forms = lambda tokens, plain: let(_template(tokens, plain), lambda template: _window_forms(template, plain, length))
+    return let(words(text), lambda tokens: let(_plain(tokens), lambda plain: forms(tokens, plain)))["window"]
 
 
 def template_windows(df: DataFrame, text: str, length: int) -> DataFrame:
-    """The other columns of ``df`` with one row for each window: its hash
-    ``window``, its place ``at``, and the ``template`` and ``plain`` words."""
+    """The other columns of ``df`` with one row for each form of each window: its
+    hash ``window``, its place ``at``, and the ``template`` and ``plain`` words."""
     rest = [c for c in df.columns if c != text]
     tokens = df.withColumn("tokens", words(F.col(text))).withColumn("plain_words", _plain(F.col("tokens")))
     part = lambda name: F.slice(name, F.col("at") + 1, length)
+    taken = F.array(*[F.col("names").bitwiseAND(1 << k) != 0 for k in range(length)])
+    template = F.transform(
+        part("template_words"),
+        lambda word, k: F.when(word != _MAYBE, word).when(F.get(taken, k), _NAME).otherwise(F.get("plain_words", F.col("at") + k)),
+    )
     return (
         tokens.withColumn("template_words", _template(F.col("tokens"), F.col("plain_words")))
-        .withColumn("hashes", template_hashes(F.col(text), length))
-        .select(*rest, "template_words", "plain_words", F.posexplode("hashes").alias("at", "window"))
-        .select(*rest, "at", "window", part("template_words").alias("template"), part("plain_words").alias("plain"))
+        .withColumn("forms", let(F.col("template_words"), lambda template: _window_forms(template, F.col("plain_words"), length)))
+        # The outer form keeps the optimizer from working out all windows once more to look for empty arrays.
+        .select(*rest, "template_words", "plain_words", F.inline_outer("forms"))
+        .where(F.col("window").isNotNull())
+        .select(*rest, "at", "window", template.alias("template"), part("plain_words").alias("plain"))
     )
 
 
@@ -119,12 +149,12 @@ def benchmark_copies(
         F.struct(F.col(item_id).alias("id"), F.xxhash64(text).alias("text")).alias("item"), F.col(text).alias("text")
     ).distinct()
     asked = template_windows(asked, "text", length)
-    totals = asked.groupBy("item").agg(F.count("*").alias("n_windows"))
+    totals = asked.groupBy("item").agg(F.countDistinct("at").alias("n_windows"))
     known = bounded_broadcast(asked.select("window").distinct())
     texts = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
     # Few documents share a window with any item; only theirs are looked at closely.
     touched = stored(
-        texts.select("doc", F.explode(template_hashes(F.col("text"), length)).alias("window"))
+        texts.select("doc", F.explode_outer(template_hashes(F.col("text"), length)).alias("window"))
         .join(known, "window", "left_semi")
         .select("doc")
         .distinct(),

@@ -40,6 +40,17 @@ def test_each_occurrence_has_its_own_values(spark):
     assert found[0, 1].share == found[1, 1].share == 1
 
 
+def test_names_at_the_start_of_sentences(spark):
+    item = "Maria has 12 red pens and sells some of them. Tom buys half of the pens from her. Then Anna takes 2 more pens for school. How many pens does she still have now?"
+    other = item.replace("Maria", "Julia").replace("Tom", "Peter").replace("Then Anna", "then Clara")
+    sentences = "Maria ran. Tom sat. Anna sang. They met later. Who was there first of all?"
+    short = sentences.replace("Maria", "Julia").replace("Tom", "Peter").replace("Anna", "Clara").replace(". They", ", they")
+    found = _found(spark, [other, f"{PADDING}{short}", item], [(1, item), (2, sentences)])
+    assert set(found) == {(0, 1), (1, 2), (2, 1)}
+    assert found[2, 1].same_values and not found[0, 1].same_values
+    assert found[0, 1].share == found[1, 2].share == 1
+
+
 def test_repeated_rows_short_items_and_empty_tables(spark):
     found = _found(spark, [QUESTION, QUESTION], [(1, QUESTION), (1, QUESTION), (None, QUESTION), (3, "too short"), (4, None)])
     assert set(found) == {(0, 1), (1, 1), (0, None), (1, None)}
