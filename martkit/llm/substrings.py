@@ -3,13 +3,14 @@
 The suffixes of all texts are sorted to bring equal beginnings together, one
 bucket of suffixes at a time, so that neither memory nor disk has to hold the
 order of the whole corpus.  Only beginnings of a fixed length matter here, and
-a fingerprint of that many bytes stands for them: it decides any tie in one
-comparison, however long the texts agree.
+two independent fingerprints of that many bytes stand for them: they decide any
+tie in one comparison, however long the texts agree.
 
 Texts are first packed into blocks of about a megabyte.  In each pass, tasks
 fingerprint their blocks, keep what belongs to the pass's bucket and send it to
-the task that sorts that part of it.  Suffixes whose beginning occurs again are
-reported back to their block as positions.
+the task that sorts that part of it.  Of equal beginnings within a block only one
+is sent to be compared, so a very common string costs one entry per block.
+Suffixes whose beginning occurs again are reported back to their block as positions.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from martkit.llm.common import stored, table
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)  # odd, so it can be divided by modulo 2**64
 _BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
-_BYTES = np.random.default_rng(20).integers(0, 1 << 64, 256, dtype=np.uint64)
+_BYTES, _OTHER_BYTES = np.random.default_rng(20).integers(0, 1 << 64, (2, 256), dtype=np.uint64)
 
 
 @lru_cache(maxsize=2)
@@ -36,15 +37,16 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(np.full(n, base, np.uint64))
 
 
-def beginnings(data: np.ndarray, length: int, run: int = 1 << 17) -> np.ndarray:
+def beginnings(data: np.ndarray, length: int, values: np.ndarray = _BYTES, run: int = 1 << 17) -> np.ndarray:
     """64-bit fingerprints of the ``length`` bytes from each position on, worked
-    out for ``run`` positions at a time to stay within the processor's cache."""
+    out for ``run`` positions at a time to stay within the processor's cache.
+    Other random ``values`` of the 256 bytes give independent fingerprints."""
     up, down = _powers(int(_STEP), run + length), _powers(int(_BACK), run + length)
     prints = np.empty(max(0, len(data) - length + 1), np.uint64)
     for at in range(0, len(prints), run):
         part = data[at : at + run + length - 1]
         sums = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum(_BYTES[part] * up[: len(part)], out=sums[1:])
+        np.cumsum(values[part] * up[: len(part)], out=sums[1:])
         own = prints[at : at + run]
         np.multiply(sums[length:] - sums[:-length], down[: len(own)], out=own)
         own ^= own >> np.uint64(32)  # the low bits of such sums are weak, and buckets are told by the high ones
@@ -91,8 +93,21 @@ def text_blocks(df: DataFrame, id: str, text: str, size: int) -> DataFrame:
     return rows.mapInArrow(pack, T.StructType([T.StructField(*f) for f in fields]))
 
 
+def _told_apart(prints: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order by both fingerprints, and where in it another string begins."""
+    order = np.argsort(prints)
+    first, second = prints[order], others[order]
+    same = first[1:] == first[:-1]
+    if (same & (second[1:] != second[:-1])).any():  # different strings met in one fingerprint
+        order = np.lexsort((others, prints))
+        first, second = prints[order], others[order]
+        same = first[1:] == first[:-1]
+    return order, np.concatenate([np.ones(min(1, len(order)), bool), ~same | (second[1:] != second[:-1])])
+
+
 def _suffixes_of_bucket(blocks: DataFrame, length: int, bucket: int, buckets: int, parts: int) -> DataFrame:
-    """Fingerprints and positions of the bucket's suffixes, by part and block."""
+    """Fingerprints and positions of the bucket's suffixes, by part and block: one
+    for each string, and as ``known`` all places of those that the block repeats."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,33 +118,38 @@ def _suffixes_of_bucket(blocks: DataFrame, length: int, bucket: int, buckets: in
                 for end in ends.values.to_numpy():
                     own[max(0, end - length + 1) : end] = False  # would reach into the next text
                 places = np.flatnonzero(own).astype(np.uint32)
-                part = (share[places] % np.uint64(parts)).astype(np.uint16)
-                order = np.argsort(part, kind="stable")
-                cuts = np.searchsorted(part[order], np.arange(parts + 1))
-                rows = [(p, order[cuts[p] : cuts[p + 1]]) for p in range(parts) if cuts[p] < cuts[p + 1]]
+                prints, part = prints[places], (share[places] % np.uint64(parts)).astype(np.int64)
+                others = beginnings(np.frombuffer(data.as_buffer(), np.uint8), length, _OTHER_BYTES)[places]
+                order, new = _told_apart(prints, others)
+                again = ~new
+                again[:-1] |= ~new[1:]
+                cuts = np.searchsorted(part[order], np.arange(parts + 1))  # parts rise with the fingerprints
+                rows = []
+                for p in np.flatnonzero(np.diff(cuts)):
+                    here = slice(cuts[p], cuts[p + 1])
+                    one, known = order[here][new[here]], np.sort(places[order[here][again[here]]])
+                    rows.append((p, prints[one].tobytes(), others[one].tobytes(), places[one].tobytes(), _packed(known)))
                 columns = [
-                    pa.array([p for p, _ in rows], pa.int32()),
+                    pa.array([row[0] for row in rows], pa.int32()),
                     pa.array([block.as_py()] * len(rows), pa.int64()),
-                    pa.array([prints[places[own]].tobytes() for _, own in rows], pa.binary()),
-                    pa.array([places[own].tobytes() for _, own in rows], pa.binary()),
+                    *(pa.array([row[k] for row in rows], pa.binary()) for k in range(1, 5)),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, names=["part", "block", "prints", "places"])
+                yield pa.RecordBatch.from_arrays(columns, names=["part", "block", "prints", "others", "places", "known"])
 
-    return blocks.select("block", "ends", "data").mapInArrow(run, "part int, block long, prints binary, places binary")
+    schema = "part int, block long, prints binary, others binary, places binary, known binary"
+    return blocks.select("block", "ends", "data").mapInArrow(run, schema)
 
 
 def _repeated(suffixes: DataFrame, parts: int) -> DataFrame:
-    """The positions, by block, of suffixes whose fingerprint occurs again."""
-
-    def ties(part: list[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        prints = np.concatenate([p for _, p, _ in part])
-        order = np.argsort(prints)
-        tied = prints[order[1:]] == prints[order[:-1]]
-        again = np.zeros(len(prints), bool)
-        again[order[1:][tied]] = again[order[:-1][tied]] = True
+    """The positions, by block, of suffixes whose fingerprints occur again."""
+
+    def ties(part: list[tuple[int, np.ndarray, np.ndarray, np.ndarray, bytes]]) -> Iterator[pa.RecordBatch]:
+        order, new = _told_apart(np.concatenate([p[1] for p in part]), np.concatenate([p[2] for p in part]))
+        again = np.zeros(len(order), bool)
+        again[order[1:][~new[1:]]] = again[order[:-1][~new[1:]]] = True
         found, at = [], 0
-        for block, own, places in part:
-            here = places[again[at : at + len(own)]]
+        for block, own, _, places, known in part:
+            here = np.union1d(places[again[at : at + len(own)]], _unpacked(known)).astype(np.uint32)
             at += len(own)
             if len(here):
                 found.append((block, _packed(here)))
@@ -139,12 +159,13 @@ def _repeated(suffixes: DataFrame, parts: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, now = [], None
         for batch in batches:
-            for number, block, prints, places in zip(*(c.to_pylist() for c in batch.columns)):
+            for number, block, prints, others, places, known in zip(*(c.to_pylist() for c in batch.columns)):
                 if number != now and part:
                     yield from ties(part)
                     part = []
                 now = number
-                part.append((block, np.frombuffer(prints, np.uint64), np.frombuffer(places, np.uint32)))
+                prints, others = np.frombuffer(prints, np.uint64), np.frombuffer(others, np.uint64)
+                part.append((block, prints, others, np.frombuffer(places, np.uint32), known))
         if part:
             yield from ties(part)
 

@@ -1,5 +1,6 @@
 import numpy as np
 
+from martkit.llm import substrings
 from martkit.llm.substrings import without_repeats
 
 
@@ -36,3 +37,17 @@ def test_null_ids_and_empty_table(spark):
     got = without_repeats(df, "doc", length=10, buckets=1).collect()
     assert sorted((r.n_bytes, r.n_removed, r.n_spans) for r in got) == [(1, 0, 0), (30, 30, 1)]
     assert without_repeats(df.limit(0), "doc", length=10, buckets=1).count() == 0
+
+
+def test_equal_fingerprints_of_different_strings():
+    same, others = np.array([7, 7, 7, 9, 7], np.uint64), np.array([1, 2, 1, 1, 3], np.uint64)
+    order, new = substrings._told_apart(same, others)
+    assert order[:2].tolist() in ([0, 2], [2, 0]) and new.tolist() == [True, False, True, True, True]
+
+
+def test_common_strings_are_sent_once_per_block(spark):
+    df = spark.createDataFrame([(i, "a" * 500) for i in range(40)], "doc long, text string").coalesce(1)
+    blocks = substrings.text_blocks(df, "doc", "text", 10_000).selectExpr("*", "monotonically_increasing_id() block")
+    sent = [r for bucket in range(2) for r in substrings._suffixes_of_bucket(blocks, 20, bucket, 2, 3).collect()]
+    assert [len(r.prints) for r in sent] == [8, 8]
+    assert {r.n_removed for r in without_repeats(df, "doc", length=20, buckets=2, block_bytes=10_000).collect()} == {500}
