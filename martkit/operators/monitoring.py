@@ -108,13 +108,16 @@ def parse_tool_queries(query_log: DataFrame) -> DataFrame:
     The tag is filtered before the query-id deduplication, so only tool
     queries are shuffled.  A tag counts only if all of it is one JSON object:
     it is parsed as the sole element of an array, where cut-off objects, text
-    after the closing brace and quotes other than JSON's are errors.
+    after the closing brace and quotes other than JSON's are errors.  The tag is
+    exploded from an array of one, which keeps the optimizer from copying the
+    parsing into every use of it.
     """
     raw = F.col("query_tag")
-    whole = F.from_json(
-        F.concat(F.lit("["), raw, F.lit("]")), T.ArrayType(QUERY_TAG_SCHEMA), {"allowSingleQuotes": "false"}
+    whole = F.when(
+        raw.rlike(r"^\s*\{"),
+        F.from_json(F.concat(F.lit("["), raw, F.lit("]")), T.ArrayType(QUERY_TAG_SCHEMA), {"allowSingleQuotes": "false"}),
     )
-    tag = F.when(raw.rlike(r"^\s*\{") & (F.size(whole) == 1), whole[0])
+    tag = F.explode(F.transform(F.array(whole), lambda tags: F.when(F.size(tags) == 1, tags[0])))
     parsed = query_log.withColumn("_tag", tag).where(is_tool_tag(F.col("_tag")))
     return parsed.dropDuplicates(["query_id"]).select(
         "query_id",

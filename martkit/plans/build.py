@@ -10,14 +10,18 @@ table), views are registered and recomputed when read.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martkit import schemas
-from martkit.operators import checks, costs, marts, monitoring, staging
+from martkit.operators import checks, marts
+from martkit.operators.comparison import compare_tables
+from martkit.plans import views
 from martkit.settings import path_exists
 from martkit.sources.catalog import ENVIRONMENTS
 from martkit.sources import SourceSet, layer_database, publish_table, publish_view, read_source, table_location
@@ -43,7 +47,7 @@ class Model:
     layer: str
     materialization: str  # "view" or "table"
     parents: tuple[str, ...]
-    build: Callable[[dict[str, DataFrame]], DataFrame]
+    build: str | Callable[[dict[str, DataFrame]], DataFrame]  # a view's SQL, or a function of the parents
 
 
 def _model(name, layer, mat, parents, fn) -> Model:
@@ -51,15 +55,15 @@ def _model(name, layer, mat, parents, fn) -> Model:
 
 
 MODELS: tuple[Model, ...] = (
-    _model("stg_customers", "bronze", "view", ["raw_customers"], lambda m: staging.stg_customers(m["raw_customers"])),
-    _model("stg_locations", "bronze", "view", ["raw_stores"], lambda m: staging.stg_locations(m["raw_stores"])),
-    _model("stg_order_items", "bronze", "view", ["raw_items"], lambda m: staging.stg_order_items(m["raw_items"])),
-    _model("stg_orders", "bronze", "view", ["raw_orders"], lambda m: staging.stg_orders(m["raw_orders"])),
-    _model("stg_products", "bronze", "view", ["raw_products"], lambda m: staging.stg_products(m["raw_products"])),
-    _model("stg_supplies", "bronze", "view", ["raw_supplies"], lambda m: staging.stg_supplies(m["raw_supplies"])),
+    _model("stg_customers", "bronze", "view", ["raw_customers"], views.STG_CUSTOMERS),
+    _model("stg_locations", "bronze", "view", ["raw_stores"], views.STG_LOCATIONS),
+    _model("stg_order_items", "bronze", "view", ["raw_items"], views.STG_ORDER_ITEMS),
+    _model("stg_orders", "bronze", "view", ["raw_orders"], views.STG_ORDERS),
+    _model("stg_products", "bronze", "view", ["raw_products"], views.STG_PRODUCTS),
+    _model("stg_supplies", "bronze", "view", ["raw_supplies"], views.STG_SUPPLIES),
     _model(
         "product_supply_costs", "silver", "view", ["stg_supplies"],
-        lambda m: costs.product_supply_costs(costs.latest_supply_costs(m["stg_supplies"])),
+        views.PRODUCT_SUPPLY_COSTS,
     ),
     _model("dim_customers", "silver", "table", ["stg_customers"], lambda m: marts.dim_customers(m["stg_customers"])),
     _model("dim_locations", "silver", "table", ["stg_locations"], lambda m: marts.dim_locations(m["stg_locations"])),
@@ -78,26 +82,12 @@ MODELS: tuple[Model, ...] = (
         "fct_orders", "silver", "table", ["fct_order_items", "stg_orders"],
         lambda m: marts.fct_orders(m["fct_order_items"], m["stg_orders"]),
     ),
-    _model(
-        "daily_spend", "gold", "view", ["warehouse_usage", "usage_rates"],
-        lambda m: monitoring.daily_spend(m["warehouse_usage"], m["usage_rates"]),
-    ),
-    _model("tool_queries", "gold", "view", ["query_log"], lambda m: monitoring.tool_queries(m["query_log"])),
-    _model(
-        "base_table_access", "gold", "view", ["access_log"], lambda m: monitoring.base_table_access(m["access_log"])
-    ),
-    _model(
-        "direct_table_access", "gold", "view", ["access_log"],
-        lambda m: monitoring.direct_table_access(m["access_log"]),
-    ),
-    _model(
-        "credit_rates", "gold", "view", ["warehouse_size_rates"],
-        lambda m: monitoring.credit_rates(m["warehouse_size_rates"]),
-    ),
-    _model(
-        "warehouse_type2_history", "gold", "view", ["warehouse_snapshots"],
-        lambda m: monitoring.warehouse_type2_history(m["warehouse_snapshots"]),
-    ),
+    _model("daily_spend", "gold", "view", ["warehouse_usage", "usage_rates"], views.DAILY_SPEND),
+    _model("tool_queries", "gold", "view", ["query_log"], views.TOOL_QUERIES),
+    _model("base_table_access", "gold", "view", ["access_log"], views.BASE_TABLE_ACCESS),
+    _model("direct_table_access", "gold", "view", ["access_log"], views.DIRECT_TABLE_ACCESS),
+    _model("credit_rates", "gold", "view", ["warehouse_size_rates"], views.CREDIT_RATES),
+    _model("warehouse_type2_history", "gold", "view", ["warehouse_snapshots"], views.WAREHOUSE_TYPE2_HISTORY),
 )
 
 BUILD_SCHEMA = T.StructType(
@@ -127,6 +117,16 @@ def _marker(spark: SparkSession, env: str, run_id: str, model: str) -> str:
     return f"{table_location(spark, '_build_runs', 'audit', env)}/{run_id}/{model}"
 
 
+def _relation(name: str, env: str) -> str:
+    layer = next(m.layer for m in MODELS if m.name == name)
+    return f"`{layer_database(layer, env)}`.`{name}`"
+
+
+def missing_models(spark: SparkSession, names: Iterable[str], env: str) -> list[str]:
+    """Those of the named models that an environment lacks."""
+    return [name for name in names if not spark.catalog.tableExists(_relation(name, env).replace("`", ""))]
+
+
 def build_models(
     spark: SparkSession,
     source_dir: str,
@@ -134,60 +134,59 @@ def build_models(
     select: set[str] | None = None,
     defer_to: str | None = None,
     run_id: str | None = None,
+    changes: Mapping[str, str] | None = None,
 ) -> tuple[list[tuple[str, str, str, int | None]], dict[str, DataFrame], dict[str, Exception]]:
     """Build the models of ``select`` (all by default) into ``env``.
 
-    A model outside ``select`` is taken from ``defer_to``'s published table
-    when it is a table there, and recomputed when it is a view.  A model whose
-    build fails, and every model below it, is reported with NULL rows; the
-    others still build, and the errors are logged and returned.  With ``run_id`` a finished table is marked, and a
-    rerun with the same id reuses it instead of rebuilding.
+    A parent outside ``select`` is read from environment ``defer_to``.  ``changes``
+    gives views other SQL than theirs.  A model whose build fails, and every model
+    below it, is reported with NULL rows; the others still build, and the errors are
+    logged and returned.  With ``run_id`` a finished table is marked, and a rerun with
+    the same id reuses it instead of rebuilding.
     """
     sources = SourceSet(spark, source_dir)
+    models = {m.name: m for m in MODELS}
     resolved: dict[str, DataFrame] = {}
     failed: set[str] = set()
     errors: dict[str, Exception] = {}
     report = []
 
-    def get(name: str) -> DataFrame:
-        if name in resolved:
-            return resolved[name]
-        return sources[name]
+    def home(name: str) -> str:
+        return env if select is None or name in select else defer_to
+
+    def frame(name: str) -> DataFrame:
+        if name not in resolved:
+            resolved[name] = spark.table(_relation(name, home(name))) if name in models else sources[name]
+        return resolved[name]
+
+    def relation(name: str) -> str:
+        return _relation(name, home(name)) if name in models else sources.relation(name)
 
     for m in MODELS:
-        chosen = select is None or m.name in select
-        if any(p in failed for p in m.parents):
-            failed.add(m.name)
-            if chosen:
-                report.append((m.name, m.layer, m.materialization, None))
+        if select is not None and m.name not in select:
             continue
+        rows = None
         try:
-            if not chosen and m.materialization == "table" and defer_to:
-                resolved[m.name] = spark.table(f"`{layer_database(m.layer, defer_to)}`.`{m.name}`")
-                continue
-            df = m.build({p: get(p) for p in m.parents})
-            if not chosen:
-                resolved[m.name] = df
-                continue
-            if m.materialization == "table":
-                marker = _marker(spark, env, run_id, m.name) if run_id else None
-                db = layer_database(m.layer, env)
-                if marker and path_exists(spark, marker) and spark.catalog.tableExists(f"{db}.{m.name}"):
-                    out = spark.table(f"`{db}`.`{m.name}`")
+            if not any(p in failed for p in m.parents):
+                if m.materialization == "view":
+                    text = (changes or {}).get(m.name, m.build).format(**{p: relation(p) for p in m.parents})
+                    out = publish_view(spark, text, m.name, m.layer, env)
                 else:
-                    out = publish_table(df, m.name, m.layer, env)
-                    if marker:
-                        spark.range(1).write.mode("overwrite").parquet(marker)
-            else:
-                out = publish_view(spark, df, m.name, m.layer, env)
-            resolved[m.name] = out
-            report.append((m.name, m.layer, m.materialization, out.count()))
+                    marker = _marker(spark, env, run_id, m.name) if run_id else None
+                    if marker and path_exists(spark, marker) and not missing_models(spark, [m.name], env):
+                        out = spark.table(_relation(m.name, env))
+                    else:
+                        out = publish_table(m.build({p: frame(p) for p in m.parents}), m.name, m.layer, env)
+                        if marker:
+                            spark.range(1).write.mode("overwrite").parquet(marker)
+                rows = out.count()
+                resolved[m.name] = out
         except Exception as error:
             log.error("model %s failed", m.name, exc_info=error)
             errors[m.name] = error
+        if rows is None:
             failed.add(m.name)
-            if chosen:
-                report.append((m.name, m.layer, m.materialization, None))
+        report.append((m.name, m.layer, m.materialization, rows))
     return report, resolved, errors
 
 
@@ -224,20 +223,65 @@ def deferred_build(
 ) -> DataFrame:
     """Build ``changed`` models and their descendants into ``env``; unchanged
     parent tables are read from ``defer_to``, which must have been built."""
-    select = descendants(changed)
-    missing = [
-        m.name for m in MODELS
-        if m.name not in select and m.materialization == "table"
-        and not spark.catalog.tableExists(f"{layer_database(m.layer, defer_to)}.{m.name}")
-    ]
-    if missing:
-        raise ValueError(f"environment {defer_to!r} lacks tables {missing}; build it first")
-    report, _, errors = build_models(spark, source_dir, env, select=select, defer_to=defer_to)
+    report, errors = _build_changes(spark, source_dir, dict.fromkeys(changed), env, defer_to)
     if errors:
         raise BuildFailed(errors, report)
     return spark.createDataFrame(report, BUILD_SCHEMA)
 
 
+def _build_changes(spark, source_dir, changes, env, defer_to):
+    """Build changed models and their descendants over the rest of ``defer_to``."""
+    select = descendants(changes)
+    outside = {p for m in MODELS if m.name in select for p in m.parents if p not in select}
+    if missing := missing_models(spark, [m.name for m in MODELS if m.name in outside], defer_to):
+        raise ValueError(f"environment {defer_to!r} lacks {missing}; build it first")
+    texts = {name: text for name, text in changes.items() if text is not None}
+    report, _, errors = build_models(spark, source_dir, env, select=select, defer_to=defer_to, changes=texts)
+    return report, errors
+
+
+#: Item staging that repairs product ids written in lower case or with spaces around them.
+REPAIRED_ORDER_ITEMS = """
+SELECT id AS order_item_id, order_id,
+  translate(trim(sku), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS product_id
+FROM {raw_items}
+"""
+
+
+def environment_diff(
+    spark: SparkSession,
+    source_dir: str,
+    changes: Mapping[str, str] | None = None,
+    env: str = "dev",
+    against: str = "prd",
+) -> DataFrame:
+    """What changed views would change: the shop's models built with them and as they are.
+
+    ``changes`` gives the new SQL of views by name (by default, item staging that
+    repairs product ids).  They and their descendants are built into ``env`` and
+    compared, row by row, with ``against``, which must have been built and is only
+    read.  Models that don't depend on a change are those of ``against``.
+    """
+    changes = {"stg_order_items": REPAIRED_ORDER_ITEMS} if changes is None else changes
+    if unknown := [name for name in changes if name not in {m.name for m in MODELS if m.materialization == "view"}]:
+        raise ValueError(f"no views of the build: {unknown}")
+    shop = [m.name for m in MODELS if m.layer != "gold"]
+    if missing := missing_models(spark, shop, against):
+        raise ValueError(f"environment {against!r} lacks {missing}; build it first")
+    report, errors = _build_changes(spark, source_dir, changes, env, against)
+    if errors:
+        raise BuildFailed(errors, report)
+    built = {name for name, *_ in report}
+    rows = []
+    for name in shop:
+        production = spark.table(_relation(name, against))
+        diff = compare_tables(production, spark.table(_relation(name, env)) if name in built else None)
+        rows.append(diff.select(F.lit(name).alias("model"), "*"))
+    return reduce(DataFrame.union, rows).toDF(
+        "model", "production_rows", "development_rows", "only_in_production", "only_in_development"
+    )
+
+
 def dev_deferred_build(spark: SparkSession, source_dir: str, changed: Sequence[str] = ("dim_products",)) -> DataFrame:
     """Rebuild a changed model and its descendants in ``dev``, reading all other
     tables from ``prd``.  Production is only read; where its tables are missing

@@ -67,14 +67,15 @@ def publish_table(
     return spark.table(f"`{db}`.`{name}`")
 
 
-def publish_view(spark: SparkSession, df: DataFrame, name: str, layer: str, env: str | None = None) -> DataFrame:
-    """Publish a relation that is recomputed on every read.
+def publish_view(spark: SparkSession, text: str, name: str, layer: str, env: str | None = None) -> DataFrame:
+    """Store a view with its SQL text, replacing a view or table of that name.
 
-    A DataFrame has no SQL text for a persistent view, so it is registered
-    as a temporary view named ``<db>__<name>`` for this session; the model's
-    rows are those of ``df`` whenever it is read.
+    Its rows are worked out whenever it is read, by any session on the catalog.
+    ``text`` must name relations that other sessions can see too.
     """
     db = layer_database(layer, env)
-    view = f"{db}__{name}"
-    df.createOrReplaceTempView(view)
-    return spark.table(view)
+    _ensure_database(spark, db)
+    if spark.catalog.tableExists(f"{db}.{name}") and spark.catalog.getTable(f"{db}.{name}").tableType != "VIEW":
+        spark.sql(f"DROP TABLE `{db}`.`{name}`")
+    spark.sql(f"CREATE OR REPLACE VIEW `{db}`.`{name}` AS {text}")
+    return spark.table(f"`{db}`.`{name}`")

@@ -124,6 +124,15 @@ class SourceSet:
             self._cache[name] = read_source(self.spark, self.location, name)
         return self._cache[name]
 
+    def relation(self, name: str) -> str:
+        """SQL that reads the declared columns of a source, checked like the source."""
+        columns = ", ".join(f"`{c}`" for c in self[name].columns)
+        if self.location.startswith("catalog:"):
+            db = self.location[len("catalog:"):]
+            return f"(SELECT {columns} FROM {f'`{db}`.`{name}`' if db else f'`{name}`'})"
+        path = f"{self.location.rstrip('/')}/{name}.parquet".replace("`", "``")
+        return f"(SELECT {columns} FROM parquet.`{path}`)"
+
     def rows(self, name: str) -> int | DataFrame:
         """Row count of a source (counted once per file version), or the
         source itself when it lives in the catalog."""

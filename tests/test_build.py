@@ -64,7 +64,7 @@ def test_restart_reuses_finished_tables(spark, tmp_path):
 
 def test_development_build_only_reads_production(spark, tmp_path):
     folder = _source(spark, str(tmp_path / "src"))
-    spark.sql("DROP TABLE IF EXISTS prd_silver.fct_orders")
+    spark.sql("DROP TABLE IF EXISTS prd_silver.dim_customers")
     with pytest.raises(ValueError):
         build.dev_deferred_build(spark, folder)
     build.nightly_build(spark, folder, env="prd")
