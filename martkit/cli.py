@@ -12,9 +12,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from martkit.plans import approx, build, metrics, monitoring, quality, reports, retail, shop_quality
+from martkit.plans import approx, build, lineage, metrics, monitoring, quality, reports, retail, sales, shop_quality
 
-MODULES = (retail, quality, reports, metrics, monitoring, approx, build, shop_quality)
+MODULES = (retail, quality, reports, metrics, monitoring, approx, build, shop_quality, lineage, sales)
 
 
 def jobs() -> dict:

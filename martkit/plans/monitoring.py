@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.functions import days_between, month_start, time_grain, week_start
+from martkit.operators import metering
 from martkit.operators import monitoring as mon
 from martkit.operators.arrivals import late_rows, with_file_position
 from martkit.schemas import WAREHOUSE_USAGE
+from martkit.settings import bounded_broadcast
 from martkit.sources import SourceSet
 from martkit.sources.readers import conform
 
@@ -294,36 +296,37 @@ def failed_query_cost(spark: SparkSession, source_dir: str) -> DataFrame:
 def warehouse_idle_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Metered warehouse periods in which no query ran, priced at the day's
     rate, to find warehouses that should suspend sooner.
-
-    Queries and periods meet by warehouse and clock hour, so a warehouse with
-    most of the queries is spread over its hours.
     """
     s = UsageModels(spark, source_dir).sources
-    service = "WAREHOUSE_METERING"
-    period = ["warehouse_id", "start_time", "end_time"]
-    metered = s["warehouse_usage"].where(
-        (F.col("service") == service) & (F.col("usage_type") == "compute") & F.col("warehouse_id").isNotNull()
-    )
-    periods = metered.distinct().groupBy(*period).agg(
-        F.min("warehouse_name").alias("warehouse_name"),
-        F.coalesce(F.sum("usage"), F.lit(0)).cast("decimal(38,9)").alias("usage"),
-    )
-
-    def by_hour(df: DataFrame) -> DataFrame:
-        hour = lambda column: f"timestampdiff(HOUR, TIMESTAMP_NTZ'1970-01-01 00:00:00', {column})"
-        return df.select(*period, F.explode(F.expr(f"sequence({hour('start_time')}, {hour('end_time')})")).alias("hour"))
-
-    ran = by_hour(s["query_log"].where("start_time < end_time")).toDF("warehouse_id", "query_start", "query_end", "hour")
-    overlap = (F.col("query_start") < F.col("end_time")) & (F.col("query_end") > F.col("start_time"))
-    hours, queries = by_hour(periods).alias("p"), ran.distinct().alias("q")
-    same = (F.col("p.warehouse_id") == F.col("q.warehouse_id")) & (F.col("p.hour") == F.col("q.hour"))
-    busy = hours.join(queries, same & overlap, "left_semi").select(*period).distinct()
-    rates = mon.rate_sheet(s["usage_rates"]).where(F.col("service") == service).select("rate_date", "usage_rate", "currency")
+    periods = metering.metered_periods(s["warehouse_usage"])
+    busy = metering.time_in_periods(s["query_log"], periods).select(*metering.PERIOD).distinct()
+    rates = mon.rate_sheet(s["usage_rates"]).where(F.col("service") == metering.SERVICE)
     return (
-        periods.join(busy, period, "left_anti")
-        .join(rates, F.to_date("start_time") == F.col("rate_date"), "left")
+        periods.join(busy, [*metering.PERIOD], "left_anti")
+        .join(rates.select("rate_date", "usage_rate", "currency"), F.to_date("start_time") == F.col("rate_date"), "left")
         .select(
-            *period, "warehouse_name", "usage", "usage_rate", "currency",
+            *metering.PERIOD, "warehouse_name", "usage", "usage_rate", "currency",
             (F.col("usage").cast("double") * F.col("usage_rate").cast("double")).alias("spend"),
         )
     )
+
+
+def cost_per_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each query cost: the metered credits of its warehouse's periods, shared
+    among the queries that ran in them, and their price at the days' rates.
+
+    A query that ran in no metered period has no cost, and one with a part of its
+    credits on a day without a rate has no spend.
+    """
+    s = UsageModels(spark, source_dir).sources
+    queries = s["query_log"].select("query_id", "warehouse_id", "user_name", "start_time", "end_time")
+    queries = queries.dropDuplicates(["query_id"])
+    rates = mon.rate_sheet(s["usage_rates"]).where(F.col("service") == metering.SERVICE).select("rate_date", "usage_rate")
+    shares = metering.credits_per_query(queries, metering.metered_periods(s["warehouse_usage"])).join(
+        bounded_broadcast(rates, bound_by=s["usage_rates"]), F.to_date("start_time") == F.col("rate_date"), "left"
+    )
+    costs = shares.groupBy("query_id").agg(
+        F.sum("credits").alias("compute_credits"),
+        F.when(F.count("usage_rate") == F.count("*"), F.sum(F.col("credits") * F.col("usage_rate").cast("double"))).alias("spend"),
+    )
+    return queries.join(costs, "query_id", "left").drop("end_time")

@@ -68,6 +68,13 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` worked out once and kept under the checkpoint root, for loops whose plans
+    would grow with every pass."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 _BOUND_CHECKS: "weakref.WeakKeyDictionary[DataFrame, dict[int, bool]]" = weakref.WeakKeyDictionary()
 
 
