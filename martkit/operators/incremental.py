@@ -1,98 +1,93 @@
 """Incremental maintenance of stored tables from arriving batches.
 
-Each store keeps its state under one folder on shared storage.  A merge only
-ever adds folders: the batch's rows, divided by a key (month, warehouse or
-order bucket), and a fresh version of every key's results that the batch
-changes.  What a key's current folders are is written last, in one small file
-for the batch.  So a batch that was applied is skipped when it comes again, one
-that broke off leaves nothing behind that anyone reads, and readers never see
-half a merge.  Scans open the folders of the keys they need and no others.
-
-Catalogs and rates are compared with those of the merge before.  Where they
-changed, the results that depend on them are worked out anew, so a store always
-equals a rebuild from everything seen so far.  Batch ids must grow.
+Each store keeps Parquet tables under one folder on shared storage.  Arriving rows go
+to a table partitioned by a key (month, warehouse or order bucket) and by batch.  A merge
+then works out the results of the keys that the batch touches anew, from all rows that
+arrived for them, and replaces just their partitions.  Other partitions are neither read
+nor written.
+
+Repeating a batch replaces its own partitions with the same rows, so a batch that broke
+off, or that comes twice, is simply merged again.  Catalogs and rates are compared with
+those of the merge before, and where they changed, the results that depend on them are
+worked out anew too.  A store therefore always equals a rebuild from everything seen.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from martkit.functions import month_start
 from martkit.operators import costs, marts, monitoring, staging
-from martkit.settings import path_exists, subfolders
+from martkit.settings import cut_lineage, path_exists
 
-_NO_KEY = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for NULL
+_HELPERS = ("_filled", "_key", "_batch")
 
 
 class _Store:
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
-        self._begin()
-
-    def applied(self, batch_id: int) -> bool:
-        return path_exists(self.spark, f"{self.state_dir}/_applied/batch={batch_id}/_SUCCESS")
-
-    def _begin(self) -> None:
-        """Reads which folders the applied batches left."""
-        self._log: list = []
-        if path_exists(self.spark, f"{self.state_dir}/_applied"):
-            log = self.spark.read.schema("name string, key string, folder string, schema string, batch long")
-            self._log = log.parquet(f"{self.state_dir}/_applied").orderBy("batch").collect()
-        self._seen = len(self._log)
-
-    def _finish(self, batch_id: int) -> None:
-        rows = [tuple(row)[:4] for row in self._log[self._seen :]]
-        log = self.spark.createDataFrame(rows, "name string, key string, folder string, schema string")
-        log.coalesce(1).write.mode("overwrite").parquet(f"{self.state_dir}/_applied/batch={batch_id}")
-
-    def _put(self, name: str, df: DataFrame, key: Column, emptied: set[str] = frozenset()) -> set[str]:
-        """Writes rows divided by ``key`` and returns the keys that have some;
-        those of ``emptied`` without rows are noted as empty."""
-        folder = f"{self.state_dir}/{name}/{uuid.uuid4().hex[:12]}"
-        df.withColumn("_key", key).hint("rebalance", "_key").write.partitionBy("_key").parquet(folder)
-        written = {f.split("=", 1)[1]: f"{folder}/{f}" for f in subfolders(self.spark, folder) if "=" in f}
-        schema = df.schema.json()
-        self._log += [(name, "", "", schema)]
-        self._log += [(name, k, written.get(k, ""), schema) for k in sorted({*written, *emptied})]
-        return set(written)
-
-    def _get(self, name: str, keys: set[str] | None = None, latest: bool = False) -> DataFrame | None:
-        """Rows written under ``name`` for some or all keys: every batch's, or with
-        ``latest`` each key's last version.  None if nothing ever was."""
-        rows = [row for row in self._log if row[0] == name]
-        if not rows:
+
+    def _write(self, name: str, df: DataFrame, key: Column, batch: int, keys: set[str] = frozenset()) -> set[str]:
+        """Replace the partitions of ``batch`` for the keys of the rows and for ``keys``.
+
+        A partition of each of ``keys`` gets a filler row besides, so that one without rows
+        replaces an earlier one that had some.  Returns the keys of the rows.
+        """
+        found = self._keys_of(df, key)
+        fillers = self.spark.createDataFrame([(k,) for k in sorted({"", *keys})], "_key string")
+        rows = df.select("*", F.lit(True).alias("_filled"), _named(key).alias("_key"))
+        rows = rows.unionByName(fillers, allowMissingColumns=True).withColumn("_batch", F.lit(batch))
+        writer = rows.hint("rebalance", "_key").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("_key", "_batch").parquet(f"{self.state_dir}/{name}")
+        return found
+
+    def _arrive(self, name: str, df: DataFrame, key: Column, batch: int) -> set[str]:
+        """Add a batch's rows to those that arrived before."""
+        return self._write(name, df, key, batch)
+
+    def _replace(self, name: str, df: DataFrame, key: Column, keys: set[str]) -> None:
+        """Replace the results of ``keys``."""
+        self._write(name, df, key, 0, keys)
+
+    def _read(self, name: str, keys: set[str] | None = None, but_batch: int | None = None) -> DataFrame | None:
+        """Rows of all or some keys, or None if nothing was ever written."""
+        if not path_exists(self.spark, f"{self.state_dir}/{name}"):
             return None
-        own = [row for row in rows if row[1] and (keys is None or row[1] in keys)]
-        folders = ({row[1]: row[2] for row in own}.values()) if latest else [row[2] for row in own]
-        folders, schema = [f for f in folders if f], T.StructType.fromJson(json.loads(rows[-1][3]))
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        rows = self.spark.read.parquet(f"{self.state_dir}/{name}")
+        if keys is not None:
+            rows = rows.where(F.col("_key").isin(sorted(keys)))
+        if but_batch is not None:
+            rows = rows.where(F.col("_batch") != but_batch)
+        return rows.where("_filled").drop(*_HELPERS)
 
     def _keys_of(self, df: DataFrame, key: Column) -> set[str]:
-        """Distinct keys of the rows, as folders name them; months, warehouses and
-        buckets are few."""
-        found = (row[0] for row in df.select(key).distinct().collect())
-        return {_NO_KEY if k is None else k.isoformat() if isinstance(k, dt.date) else str(k) for k in found}
+        """Distinct keys of the rows; months, warehouses and buckets are few."""
+        return {row[0] for row in df.select(_named(key)).distinct().collect()}
 
     def _changed(self, name: str, catalog: DataFrame) -> DataFrame | None:
-        """Rows that a catalog has gained or lost since the last merge, None if
-        there are none or no merge was before; notes the catalog as it is now."""
-        before = self._get(name, latest=True)
-        if before is not None:
-            before = before.select(*catalog.columns)
-            changes = catalog.exceptAll(before).union(before.exceptAll(catalog))
-            if changes.isEmpty():
-                return None
-        self._put(name, catalog, F.lit("all"), {"all"})
-        return None if before is None else changes
+        """Rows that a catalog has gained or lost since the last merge, if there are any."""
+        before = self._read(name)
+        if before is None:
+            return None
+        before = before.select(*catalog.columns)
+        changes = cut_lineage(catalog.exceptAll(before).union(before.exceptAll(catalog)))
+        return None if changes.isEmpty() else changes
+
+    def _remember(self, **catalogs: DataFrame) -> None:
+        """Keep the catalogs for the next merge.  This comes last: after a merge that broke
+        off, the next one finds the same changes again."""
+        for name, catalog in catalogs.items():
+            self._replace(name, catalog, F.lit("all"), {_ALL})
+
+
+def _named(key: Column) -> Column:
+    # The letter keeps Spark from reading the folder's name as a number or date.
+    return F.concat(F.lit("k"), F.coalesce(key.cast("string"), F.lit("-none")))
+
+
+_ALL = "kall"
 
 
 class DailySpendStore(_Store):
@@ -103,19 +98,16 @@ class DailySpendStore(_Store):
     """
 
     def merge(self, batch_id: int, usage: DataFrame, rates: DataFrame) -> None:
-        if self.applied(batch_id):
-            return
-        self._begin()
-        months = self._put("usage", usage, month_start("start_time"))
+        months = self._arrive("usage", usage, month_start("start_time"), batch_id)
         changes = self._changed("rates", rates)
         if changes is not None:
-            months |= self._keys_of(changes, month_start("rate_date")) & {row[1] for row in self._log if row[0] == "usage"}
-        spend = monitoring.daily_spend(self._get("usage", months), rates)
-        self._put("daily_spend", spend, month_start("date"), months)
-        self._finish(batch_id)
+            months |= self._keys_of(changes, month_start("rate_date"))
+        spend = monitoring.daily_spend(self._read("usage", months), rates)
+        self._replace("daily_spend", spend, month_start("date"), months)
+        self._remember(rates=rates)
 
     def table(self) -> DataFrame | None:
-        return self._get("daily_spend", latest=True)
+        return self._read("daily_spend")
 
 
 class WarehouseHistoryStore(_Store):
@@ -126,16 +118,12 @@ class WarehouseHistoryStore(_Store):
     """
 
     def merge(self, batch_id: int, snapshots: DataFrame) -> None:
-        if self.applied(batch_id):
-            return
-        self._begin()
-        touched = self._put("snapshots", snapshots, F.col("warehouse_id"))
-        history = monitoring.warehouse_type2_history(self._get("snapshots", touched))
-        self._put("history", history, F.col("warehouse_id"), touched)
-        self._finish(batch_id)
+        touched = self._arrive("snapshots", snapshots, F.col("warehouse_id"), batch_id)
+        history = monitoring.warehouse_type2_history(self._read("snapshots", touched))
+        self._replace("history", history, F.col("warehouse_id"), touched)
 
     def table(self) -> DataFrame | None:
-        return self._get("history", latest=True)
+        return self._read("history")
 
 
 class KeyedAppendStore(_Store):
@@ -151,18 +139,14 @@ class KeyedAppendStore(_Store):
         self.day_of = day_of
 
     def merge(self, batch_id: int, rows: DataFrame) -> None:
-        if self.applied(batch_id):
-            return
-        self._begin()
         fresh = rows.dropDuplicates(self.keys)
-        stored = self._get("table", self._keys_of(rows, month_start(self.day_of)))
+        stored = self._read("table", self._keys_of(rows, month_start(self.day_of)), but_batch=batch_id)
         if stored is not None:
             fresh = fresh.join(stored.select(*self.keys), self.keys, "left_anti").select(*rows.columns)
-        self._put("table", fresh, month_start(self.day_of))
-        self._finish(batch_id)
+        self._arrive("table", fresh, month_start(self.day_of), batch_id)
 
     def table(self) -> DataFrame | None:
-        return self._get("table")
+        return self._read("table")
 
 
 def query_history_store(spark: SparkSession, state_dir: str) -> KeyedAppendStore:
@@ -182,6 +166,9 @@ def flatten_access(access_log: DataFrame) -> DataFrame:
     )
 
 
+_CATALOGS = ("products", "supplies", "customers", "stores")
+
+
 class _ShopStore(_Store):
     """Facts by buckets of order ids; all rows of an order share a bucket."""
 
@@ -239,27 +226,24 @@ class OrderFactStore(_ShopStore):
         raw_customers: DataFrame,
         raw_stores: DataFrame,
     ) -> None:
-        if self.applied(batch_id):
-            return
-        self._begin()
         catalogs = (raw_products, raw_supplies, raw_customers, raw_stores)
-        touched = self._put("orders", raw_orders, self._bucket("id"))
-        touched |= self._put("items", raw_items, self._bucket("order_id"))
-        touched |= self._buckets_of_changes(self._get("items"), self._get("orders"), *catalogs)
-        orders = staging.stg_orders(self._get("orders", touched))
-        items = staging.stg_order_items(self._get("items", touched))
+        touched = self._arrive("orders", raw_orders, self._bucket("id"), batch_id)
+        touched |= self._arrive("items", raw_items, self._bucket("order_id"), batch_id)
+        touched |= self._buckets_of_changes(self._read("items"), self._read("orders"), *catalogs)
+        orders = staging.stg_orders(self._read("orders", touched))
+        items = staging.stg_order_items(self._read("items", touched))
         dimensions = self._dimensions(*catalogs)
         item_fact = marts.fct_order_items(items, orders, *dimensions)
-        self._put("fct_order_items", item_fact, self._bucket("order_id"), touched)
+        self._replace("fct_order_items", item_fact, self._bucket("order_id"), touched)
         order_fact = marts.fct_orders_from_sources(items, orders, *dimensions)
-        self._put("fct_orders", order_fact, self._bucket("order_id"), touched)
-        self._finish(batch_id)
+        self._replace("fct_orders", order_fact, self._bucket("order_id"), touched)
+        self._remember(**dict(zip(_CATALOGS, catalogs)))
 
     def item_fact(self) -> DataFrame | None:
-        return self._get("fct_order_items", latest=True)
+        return self._read("fct_order_items")
 
     def order_fact(self) -> DataFrame | None:
-        return self._get("fct_orders", latest=True)
+        return self._read("fct_orders")
 
 
 class ItemFactStore(_ShopStore):
@@ -282,27 +266,24 @@ class ItemFactStore(_ShopStore):
         raw_customers: DataFrame,
         raw_stores: DataFrame,
     ) -> None:
-        if self.applied(batch_id):
-            return
-        self._begin()
         catalogs = (raw_products, raw_supplies, raw_customers, raw_stores)
-        touched = self._put("items", raw_items, self._bucket("order_id"))
+        touched = self._arrive("items", raw_items, self._bucket("order_id"), batch_id)
         sums = raw_orders.groupBy(self._bucket("id").alias("bucket")).agg(
             F.count("*").alias("rows"), F.sum(F.xxhash64(*raw_orders.columns).cast("decimal(38,0)")).alias("hashes")
         )
-        sums = self.spark.createDataFrame(sums.collect(), sums.schema)
+        sums = cut_lineage(sums)
         changes = self._changed("order_sums", sums)
         if changes is not None:
             touched |= self._keys_of(changes, F.col("bucket"))
-        touched |= self._buckets_of_changes(self._get("items"), raw_orders, *catalogs)
-        orders = raw_orders.where(self._bucket("id").cast("string").isin(sorted(touched)))
-        items = self._get("items", touched).dropDuplicates(["id"])
+        touched |= self._buckets_of_changes(self._read("items"), raw_orders, *catalogs)
+        orders = raw_orders.where(_named(self._bucket("id")).isin(sorted(touched)))
+        items = self._read("items", touched).dropDuplicates(["id"])
         fact = marts.fct_order_items(staging.stg_order_items(items), staging.stg_orders(orders), *self._dimensions(*catalogs))
-        self._put("fct_order_items", fact, self._bucket("order_id"), touched)
-        self._finish(batch_id)
+        self._replace("fct_order_items", fact, self._bucket("order_id"), touched)
+        self._remember(order_sums=sums, **dict(zip(_CATALOGS, catalogs)))
 
     def table(self) -> DataFrame | None:
-        return self._get("fct_order_items", latest=True)
+        return self._read("fct_order_items")
 
 
 class AccessCountStore(_Store):
@@ -313,21 +294,17 @@ class AccessCountStore(_Store):
     """
 
     def merge(self, batch_id: int, access_log: DataFrame) -> None:
-        if self.applied(batch_id):
-            return
-        self._begin()
         rows = (
             monitoring.base_table_access(access_log)
             .select(F.to_date("query_start_time").alias("day"), "full_table_name", "query_id", "user_name")
             .distinct()
         )
-        months = self._put("accesses", rows, month_start("day"))
-        counts = self._get("accesses", months).groupBy("day", "full_table_name").agg(
+        months = self._arrive("accesses", rows, month_start("day"), batch_id)
+        counts = self._read("accesses", months).groupBy("day", "full_table_name").agg(
             F.count_distinct("query_id").alias("queries"),
             F.count_distinct("user_name").alias("users"),
         )
-        self._put("counts", counts, month_start("day"), months)
-        self._finish(batch_id)
+        self._replace("counts", counts, month_start("day"), months)
 
     def table(self) -> DataFrame | None:
-        return self._get("counts", latest=True)
+        return self._read("counts")

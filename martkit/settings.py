@@ -132,9 +132,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists on the session's file system."""
     hpath, fs = _fs_path(spark, path)
     return bool(fs.exists(hpath))
-
-
-def subfolders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders directly under a folder."""
-    hpath, fs = _fs_path(spark, path)
-    return [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]

@@ -206,7 +206,8 @@ def test_a_merge_reads_and_writes_its_own_months_only(spark, tmp_path):
     before = {f for f in store.table().inputFiles() if "2024-02" in f}
     store.merge(1, _df(spark, "warehouse_usage", USAGE[4:]), rates)
     assert {f for f in store.table().inputFiles() if "2024-02" in f} == before
-    assert all("2024-01" in f for f in store._get("usage", {"2024-01-01"}).inputFiles())
+    read = store._read("usage", {"k2024-01-01"}).select(F.input_file_name()).distinct().collect()
+    assert read and all("2024-01" in f for f, in read)
 
 
 def test_histories_start_with_an_empty_batch(spark, tmp_path):
