@@ -10,7 +10,7 @@ Both kinds of model are supported, unigram and byte-pair.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from struct import unpack
@@ -135,11 +135,26 @@ class PieceModel:
         return made
 
 
+    def spellings(self) -> list[bytes]:
+        """The bytes that each piece stands for."""
+        plain = lambda piece: piece.replace(SPACE, " ").encode()
+        spell = {_BYTE: lambda piece: bytes([int(piece[3:-1], 16)]), _UNKNOWN: lambda _: self.unknown_surface.encode()}
+        return [spell.get(kind, plain)(piece) for piece, _, kind in self.pieces]
+
+
 @lru_cache(maxsize=4)
 def _tokenizer_of(model: bytes) -> Tokenizer:
     return PieceModel.parse(model).tokenizer()
 
 
+@lru_cache(maxsize=4)
+def _speller_of(model: bytes) -> Callable[[list[int]], bytes]:
+    """Joins the bytes of pieces, which is all there is to decoding valid ones."""
+    parsed = PieceModel.parse(model)
+    bytes_of, prefix = parsed.spellings().__getitem__, b" " if parsed.dummy_prefix else b""
+    return lambda ids: b"".join(map(bytes_of, ids)).removeprefix(prefix)
+
+
 def encode_texts(df: DataFrame, model: bytes, text: str = "text", at_once: int = 500_000) -> DataFrame:
     """``df`` with the columns ``piece_ids`` and ``restored``.
 
@@ -165,15 +180,14 @@ def encode_texts(df: DataFrame, model: bytes, text: str = "text", at_once: int =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "true"
-        tokenizer = _tokenizer_of(model)
+        tokenizer, spell = _tokenizer_of(model), _speller_of(model)
         for batch in batches:
             start = 0
             for group in groups(batch.column(at).to_pylist()):
                 there = [one for one in group if one is not None]
-                ids = [np.array(e.ids, np.int32) for e in tokenizer.encode_batch_fast(there, add_special_tokens=False)]
-                back = tokenizer.decode_batch(ids, skip_special_tokens=False)
-                same = iter([a == b for a, b in zip(there, back)])
-                each = iter(ids)
+                ids = [e.ids for e in tokenizer.encode_batch_fast(there, add_special_tokens=False)]
+                same = iter([one.encode() == spell(own) for one, own in zip(there, ids)])
+                each = iter([np.array(own, np.int32) for own in ids])
                 restored = [None if one is None else next(same) for one in group]
                 found = [None if one is None else next(each) for one in group]
                 rows = batch.slice(start, len(group))
@@ -217,9 +231,14 @@ def model_content(path: str | None = None) -> bytes:
 
 def encode_checked(df: DataFrame, text: str = "text", path: str | None = None, probes: int = 200) -> DataFrame:
     """:func:`encode_texts` with a model file, after comparing ``probes`` of the
-    texts with the sentencepiece library."""
-    model = model_content(path)
-    verify_parity(model, [row[0] for row in df.select(text).where(F.length(text) < 20_000).limit(probes).collect()])
+    texts with the sentencepiece library.  Of very long ones a stretch from anywhere
+    in the text is compared."""
+    model, size = model_content(path), 20_000
+    start = 1 + F.pmod(F.xxhash64(text), F.greatest(F.length(text) - size + 1, F.lit(1)))
+    stretch = F.substr(text, start.cast("int"), F.lit(size))
+    chosen = df.where(F.col(text).isNotNull())
+    long = chosen.where(F.length(text) > size).select(stretch).limit(probes // 10)
+    verify_parity(model, [row[0] for row in chosen.select(stretch).limit(probes).union(long).collect()])
     return encode_texts(df, model, text)
 
 
