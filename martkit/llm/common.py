@@ -37,6 +37,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def bucketed(df: DataFrame, key: str, buckets: int, purpose: str) -> DataFrame:
+    """``df`` written once, like :func:`stored`, as a table divided into buckets by ``key``.
+
+    Joins on ``key`` then shuffle only the other side, so wide rows stay where they are.
+    """
+    spark, path = df.sparkSession, new_run_folder(df.sparkSession, purpose)
+    name = path.rpartition("/")[2].replace("-", "_")
+    df.write.option("path", path).bucketBy(buckets, key).saveAsTable(name, format="parquet")
+    return spark.table(name)
+
+
 def numbered(df: DataFrame, row: str) -> DataFrame:
     """``df`` with a number for each row in column ``row``, stored.
 

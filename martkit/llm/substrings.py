@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martkit.llm.common import stored, table
+from martkit.llm.common import bucketed, stored, table
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)  # odd, so it can be divided by modulo 2**64
 _BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
@@ -105,19 +105,88 @@ def _told_apart(prints: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.
     return order, np.concatenate([np.ones(min(1, len(order)), bool), ~same | (second[1:] != second[:-1])])
 
 
+def _over_windows(values: np.ndarray, width: int, best: np.ufunc, worst: int) -> np.ndarray:
+    """The smallest or largest of the ``width`` values from each position on."""
+    n = len(values)
+    padded = np.full((-(-n // width) + 1) * width, worst, np.uint64)
+    padded[:n] = values
+    padded = padded.reshape(-1, width)
+    onwards = best.accumulate(padded[:, ::-1], axis=1)[:, ::-1].ravel()
+    return best(onwards[:n], best.accumulate(padded, axis=1).ravel()[width - 1 : width - 1 + n])
+
+
+def marks(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each position the mark of the string of ``length`` bytes there, and the
+    fingerprints of all places that are marks.
+
+    A string's mark is the smallest fingerprint of half its length within it.  So equal
+    strings have equal marks, and a mark with one place in the corpus belongs to strings
+    that occur once.  A position whose string would reach into the next text has mark 0.
+    """
+    half = length // 2
+    prints = beginnings(data, half) if len(data) >= half else np.zeros(0, np.uint64)
+    width = length - half + 1
+    lowest = np.zeros(len(data), np.uint64)
+    lowest[: len(prints)] = _over_windows(prints, width, np.minimum, (1 << 64) - 1)
+    for end in ends:
+        lowest[max(0, end - length + 1) : end] = 0
+    before = np.concatenate([np.zeros(width - 1, np.uint64), lowest])
+    marked = _over_windows(before, width, np.maximum, 0)[: len(prints)]
+    return lowest, prints[prints == marked]
+
+
+def _repeated_marks(blocks: DataFrame, length: int, parts: int) -> DataFrame:
+    """The marks of each ``block`` that have several places in the corpus."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, ends, data in zip(*(batch.column(k) for k in range(3))):
+                _, found = marks(np.frombuffer(data.as_buffer(), np.uint8), ends.values.to_numpy(), length)
+                found, places = np.unique(found, return_counts=True)
+                cuts = np.searchsorted(found >> np.uint64(32), np.arange(parts + 1, dtype=np.uint64) * np.uint64(1 << 32) // np.uint64(parts))
+                cuts[-1] = len(found)
+                own = [slice(a, b) for a, b in zip(cuts[:-1], cuts[1:])]
+                columns = [
+                    pa.array(range(parts), pa.int32()),
+                    pa.array([block.as_py()] * parts, pa.int64()),
+                    pa.array([found[k].tobytes() for k in own], pa.binary()),
+                    pa.array([np.packbits(places[k] > 1).tobytes() for k in own], pa.binary()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, names=["part", "block", "marks", "again"])
+
+    def compare(rows: pa.Table) -> pa.Table:
+        own = [np.frombuffer(m.as_buffer(), np.uint64) for m in rows["marks"]]
+        every = np.concatenate(own)
+        again = [np.unpackbits(np.frombuffer(a.as_buffer(), np.uint8), count=len(m)) for a, m in zip(rows["again"], own)]
+        order = np.sort(every)
+        several = np.union1d(order[1:][order[1:] == order[:-1]], every[np.concatenate(again).astype(bool)])
+        found = [m[np.isin(m, several, assume_unique=True)].tobytes() for m in own]
+        return pa.table({"block": rows["block"], "marks": pa.array(found, pa.binary())})
+
+    sent = blocks.select("block", "ends", "data").mapInArrow(send, "part int, block long, marks binary, again binary")
+    found = sent.groupBy("part").applyInArrow(compare, "block long, marks binary")
+    return found.groupBy("block").agg(F.collect_list("marks").alias("marks"))
+
+
 def _suffixes_of_bucket(blocks: DataFrame, length: int, bucket: int, buckets: int, parts: int) -> DataFrame:
     """Fingerprints and positions of the bucket's suffixes, by part and block: one
-    for each string, and as ``known`` all places of those that the block repeats."""
+    for each string, and as ``known`` all places of those that the block repeats.
+
+    Only strings with one of the block's repeated ``marks`` are sent."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, ends, data in zip(*(batch.column(k) for k in range(3))):
+            for block, ends, data, several in zip(*(batch.column(k) for k in range(4))):
                 prints = beginnings(np.frombuffer(data.as_buffer(), np.uint8), length)
                 share = (prints >> np.uint64(40)) * np.uint64(buckets * parts) >> np.uint64(24)
-                own = share // np.uint64(parts) == bucket
-                for end in ends.values.to_numpy():
-                    own[max(0, end - length + 1) : end] = False  # would reach into the next text
-                places = np.flatnonzero(own).astype(np.uint32)
+                lowest, _ = marks(np.frombuffer(data.as_buffer(), np.uint8), ends.values.to_numpy(), length)
+                several = np.sort(np.frombuffer(b"".join(several.as_py() or []), np.uint64))
+                places = np.flatnonzero((share // np.uint64(parts) == bucket) & (lowest[: len(share)] > 0))
+                # Neighbours mostly share their mark, so each stretch is looked up once.
+                lowest = lowest[places]
+                starts = np.flatnonzero(np.concatenate([np.ones(min(1, len(lowest)), bool), lowest[1:] != lowest[:-1]]))
+                known = np.isin(lowest[starts], several)
+                places = places[np.repeat(known, np.diff(starts, append=len(lowest)))].astype(np.uint32)
                 prints, part = prints[places], (share[places] % np.uint64(parts)).astype(np.int64)
                 others = beginnings(np.frombuffer(data.as_buffer(), np.uint8), length, _OTHER_BYTES)[places]
                 order, new = _told_apart(prints, others)
@@ -137,7 +206,7 @@ def _suffixes_of_bucket(blocks: DataFrame, length: int, bucket: int, buckets: in
                 yield pa.RecordBatch.from_arrays(columns, names=["part", "block", "prints", "others", "places", "known"])
 
     schema = "part int, block long, prints binary, others binary, places binary, known binary"
-    return blocks.select("block", "ends", "data").mapInArrow(run, schema)
+    return blocks.select("block", "ends", "data", "marks").mapInArrow(run, schema)
 
 
 def _repeated(suffixes: DataFrame, parts: int) -> DataFrame:
@@ -178,7 +247,7 @@ def without_repeats(
     id: str,
     text: str = "text",
     length: int = 200,
-    buckets: int = 10,
+    buckets: int = 4,
     sorted_at_once: int = 1_000_000,
     block_bytes: int = 1_000_000,
 ) -> DataFrame:
@@ -193,11 +262,13 @@ def without_repeats(
     is on disk at a time; a task sorts about ``sorted_at_once`` suffixes.
     """
     blocks = text_blocks(df, id, text, block_bytes).withColumn("block", F.monotonically_increasing_id())
-    blocks = stored(blocks, "text-blocks")
+    blocks = bucketed(blocks, "block", 64, "text-blocks")
     total = blocks.agg(F.sum(F.octet_length("data"))).first()[0] or 0
     parts = -(-total // (buckets * sorted_at_once)) or 1
+    several = stored(_repeated_marks(blocks, length, -(-total // (32 * sorted_at_once)) or 1), "repeated-marks")
+    marked = blocks.join(several.hint("shuffle_hash"), "block", "left")
     passes = [
-        stored(_repeated(_suffixes_of_bucket(blocks, length, bucket, buckets, parts), parts), f"repeats-{bucket}")
+        stored(_repeated(_suffixes_of_bucket(marked, length, bucket, buckets, parts), parts), f"repeats-{bucket}")
         for bucket in range(buckets)
     ]
     found = passes[0]
@@ -229,7 +300,7 @@ def without_repeats(
     names = ["id", "n_bytes", "n_removed", "n_spans", "kept"]
     kinds = [ids, T.LongType(), T.LongType(), T.LongType(), T.BinaryType()]
     schema = T.StructType([T.StructField(*f) for f in zip(names, kinds)])
-    joined = blocks.join(found, "block", "left").select("ids", "ends", "data", "places")
+    joined = blocks.join(found.hint("shuffle_hash"), "block", "left").select("ids", "ends", "data", "places")
     return joined.mapInArrow(run, schema).withColumnRenamed("id", id)
 
 

@@ -48,6 +48,18 @@ def test_equal_fingerprints_of_different_strings():
 def test_common_strings_are_sent_once_per_block(spark):
     df = spark.createDataFrame([(i, "a" * 500) for i in range(40)], "doc long, text string").coalesce(1)
     blocks = substrings.text_blocks(df, "doc", "text", 10_000).selectExpr("*", "monotonically_increasing_id() block")
+    blocks = blocks.join(substrings._repeated_marks(blocks, 20, 2), "block")
     sent = [r for bucket in range(2) for r in substrings._suffixes_of_bucket(blocks, 20, bucket, 2, 3).collect()]
     assert [len(r.prints) for r in sent] == [8, 8]
     assert {r.n_removed for r in without_repeats(df, "doc", length=20, buckets=2, block_bytes=10_000).collect()} == {500}
+
+
+def test_equal_strings_have_equal_marks_and_unique_ones_single_places():
+    rng = np.random.default_rng(5)
+    text = rng.integers(0, 256, 3000, dtype=np.uint8)
+    data = np.concatenate([text[:1000], text[500:900], text[2000:]])
+    lowest, places = substrings.marks(data, np.array([1000, 1400, len(data)]), 40)
+    assert (lowest[500:861] == lowest[1000:1361]).all() and (lowest[1361:1400] == 0).all()
+    values, counts = np.unique(places, return_counts=True)
+    assert set(lowest[lowest > 0]) == set(values)
+    assert not np.isin(values[counts > 1], lowest[:460]).any() and not np.isin(values[counts > 1], lowest[1440:]).any()
