@@ -23,6 +23,7 @@ UNKNOWN = "und"
 _EDGES = ".,;:!?\"'`()[]{}<>|=*#$%&«»“”’…-0123456789"
 _N_FEATURES = 1 << 16
 _WIDTH = 16
+_LONGEST = _WIDTH - 7 + 2  # letters of a word with as many n-grams as there is room for
 
 
 def word_features(word: str) -> list[int]:
@@ -36,8 +37,14 @@ def word_features(word: str) -> list[int]:
 
 
 def bare_words(text: str) -> list[str]:
-    """The text's words in lower case without marks and digits at their edges."""
-    return [word for raw in text.lower().split() if (word := raw.strip(_EDGES))]
+    """The text's words in lower case without marks and digits at their edges.
+
+    Longer ones than features have room for, such as whole sentences in writing without
+    spaces, are cut into pieces that share two letters, so every n-gram is in one."""
+    words = [word for raw in text.lower().split() if (word := raw.strip(_EDGES))]
+    if max(map(len, words), default=0) <= _LONGEST:
+        return words
+    return [word[at : at + _LONGEST] for word in words for at in range(0, max(1, len(word) - 2), _LONGEST - 2)]
 
 
 class LanguageField:
@@ -62,15 +69,24 @@ class LanguageField:
             self._scores = np.concatenate([self._scores, self.field.emissions(features).astype(np.float32)])
         return self._scores[[known[word] for word in words]]
 
-    def word_odds(self, texts: list[list[str]], run: int = 128) -> np.ndarray:
+    def word_odds(self, texts: list[list[str]], run: int = 128, beyond: int = 12) -> np.ndarray:
         """Language probabilities of all words of the texts, one after the other.
-        Long texts are labelled in runs of ``run`` words."""
-        lengths = np.array([min(run, len(t) - at) for t in texts for at in range(0, len(t), run)], dtype=np.int64)
-        if not len(lengths):
+        Long texts are labelled in runs of ``run`` words, each with ``beyond`` words of
+        its neighbours, so that transitions count at the cuts too."""
+        cuts, start = [], 0
+        for text in texts:
+            end = start + len(text)
+            cuts += [(max(start, at - beyond), at, min(end, at + run), min(end, at + run + beyond)) for at in range(start, end, run)]
+            start = end
+        if not cuts:
             return np.zeros((0, len(self.languages)))
-        scores = in_rows(self.word_scores([word for text in texts for word in text]), lengths)
-        odds = self.field.label_odds(scores, lengths)
-        return odds[np.arange(odds.shape[1]) < lengths[:, None]]
+        first, begin, end, last = np.array(cuts).T
+        lengths = last - first
+        places = np.arange(lengths.max())
+        scores = self.word_scores([word for text in texts for word in text])
+        inside = places < lengths[:, None]
+        odds = self.field.label_odds(in_rows(scores[(first[:, None] + places)[inside]], lengths), lengths)
+        return odds[(places >= (begin - first)[:, None]) & (places < (end - first)[:, None])]
 
     def languages_of(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """Each text's language and its share of probability; ``und`` and 0 for
@@ -174,7 +190,11 @@ def in_fold(id: Column, folds: int, fold: int) -> Column:
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """The language of every document, learned from three quarters of them."""
+    """The language of every document, learned from three quarters of them.  Without a
+    labelled text among these, no language is known and all get ``und``."""
     docs = table(spark, folder, "documents").withColumn("held_out", in_fold(F.col("doc_id"), 4, 2))
-    model = train_languages(docs.where(~F.col("held_out")))
+    labelled = docs.where(~F.col("held_out") & F.col("text").isNotNull() & F.col("lang").isNotNull())
+    if labelled.isEmpty():
+        return docs.select("doc_id", "held_out", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    model = train_languages(labelled)
     return identify_languages(docs.select("doc_id", "held_out", "text"), model)

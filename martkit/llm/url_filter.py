@@ -47,7 +47,8 @@ def _digest(site: str) -> int:
 def write_sites(sites: Iterable[tuple[str, str]], path: str, most: int = 50_000_000) -> None:
     """Writes (site, verdict) pairs as a sorted digest array.
 
-    The file holds the numbers of path lengths and of sites, these lengths,
+    The file holds the numbers of path lengths, of sites and of the labels in the longest
+    host, these lengths,
     the sites' digests in order, the ends of their strings and the strings,
     each led by its verdict.  More than ``most`` sites are refused, as the file
     goes to every executor.  Of repeated sites the last counts.
@@ -56,11 +57,12 @@ def write_sites(sites: Iterable[tuple[str, str]], path: str, most: int = 50_000_
     if len(known) > most:
         raise ValueError(f"{len(known)} sites are more than {most}")
     lengths = sorted({len(site) - site.index("/") if "/" in site else 0 for site in known})
+    labels = max((site.partition("/")[0].count(".") + 1 for site in known), default=0)
     ordered = sorted(
         (_digest(site), f"{verdict} {site}".encode("utf-8", "surrogatepass")) for site, verdict in known.items()
     )
     with open(path, "wb") as file:
-        np.array([len(lengths), len(ordered), *lengths], np.uint64).tofile(file)
+        np.array([len(lengths), len(ordered), labels, *lengths], np.uint64).tofile(file)
         np.array([digest for digest, _ in ordered], np.uint64).tofile(file)
         np.cumsum([0, *(len(text) for _, text in ordered)], dtype=np.uint64).tofile(file)
         file.writelines(text for _, text in ordered)
@@ -70,11 +72,11 @@ class SiteArray:
     """A file of :func:`write_sites`, mapped into memory."""
 
     def __init__(self, path: str):
-        n_lengths, size = np.fromfile(path, np.uint64, 2).tolist()
-        numbers = np.memmap(path, np.uint64, "r", 16, n_lengths + 2 * size + 1)
+        n_lengths, size, self.labels = np.fromfile(path, np.uint64, 3).tolist()
+        numbers = np.memmap(path, np.uint64, "r", 24, n_lengths + 2 * size + 1)
         self.path_lengths = numbers[:n_lengths].tolist()
         self.digests, self.ends = numbers[n_lengths : n_lengths + size], numbers[n_lengths + size :]
-        self.texts = np.memmap(path, np.uint8, "r", 16 + numbers.nbytes) if size else np.zeros(0, np.uint8)
+        self.texts = np.memmap(path, np.uint8, "r", 24 + numbers.nbytes) if size else np.zeros(0, np.uint8)
 
     def _text(self, at: int) -> str:
         return bytes(self.texts[int(self.ends[at]) : int(self.ends[at + 1])]).decode("utf-8", "surrogatepass")
@@ -83,7 +85,7 @@ class SiteArray:
         """The longest site that each (host, path) belongs to, with its verdict."""
         owners, sites = [], []
         for n, (host, path) in enumerate(urls):
-            labels = host.split(".") if host else []
+            labels = host.rsplit(".", self.labels)[-self.labels :] if host else []
             for cut in range(len(labels)):
                 own = ".".join(labels[cut:])
                 for length in self.path_lengths:

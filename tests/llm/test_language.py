@@ -53,3 +53,26 @@ def test_odd_texts(spark, trained):
     assert language.identify_languages(df.limit(0), trained[1]).count() == 0
     with pytest.raises(ValueError):
         language.train_languages(spark.createDataFrame([(None, "x")], "lang string, text string"))
+
+
+def test_text_without_spaces_is_judged_as_a_whole(trained):
+    docs, model = trained
+    first = {r.lang: language.bare_words(r.text)[:60] for r in docs.where("held and n_chars > 900").select("lang", "text").collect()}
+    one, two = sorted(first)[:2]
+    text = "".join(first[one][:5] + first[two][:55])  # one long word that changes its language early on
+    assert "".join(piece[: 9 if k else None] for k, piece in enumerate(language.bare_words(text[:11]))) == text[:11]
+    grams = {piece[i : i + 3] for piece in language.bare_words(text) for i in range(len(piece) - 2)}
+    assert grams == {text[i : i + 3] for i in range(len(text) - 2)}
+    assert model.languages_of([text])[0][0] == two
+
+
+def test_cuts_of_long_texts_change_little(trained):
+    docs, model = trained
+    words = [w for r in docs.limit(40).select("text").collect() for w in language.bare_words(r.text or "")][:900]
+    assert np.abs(model.word_odds([words]) - model.word_odds([words], run=10_000)).max() < 0.02
+
+
+def test_table_without_labelled_texts(spark, tmp_path):
+    for name, rows in (("none", []), ("unlabelled", [(1, "some text", None)])):
+        spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        assert {r.lang_pred for r in language.document_languages(spark, f"{tmp_path}/{name}").collect()} == ({"und"} if rows else set())

@@ -41,3 +41,10 @@ def test_long_list_equals_plain_search(tmp_path):
     for (host, path), found in zip(urls, url_filter.SiteArray(str(tmp_path / "s")).verdicts(urls)):
         fits = [s for s in listed if ("." + host).endswith("." + s.split("/")[0]) and path.startswith(s[s.index("/") :])]
         assert (found and found[0]) == max(fits, key=len, default=None)
+
+
+def test_only_as_many_labels_are_tried_as_sites_have(tmp_path):
+    url_filter.write_sites([("net/", "block"), ("a.b.net/x", "allow")], str(tmp_path / "s"))
+    sites = url_filter.SiteArray(str(tmp_path / "s"))
+    host = "a." * 500_000 + "b.net"  # each of its endings in full would take terabytes
+    assert sites.verdicts([(host, "/x"), (host, "/")]) == [("a.b.net/x", "allow"), ("net/", "block")]
