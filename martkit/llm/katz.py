@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -162,14 +163,14 @@ class _Block:
         self.gram_words, self.gram_contexts = self.words[word[order]], self.hashes[context[self.first]]
         self.context, self.hashes = np.concatenate([[0], self.gram[:-1]]), own[order]
 
-    def questions(self) -> Iterator[tuple[int, list[bytes]]]:
-        """For each part its contexts, their numbers of n-grams, and the last words, counts
+    def questions(self, parts: range) -> Iterator[tuple[int, list[bytes]]]:
+        """For each of some parts its contexts, their numbers of n-grams, and the last words, counts
         and lower probabilities of these."""
         counts = np.bincount(self.gram, self.learned, len(self.gram_words)).astype(np.uint32)
         lower = np.zeros(len(counts))
         lower[self.gram] = self.p
         sizes = np.diff(self.first, append=len(counts)).astype(np.uint32)
-        for part in range(self.parts):
+        for part in parts:
             own, contexts = (slice(cuts[part], cuts[part + 1]) for cuts in (self.cuts, self.context_cuts))
             if own.start < own.stop:
                 yield part, [_pack(a) for a in (self.gram_contexts[contexts], sizes[contexts], self.gram_words[own], counts[own], lower[own])]
@@ -229,7 +230,7 @@ def _count(rows: pa.Table) -> pa.Table:
 
 def score_texts(
     df: DataFrame, id: str, text: str = "text", learn: str = "learn", order: int = 2,
-    block_bytes: int = 12_000_000, part_tokens: int = 2_000_000,
+    block_bytes: int = 6_000_000, part_tokens: int = 2_000_000, waves: int = 3,
 ) -> DataFrame:
     """Log10 probability of every text in a model of order ``order``, learned from the
     texts for which the column ``learn`` is true.
@@ -239,6 +240,9 @@ def score_texts(
     to every count) and ``score``.  NULL and empty texts have their end as the only token.
     Repeated rows are scored each; a NULL in ``learn`` counts as false.  Without training
     texts all words are unknown and every probability is 1.
+
+    A task works on blocks of ``block_bytes`` of text and on parts of about ``part_tokens``
+    n-grams.  The parts are counted in ``waves``, which bounds what is shuffled at a time.
     """
     rows = df.select(F.col(id).alias("id"), F.col(text).alias("text"), F.coalesce(F.col(learn), F.lit(False)).alias("learn"))
     blocks = token_blocks(rows, order, block_bytes).withColumn("block", F.monotonically_increasing_id())
@@ -260,18 +264,23 @@ def score_texts(
             for n in range(batch.num_rows):
                 yield {name: batch.column(name)[n] for name in batch.schema.names}
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in each(batches):
-            block = known(row)
-            block.next_order()
-            for part, columns in block.questions():
-                yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([row["block"].as_py()]), *(pa.array([c]) for c in columns)], names=asked)
+    def counted(wave: int) -> DataFrame:
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in each(batches):
+                block = known(row)
+                block.next_order()
+                for part, columns in block.questions(range(wave, parts, waves if learned else 1)):
+                    keys = [pa.array([part], pa.int32()), pa.array([row["block"].as_py()])]
+                    yield pa.RecordBatch.from_arrays([*keys, *(pa.array([c]) for c in columns)], names=asked)
+
+        asks = blocks.mapInArrow(ask, question)
+        return stored(asks.groupBy("part").applyInArrow(_count, answer), f"model-{len(learned) + 1}-{wave}")
 
     asked = ["part", "block", "contexts", "sizes", "words", "counts", "lower"]
     question = "part int, block long, contexts binary, sizes binary, words binary, counts binary, lower binary"
     answer = "block long, part int, counts binary, totals binary, lower binary, learned array<long>"
     for k in range(1, order + 1):
-        answers = stored(blocks.mapInArrow(ask, question).groupBy("part").applyInArrow(_count, answer), f"model-{k}")
+        answers = reduce(DataFrame.union, map(counted, range(min(waves, parts) if k > 1 else 1)))
         whole = answers.agg(*[F.coalesce(F.sum(F.get("learned", F.lit(i))), F.lit(0)) for i in range(CUT + 3)]).first()
         own = answers.groupBy("block").agg(F.collect_list(F.struct("part", "counts", "totals", "lower")).alias(f"order{k}"))
         blocks = blocks.join(own.hint("shuffle_hash"), "block")
