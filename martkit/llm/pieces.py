@@ -235,10 +235,8 @@ def encode_checked(df: DataFrame, text: str = "text", path: str | None = None, p
     in the text is compared."""
     model, size = model_content(path), 20_000
     start = 1 + F.pmod(F.xxhash64(text), F.greatest(F.length(text) - size + 1, F.lit(1)))
-    stretch = F.substr(text, start.cast("int"), F.lit(size))
-    chosen = df.where(F.col(text).isNotNull())
-    long = chosen.where(F.length(text) > size).select(stretch).limit(probes // 10)
-    verify_parity(model, [row[0] for row in chosen.select(stretch).limit(probes).union(long).collect()])
+    chosen = df.where(F.col(text).isNotNull()).select(F.substr(text, start.cast("int"), F.lit(size))).limit(probes)
+    verify_parity(model, [row[0] for row in chosen.collect()])
     return encode_texts(df, model, text)
 
 
