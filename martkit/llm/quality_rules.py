@@ -9,6 +9,7 @@ task its own length only.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -94,13 +95,16 @@ def clean_lines(df: DataFrame, text: str = "text", rules: LineRules = LineRules(
     )
 
 
-def repeated_window_words(tokens: Column, width: int = 3) -> Column:
+def repeated_window_words(
+    tokens: Column, width: int = 3, hashed: Callable[..., Column] = F.xxhash64
+) -> Column:
     """How many of a text's words lie in a window of ``width`` words that
     occurs at least twice in the text.
 
     Each window becomes one long: its hash above, its position in the low
-    bits, so one sort of longs brings equal windows together.  The hash keeps
-    64 bits less the position's; texts up to a million words keep 44.
+    bits, so one sort of longs brings equal windows together.  The words of
+    windows with equal hashes are compared; where some differ, the windows
+    that share a hash are sorted once more by their words.
     """
 
     zero = F.lit(0).cast("long")
@@ -110,29 +114,50 @@ def repeated_window_words(tokens: Column, width: int = 3) -> Column:
         return F.aggregate(reach, zero, lambda total, n: total + n)
 
     def windows(tokens: Column) -> Column:
-        hashes = F.transform(tokens, lambda word: F.xxhash64(word))
+        hashes = F.transform(tokens, lambda word: hashed(word))
         joined = hashes
         for k in range(1, width):
             following = F.slice(hashes, k + 1, F.size(hashes) - k)
-            joined = F.zip_with(F.slice(joined, 1, F.size(hashes) - k), following, lambda a, b: F.xxhash64(a, b))
+            joined = F.zip_with(F.slice(joined, 1, F.size(hashes) - k), following, lambda a, b: hashed(a, b))
         return joined
 
+    def neighbours(keys: Column, equal: Callable[[Column, Column], Column], place: Callable[[Column], Column]) -> Column:
+        """Places of neighbouring keys that are equal, in pairs."""
+        pairs = F.zip_with(
+            F.slice(keys, 1, F.size(keys) - 1),
+            F.slice(keys, 2, F.size(keys) - 1),
+            lambda a, b: F.when(equal(a, b), F.array(place(a), place(b))),
+        )
+        return F.array_compact(pairs)
+
+    def places(pairs: Column) -> Column:
+        return F.sort_array(F.array_distinct(F.flatten(pairs)))
+
     def count(tokens: Column, bits: Column) -> Column:
         packed = F.transform(
             windows(tokens), lambda window, i: F.call_function("shiftleft", window, bits).bitwiseOR(i.cast("long"))
         )
+        low = lambda key: key.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1)
+        same_hash = lambda a, b: F.call_function("shiftrightunsigned", a.bitwiseXOR(b), bits) == 0
+        word = lambda place, k: F.get(tokens, (place + k).cast("int"))
 
-        def positions(keys: Column) -> Column:
-            low = lambda key: key.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1)
-            equal = lambda a, b: F.call_function("shiftrightunsigned", a.bitwiseXOR(b), bits) == 0
-            pairs = F.zip_with(
-                F.slice(keys, 1, F.size(keys) - 1),
-                F.slice(keys, 2, F.size(keys) - 1),
-                lambda a, b: F.when(equal(a, b), F.array(low(a), low(b))),
+        def other_words(pair: Column) -> Column:
+            return reduce(or_, [word(pair[0], k) != word(pair[1], k) for k in range(width)])
+
+        def by_words(pairs: Column) -> Column:
+            spelled = F.transform(
+                places(pairs), lambda p: F.struct(F.struct(*[word(p, k) for k in range(width)]).alias("words"), p.alias("place"))
             )
-            return F.sort_array(F.array_distinct(F.flatten(F.array_compact(pairs))))
+            same_words = lambda a, b: a["words"] == b["words"]
+            return let(F.sort_array(spelled), lambda keys: neighbours(keys, same_words, lambda key: key["place"]))
+
+        def confirmed(pairs: Column) -> Column:
+            return places(F.when(F.exists(pairs, other_words), by_words(pairs)).otherwise(pairs))
 
-        return let(F.sort_array(packed), lambda keys: let(positions(keys), covered))
+        return let(
+            F.sort_array(packed),
+            lambda keys: let(let(neighbours(keys, same_hash, low), confirmed), covered),
+        )
 
     return let(
         tokens,

@@ -1,9 +1,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from martkit.llm import quality_rules
-from martkit.llm.common import WORD
+from martkit.llm.common import WORD, words
 
 PROSE = """The old lighthouse stood on a narrow strip of rock, and nobody had climbed its stairs in years.
 When Clara finally pushed the door open, dust fell from every beam like slow grey rain.
@@ -39,6 +40,15 @@ def test_measures_equal_plain_counting(spark, sf_small):
     assert all(tuple(r[n] for n in names) == _plain(r.text) for r in quality_rules.text_measures(docs).collect())
 
 
+def test_repeats_are_exact_when_hashes_meet(spark):
+    texts = [PROSE, "a b c d a b c e b c d", "a b a b a b", "x y z " * 40, "a b c d", ""]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, text string")
+    for hashed in [lambda *parts: F.lit(0).cast("long"), lambda *parts: F.pmod(F.xxhash64(*parts), F.lit(3))]:
+        counts = quality_rules.repeated_window_words(words(F.col("text")), hashed=hashed)
+        got = {r.id: r.n for r in df.select("id", counts.alias("n")).collect()}
+        assert got == {i: _plain(t)[-1] for i, t in enumerate(texts)}
+
+
 @pytest.mark.parametrize(
     "line, fails",
     [
