@@ -5,11 +5,15 @@ placeholders, other words lose case and punctuation.  A capitalised word at the
 start of a sentence may be a name or not, so it is taken both ways.  Documents and benchmark
 items meet by windows of five template words.  The values behind the
 placeholders must then agree: where the item has one value, a real copy has
-one value too, the same or a replacement, wherever it stands.  Windows that
-break that rule are chance matches and don't count.  A document may hold an
+one value too, the same or a replacement, wherever it stands, and different
+values stay different.  Windows that break that rule are chance matches and
+don't count.  A document may hold an
 item several times with other values each time, so the rule is applied to each
 occurrence by itself, and the best one counts.
 
+Items too short for a window are compared whole, word for word, with the
+sentences and lines of the documents.
+
 Only Spark expressions and joins are used.  Documents are never shuffled; what
 is, are the windows that match.
 """
@@ -20,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.llm.common import free_name, let, numbered, stored, table, words
-from martkit.settings import bounded_broadcast
+from martkit.settings import at_most_rows, bounded_broadcast
 
 UNITS = (
     "mm cm m km inch inches ft foot feet yard yards mile miles mg g kg gram grams kilogram kilograms "
@@ -127,6 +131,27 @@ def _occurrences(shift: Column, n_words: Column) -> Column:
     return F.array(*[F.struct(F.lit(kind).alias("kind"), place.cast("long").alias("place")) for kind, place in kinds.items()])
 
 
+def _short_passages(text: Column, length: int) -> Column:
+    """Runs of up to ``length - 1`` sentences or lines that begin with one of fewer than
+    ``length`` words, without case and the punctuation around words."""
+    parts = F.split(text, r"(?<=[.!?:]\p{P}{0,2})\s+|\n")
+    plain = F.filter(F.transform(parts, lambda part: _plain(words(part))), lambda part: F.size(part) > 0)
+
+    def runs(plain: Column) -> Column:
+        starts = F.filter(F.transform(plain, lambda part, i: F.when(F.size(part) < length, i)), lambda i: i.isNotNull())
+        run = lambda i, n: F.array_join(F.flatten(F.slice(plain, i + 1, n)), " ")
+        return F.flatten(F.transform(starts, lambda i: F.array(*[run(i, n) for n in range(1, length)])))
+
+    return F.array_distinct(let(plain, runs))
+
+
+def _short_copies(texts: DataFrame, items: DataFrame, length: int) -> DataFrame:
+    """Documents ``doc`` that hold an ``item`` of fewer than ``length`` words as whole sentences or lines."""
+    asked = items.select("item", F.array_join(_plain(words(F.col("text"))), " ").alias("passage")).where(F.trim("passage") != "")
+    passages = texts.select("doc", F.explode_outer(_short_passages(F.col("text"), length)).alias("passage"))
+    return passages.join(bounded_broadcast(asked), "passage").select("doc", "item").distinct()
+
+
 def benchmark_copies(
     docs: DataFrame,
     items: DataFrame,
@@ -141,14 +166,15 @@ def benchmark_copies(
     Returns ``doc_id``, ``item_id``, ``n_windows`` (of the item), ``n_matched``
     (found with consistent values in the document's best occurrence of the item),
     ``share`` and ``same_values`` (no value was replaced there), where the share is
-    at least ``least_share``.  Items of fewer than ``length`` words are too short to
-    tell and never match, nor do NULL texts.  Repeated items match each on its
-    own; rows that share an id, NULL included, are taken as one text.
+    at least ``least_share``.  Items of fewer than ``length`` words count as one window
+    and match only word for word, as whole sentences or lines.  Items without a word and
+    NULL texts never match.  Repeated items match each on its own; rows that share an
+    id, NULL included, are taken as one text.
     """
-    asked = items.select(
+    every = items.select(
         F.struct(F.col(item_id).alias("id"), F.xxhash64(text).alias("text")).alias("item"), F.col(text).alias("text")
     ).distinct()
-    asked = template_windows(asked, "text", length)
+    asked = template_windows(every, "text", length)
     totals = asked.groupBy("item").agg(F.countDistinct("at").alias("n_windows"))
     known = bounded_broadcast(asked.select("window").distinct())
     texts = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
@@ -171,32 +197,38 @@ def benchmark_copies(
         .select("doc", "item", "n_windows", "at", pairs.alias("pairs"), F.explode(occurrences).alias("occurrence"))
         .distinct()
     )
-    # For each value of the item, an occurrence's value is the one that most of its windows give.
+    # For each value of the item, an occurrence's value is the one that most of its windows give,
+    # and the other way round, so that two values of the item never become one.
     one = ["doc", "item", "n_windows", "occurrence"]
     value = met.select(*one, "at", "pairs", F.explode_outer("pairs").alias("pair")).select(*one, "at", "pairs", "pair.*")
     votes = value.withColumn("votes", F.count("*").over(Window.partitionBy(*one, "asked", "found")))
     top = F.max(F.struct("votes", "found")).over(Window.partitionBy(*one, "asked"))
+    source = F.max(F.struct("votes", "asked")).over(Window.partitionBy(*one, "found"))
     agreed = (
-        votes.withColumn("agrees", F.col("found").eqNullSafe(top["found"]))
+        votes.withColumn("agrees", F.col("found").eqNullSafe(top["found"]) & F.col("asked").eqNullSafe(source["asked"]))
         .groupBy(*one, "at", "pairs")
         .agg(F.min("agrees").alias("agrees"), F.min(F.col("asked").eqNullSafe(F.col("found"))).alias("same"))
         .where("agrees")
     )
     matched = agreed.groupBy(*one).agg(F.countDistinct("at").alias("n_matched"), F.min("same").alias("same_values"))
-    return (
+    copies = (
         matched.groupBy("doc", "item", "n_windows")
         .agg(F.max(F.struct("n_matched", "same_values")).alias("best"))
         .select("doc", "item", "n_windows", "best.*")
         .withColumn("share", F.col("n_matched") / F.col("n_windows"))
         .where(F.col("share") >= least_share)
-        .select(
-            F.col("doc").alias(doc_id),
-            F.col("item.id").alias(item_id),
-            "n_windows",
-            "n_matched",
-            "share",
-            "same_values",
-        )
+    )
+    short = every.where(F.size(words(F.col("text"))).between(1, length - 1))
+    if not at_most_rows(short, 0):
+        one_window = {"n_windows": F.lit(1).cast("long"), "n_matched": F.lit(1).cast("long"), "share": F.lit(1.0), "same_values": F.lit(True)}
+        copies = copies.unionByName(_short_copies(texts, short, length).withColumns(one_window))
+    return copies.select(
+        F.col("doc").alias(doc_id),
+        F.col("item.id").alias(item_id),
+        "n_windows",
+        "n_matched",
+        "share",
+        "same_values",
     )
 
 

@@ -26,6 +26,31 @@ def test_values_must_agree(spark):
     assert set(_found(spark, [steady, broken], [(1, item)])) == {(0, 1)}
 
 
+def test_different_values_stay_different(spark):
+    item = "Maria met Paul in Rome before Anna came. In 1990 and again in 1995 she saw that Maria and Paul and Anna had left for Rome."
+    merged = item.replace("1995", "7").replace("1990", "7")
+    for name in ["Maria", "Paul", "Anna", "Rome"]:
+        merged = merged.replace(name, "Zoe")
+    other = item.replace("1995", "8").replace("1990", "7").replace("Paul", "Tom").replace("Rome", "Oslo")
+    assert set(_found(spark, [merged, other], [(1, item)])) == {(1, 1)}
+
+
+def test_short_items_match_as_whole_sentences(spark):
+    items = [(1, "What is entropy?"), (2, "Why? Explain."), (3, "Rome"), (4, "..."), (5, "")]
+    texts = [
+        PADDING + "What is entropy? " + PADDING,
+        "Quiz\nwhat is entropy\nRome\n",
+        "He asked what is entropy? and left",
+        "It fell. (Why?) Explain. Then go on.",
+        "... Rome was not built in a day.",
+        None,
+        "",
+    ]
+    found = _found(spark, texts, items)
+    assert set(found) == {(0, 1), (1, 1), (1, 3), (3, 2)}
+    assert all(r.share == 1 and r.same_values for r in found.values())
+
+
 def test_each_occurrence_has_its_own_values(spark):
     values = {"Berlin": "Vienna", "at 9": "at 7", "120": "250", "3 hours": "5 hours", "Hamburg": "Prague", "45": "31"}
     other = longer = QUESTION
