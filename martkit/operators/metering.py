@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SERVICE = "WAREHOUSE_METERING"
@@ -60,3 +60,41 @@ def credits_per_query(queries: DataFrame, periods: DataFrame) -> DataFrame:
     return times.join(totals, [*PERIOD]).select(
         "query_id", *PERIOD, (F.col("usage").cast("double") * share).alias("credits")
     )
+
+
+def load_by_hour(queries: DataFrame) -> DataFrame:
+    """How many queries each warehouse ran in each clock hour, and how many at once.
+
+    ``queries`` has one row per query.  Those without a warehouse or of no length are
+    left out.  Starts and ends are added up by moment, so a query that starts as
+    another ends does not run beside it.  A warehouse with most of the queries is
+    spread over its hours.
+    """
+    hour = F.expr("timestampadd(HOUR, CAST(hour AS INT), TIMESTAMP_NTZ'1970-01-01 00:00:00')")
+    parts = (
+        _by_hour(queries.where("warehouse_id IS NOT NULL").select(*PERIOD))
+        .withColumn("hour", hour)
+        .withColumn("begin", F.greatest("start_time", "hour"))
+        .withColumn("end", F.least("end_time", F.expr("hour + INTERVAL 1 HOUR")))
+        .where("begin < end")
+    )
+    changes = F.array(
+        F.struct(F.col("begin").alias("moment"), F.lit(1).alias("change"), F.lit(1).alias("started")),
+        F.struct(F.col("end").alias("moment"), F.lit(-1).alias("change"), F.lit(0).alias("started")),
+    )
+    moments = (
+        parts.select("warehouse_id", "hour", F.inline(changes))
+        .groupBy("warehouse_id", "hour", "moment")
+        .agg(F.sum("change").alias("change"), F.sum("started").alias("started"))
+    )
+    in_order = Window.partitionBy("warehouse_id", "hour").orderBy("moment")
+    return (
+        moments.withColumn("running", F.sum("change").over(in_order))
+        .withColumn("until", F.lead("moment").over(in_order))
+        .groupBy("warehouse_id", "hour")
+        .agg(
+            F.sum("started").alias("queries"),
+            F.max("running").alias("peak_queries"),
+            (F.sum(F.when(F.col("running") > 0, F.timestamp_diff("MICROSECOND", F.col("moment"), F.col("until")))) / 1e6).alias("busy_seconds"),
+        )
+    )

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.functions import days_between, month_start, time_grain, week_start
+from martkit.functions.statements import statement_pattern
 from martkit.operators import metering
 from martkit.operators import monitoring as mon
+from martkit.operators.anomalies import unusual_days
 from martkit.operators.arrivals import late_rows, with_file_position
 from martkit.schemas import WAREHOUSE_USAGE
 from martkit.settings import bounded_broadcast
@@ -330,3 +332,45 @@ def cost_per_query(spark: SparkSession, source_dir: str) -> DataFrame:
         F.when(F.count("usage_rate") == F.count("*"), F.sum(F.col("credits") * F.col("usage_rate").cast("double"))).alias("spend"),
     )
     return queries.join(costs, "query_id", "left").drop("end_time")
+
+
+def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Queries per warehouse and clock hour, the most that ran at once and the time in
+    which any ran, to choose a warehouse's size and number of clusters.
+    """
+    return metering.load_by_hour(SourceSet(spark, source_dir)["query_log"].dropDuplicates(["query_id"]))
+
+
+def spend_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which a service or warehouse cost far more than in the four weeks
+    before, to catch runaway jobs early.
+    """
+    series = ["service", "warehouse_name"]
+    costs = (
+        daily_spend(spark, source_dir)
+        .where("spend IS NOT NULL")
+        .groupBy("date", *series)
+        .agg(F.sum("spend").cast("double").alias("cost"))
+    )
+    return unusual_days(costs, series, "date", "cost").select(
+        "date", *series, "cost", "compared_days", F.col("usual").alias("usual_cost"), "alert_above"
+    )
+
+
+def query_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Statements that run again and again with only their values changed, with the
+    time they take in total, to find what to rewrite or to store.
+    """
+    queries = SourceSet(spark, source_dir)["query_log"].dropDuplicates(["query_id"])
+    return (
+        queries.withColumn("pattern", statement_pattern(F.col("query_text")))
+        .groupBy("pattern")
+        .agg(
+            F.count("*").alias("queries"),
+            F.countDistinct("user_name").alias("users"),
+            F.min("start_time").alias("first_start"),
+            F.max("start_time").alias("last_start"),
+            F.sum("total_elapsed_time").alias("total_elapsed_time"),
+            F.sum("bytes_scanned").alias("bytes_scanned"),
+        )
+    )
