@@ -14,8 +14,8 @@ occurrence by itself, and the best one counts.
 Items too short for a window are compared whole, word for word, with the
 sentences and lines of the documents.
 
-Only Spark expressions and joins are used.  Documents are never shuffled; what
-is, are the windows that match.
+Only Spark expressions and joins are used.  What is shuffled are the windows that
+match; whole documents are only where more than a million of them match.
 """
 
 from __future__ import annotations
