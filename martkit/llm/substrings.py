@@ -6,11 +6,13 @@ order of the whole corpus.  Only beginnings of a fixed length matter here, and
 two independent fingerprints of that many bytes stand for them: they decide any
 tie in one comparison, however long the texts agree.
 
-Texts are first packed into blocks of about a megabyte.  In each pass, tasks
-fingerprint their blocks, keep what belongs to the pass's bucket and send it to
-the task that sorts that part of it.  Of equal beginnings within a block only one
-is sent to be compared, so a very common string costs one entry per block.
-Suffixes whose beginning occurs again are reported back to their block as positions.
+Texts are first packed into blocks of about a megabyte.  Neighbouring positions are
+taken together in short stretches, and a first comparison settles most of them whole:
+stretches that are unlike any other, and those that occur again as they are.  Only
+around the ends of repeated passages, where a stretch is repeated in part, are its
+suffixes sorted one by one.  Of equal beginnings within a block only one is sent to be
+compared, so a very common string costs one entry per block.  Suffixes whose beginning
+occurs again are reported back to their block as positions.
 """
 
 from __future__ import annotations
@@ -115,12 +117,27 @@ def _over_windows(values: np.ndarray, width: int, best: np.ufunc, worst: int) ->
     return best(onwards[:n], best.accumulate(padded, axis=1).ravel()[width - 1 : width - 1 + n])
 
 
+def _stretches(lowest: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and lengths of the stretches of up to ``most`` equal values other than 0."""
+    edges = np.flatnonzero(np.concatenate([np.ones(min(1, len(lowest)), bool), lowest[1:] != lowest[:-1]]))
+    sizes = np.diff(edges, append=len(lowest))
+    edges, sizes = edges[lowest[edges] > 0], sizes[lowest[edges] > 0]
+    pieces = -(-sizes // most)
+    starts = _ranges(edges, pieces, most)
+    return starts, np.minimum(most, np.repeat(edges + sizes, pieces) - starts)
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray, step: int = 1) -> np.ndarray:
+    """From each start on, as many numbers as its size says."""
+    return np.repeat(starts - step * (np.cumsum(sizes) - sizes), sizes) + step * np.arange(sizes.sum())
+
+
 def marks(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """For each position the mark of the string of ``length`` bytes there, and the
-    fingerprints of all places that are marks.
+    marks of all stretches of positions that share one.
 
     A string's mark is the smallest fingerprint of half its length within it.  So equal
-    strings have equal marks, and a mark with one place in the corpus belongs to strings
+    strings have equal marks, and a mark with one stretch in the corpus belongs to strings
     that occur once.  A position whose string would reach into the next text has mark 0.
     """
     half = length // 2
@@ -130,74 +147,126 @@ def marks(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray,
     lowest[: len(prints)] = _over_windows(prints, width, np.minimum, (1 << 64) - 1)
     for end in ends:
         lowest[max(0, end - length + 1) : end] = 0
-    before = np.concatenate([np.zeros(width - 1, np.uint64), lowest])
-    marked = _over_windows(before, width, np.maximum, 0)[: len(prints)]
-    return lowest, prints[prints == marked]
+    return lowest, lowest[_stretches(lowest, width)[0]]
+
+
+_WHOLE, _PARTLY = 1, 2
+
+
+class _Block:
+    """The stretches of a block of texts, and the different ones among them.
+
+    A stretch is no longer than a string, so its first and its last string hold all of
+    its bytes, and their fingerprints stand for it.
+    """
+
+    def __init__(self, data: pa.Scalar, ends: pa.Scalar, length: int):
+        data = np.frombuffer(data.as_buffer(), np.uint8)
+        self.prints, self.others = beginnings(data, length), beginnings(data, length, _OTHER_BYTES)
+        lowest, own = marks(data, ends.values.to_numpy(), length)
+        self.starts, self.sizes = _stretches(lowest, length - length // 2 + 1)
+        last, sizes = self.starts + self.sizes - 1, self.sizes.astype(np.uint64)
+        first, second = ((p[self.starts] * _STEP + p[last]) * _STEP + sizes for p in (self.prints, self.others))
+        order = np.lexsort((second, first, own))
+        new = _new(own[order], first[order], second[order])
+        self.kind = np.empty(len(order), np.int64)  # the number of each stretch's kind, by rising marks
+        self.kind[order] = np.cumsum(new) - 1
+        self.kinds = [values[order[new]] for values in (own, first, second)]
+        # A mark found twice within a stretch can mean that some of its strings are equal.
+        width = length - length // 2 + 1
+        reach = self.sizes + width - 1
+        halves = beginnings(data, length // 2)[_ranges(self.starts, reach)] == np.repeat(own, reach)
+        inner = np.bincount(np.repeat(self.kind, reach)[halves], minlength=new.sum())
+        copies = np.bincount(self.kind, minlength=new.sum())
+        self.again = ((copies > 1) * _WHOLE + (inner > copies) * _PARTLY).astype(np.uint8)
+
+
+def _new(*columns: np.ndarray) -> np.ndarray:
+    """Where sorted rows differ from the row before."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return new
 
 
 def _repeated_marks(blocks: DataFrame, length: int, parts: int) -> DataFrame:
-    """The marks of each ``block`` that have several places in the corpus."""
+    """What is known of each ``block``'s kinds of stretches, by ``part`` of the marks.
+
+    A kind is ``_WHOLE`` if it occurs again as it is.  It is ``_PARTLY`` if its strings
+    have to be compared one by one, as a stretch with the same mark is not repeated whole
+    or strings may be equal within it; of equal stretches one is chosen for that.
+    ``partly`` counts those.
+    """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, ends, data in zip(*(batch.column(k) for k in range(3))):
-                _, found = marks(np.frombuffer(data.as_buffer(), np.uint8), ends.values.to_numpy(), length)
-                found, places = np.unique(found, return_counts=True)
-                cuts = np.searchsorted(found >> np.uint64(32), np.arange(parts + 1, dtype=np.uint64) * np.uint64(1 << 32) // np.uint64(parts))
-                cuts[-1] = len(found)
-                own = [slice(a, b) for a, b in zip(cuts[:-1], cuts[1:])]
+                own = _Block(data, ends, length)
+                limits = np.arange(1, parts, dtype=np.uint64) * np.uint64(1 << 32) // np.uint64(parts)
+                cuts = [0, *np.searchsorted(own.kinds[0] >> np.uint64(32), limits), len(own.again)]
+                cuts = [slice(a, b) for a, b in zip(cuts[:-1], cuts[1:])]
                 columns = [
                     pa.array(range(parts), pa.int32()),
                     pa.array([block.as_py()] * parts, pa.int64()),
-                    pa.array([found[k].tobytes() for k in own], pa.binary()),
-                    pa.array([np.packbits(places[k] > 1).tobytes() for k in own], pa.binary()),
+                    *(pa.array([values[k].tobytes() for k in cuts], pa.binary()) for values in (*own.kinds, own.again)),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, names=["part", "block", "marks", "again"])
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
     def compare(rows: pa.Table) -> pa.Table:
-        own = [np.frombuffer(m.as_buffer(), np.uint64) for m in rows["marks"]]
-        every = np.concatenate(own)
-        again = [np.unpackbits(np.frombuffer(a.as_buffer(), np.uint8), count=len(m)) for a, m in zip(rows["again"], own)]
-        order = np.sort(every)
-        several = np.union1d(order[1:][order[1:] == order[:-1]], every[np.concatenate(again).astype(bool)])
-        found = [m[np.isin(m, several, assume_unique=True)].tobytes() for m in own]
-        return pa.table({"block": rows["block"], "marks": pa.array(found, pa.binary())})
-
-    sent = blocks.select("block", "ends", "data").mapInArrow(send, "part int, block long, marks binary, again binary")
-    found = sent.groupBy("part").applyInArrow(compare, "block long, marks binary")
-    return found.groupBy("block").agg(F.collect_list("marks").alias("marks"))
+        own, first, second = (np.frombuffer(b"".join(rows[k].to_pylist()), np.uint64) for k in names[2:5])
+        again = np.frombuffer(b"".join(rows["again"].to_pylist()), np.uint8)
+        order = np.lexsort((second, first, own))
+        new, mark = _new(own[order], first[order], second[order]), _new(own[order])
+        kind, mark = np.cumsum(new) - 1, np.cumsum(mark) - 1
+        whole = (np.bincount(kind) + np.bincount(kind, again[order] & _WHOLE) > 1)[kind]
+        single = np.bincount(mark, ~whole) > 0
+        partly = new & ((single & (np.bincount(mark, new) > 1))[mark] | ~whole & (again[order] & _PARTLY > 0))
+        found = np.empty(len(order), np.uint8)
+        found[order] = whole * _WHOLE + partly * _PARTLY
+        cuts = np.cumsum([len(a) for a in rows["again"].to_pylist()])[:-1]
+        found = np.split(found, cuts)
+        counts = pa.array([int((f >= _PARTLY).sum()) for f in found], pa.int64())
+        found = pa.array([f.tobytes() for f in found], pa.binary())
+        return pa.table({"part": rows["part"], "block": rows["block"], "marks": found, "partly": counts})
+
+    names = ["part", "block", "own", "first", "second", "again"]
+    schema = "part int, block long, own binary, first binary, second binary, again binary"
+    sent = blocks.select("block", "ends", "data").mapInArrow(send, schema)
+    found = sent.groupBy("part").applyInArrow(compare, "part int, block long, marks binary, partly long")
+    return found.groupBy("block").agg(
+        F.sort_array(F.collect_list(F.struct("part", "marks"))).alias("marks"), F.sum("partly").alias("partly")
+    )
 
 
 def _suffixes_of_bucket(blocks: DataFrame, length: int, bucket: int, buckets: int, parts: int) -> DataFrame:
     """Fingerprints and positions of the bucket's suffixes, by part and block: one
-    for each string, and as ``known`` all places of those that the block repeats.
+    for each string, and as ``known`` all places of those that are found repeated.
 
-    Only strings with one of the block's repeated ``marks`` are sent."""
+    What the ``marks`` say of the block's stretches decides what is sent: all strings of
+    those repeated in part, and the first one of those repeated whole."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, ends, data, several in zip(*(batch.column(k) for k in range(4))):
-                prints = beginnings(np.frombuffer(data.as_buffer(), np.uint8), length)
-                share = (prints >> np.uint64(40)) * np.uint64(buckets * parts) >> np.uint64(24)
-                lowest, _ = marks(np.frombuffer(data.as_buffer(), np.uint8), ends.values.to_numpy(), length)
-                several = np.sort(np.frombuffer(b"".join(several.as_py() or []), np.uint64))
-                places = np.flatnonzero((share // np.uint64(parts) == bucket) & (lowest[: len(share)] > 0))
-                # Neighbours mostly share their mark, so each stretch is looked up once.
-                lowest = lowest[places]
-                starts = np.flatnonzero(np.concatenate([np.ones(min(1, len(lowest)), bool), lowest[1:] != lowest[:-1]]))
-                known = np.isin(lowest[starts], several)
-                places = places[np.repeat(known, np.diff(starts, append=len(lowest)))].astype(np.uint32)
-                prints, part = prints[places], (share[places] % np.uint64(parts)).astype(np.int64)
-                others = beginnings(np.frombuffer(data.as_buffer(), np.uint8), length, _OTHER_BYTES)[places]
+            for block, ends, data, found in zip(*(batch.column(k) for k in range(4))):
+                own = _Block(data, ends, length)
+                found = np.frombuffer(b"".join(part["marks"] for part in found.as_py() or []), np.uint8)[own.kind]
+                whole = found & _WHOLE > 0
+                sizes = np.where(found & _PARTLY > 0, own.sizes, whole)
+                places = _ranges(own.starts, sizes)
+                places = places[_share(own.prints[places], buckets * parts) // parts == bucket].astype(np.uint32)
+                prints, others = own.prints[places], own.others[places]
                 order, new = _told_apart(prints, others)
                 again = ~new
                 again[:-1] |= ~new[1:]
-                cuts = np.searchsorted(part[order], np.arange(parts + 1))  # parts rise with the fingerprints
+                part = _share(prints[order], buckets * parts) % parts
+                cuts = np.searchsorted(part, np.arange(parts + 1))  # parts rise with the fingerprints
+                home = np.where(whole, _share(own.prints[own.starts], buckets * parts) - bucket * parts, -1)
                 rows = []
                 for p in np.flatnonzero(np.diff(cuts)):
                     here = slice(cuts[p], cuts[p + 1])
-                    one, known = order[here][new[here]], np.sort(places[order[here][again[here]]])
-                    rows.append((p, prints[one].tobytes(), others[one].tobytes(), places[one].tobytes(), _packed(known)))
+                    one, known = order[here][new[here]], places[order[here][again[here]]]
+                    settled = _ranges(own.starts[home == p], own.sizes[home == p]).astype(np.uint32)
+                    known = _packed(np.union1d(known, settled))
+                    rows.append((p, prints[one].tobytes(), others[one].tobytes(), places[one].tobytes(), known))
                 columns = [
                     pa.array([row[0] for row in rows], pa.int32()),
                     pa.array([block.as_py()] * len(rows), pa.int64()),
@@ -209,6 +278,11 @@ def _suffixes_of_bucket(blocks: DataFrame, length: int, bucket: int, buckets: in
     return blocks.select("block", "ends", "data", "marks").mapInArrow(run, schema)
 
 
+def _share(prints: np.ndarray, shares: int) -> np.ndarray:
+    """Which of so many equal ranges the fingerprints fall in."""
+    return ((prints >> np.uint64(40)) * np.uint64(shares) >> np.uint64(24)).astype(np.int64)
+
+
 def _repeated(suffixes: DataFrame, parts: int) -> DataFrame:
     """The positions, by block, of suffixes whose fingerprints occur again."""
 
@@ -258,14 +332,16 @@ def without_repeats(
     of removed bytes) and ``kept``, the remaining UTF-8 bytes.  All places of a
     repeated string go, the first too; strings never reach over the end of a
     text.  NULL counts as empty, and repeated rows remove each other if long
-    enough.  ``buckets`` is the number of passes and sets how much of the order
-    is on disk at a time; a task sorts about ``sorted_at_once`` suffixes.
+    enough.  At most one in ``buckets`` of all suffixes is on disk at a time, which takes
+    up to as many passes; a task sorts about ``sorted_at_once`` suffixes.
     """
+    total = df.agg(F.sum(F.octet_length(text))).first()[0] or 0
     blocks = text_blocks(df, id, text, block_bytes).withColumn("block", F.monotonically_increasing_id())
-    blocks = bucketed(blocks, "block", 64, "text-blocks")
-    total = blocks.agg(F.sum(F.octet_length("data"))).first()[0] or 0
-    parts = -(-total // (buckets * sorted_at_once)) or 1
+    blocks = bucketed(blocks, "block", max(64, total // (32 * block_bytes)), "text-blocks")
     several = stored(_repeated_marks(blocks, length, -(-total // (32 * sorted_at_once)) or 1), "repeated-marks")
+    unsettled = (several.agg(F.sum("partly")).first()[0] or 0) * (length - length // 2 + 1)
+    buckets = min(buckets, -(-unsettled * buckets // max(1, total))) or 1
+    parts = -(-unsettled // (buckets * sorted_at_once)) or 1
     marked = blocks.join(several.hint("shuffle_hash"), "block", "left")
     passes = [
         stored(_repeated(_suffixes_of_bucket(marked, length, bucket, buckets, parts), parts), f"repeats-{bucket}")

@@ -63,3 +63,24 @@ def test_equal_strings_have_equal_marks_and_unique_ones_single_places():
     values, counts = np.unique(places, return_counts=True)
     assert set(lowest[lowest > 0]) == set(values)
     assert not np.isin(values[counts > 1], lowest[:460]).any() and not np.isin(values[counts > 1], lowest[1440:]).any()
+
+
+def test_passages_repeated_whole_are_settled_by_stretches(spark):
+    rng = np.random.default_rng(8)
+    letters = lambda n: "".join(rng.choice(list("abcdefgh"), n))
+    passage = letters(4000)
+    texts = [letters(1000) + passage + letters(1000) for _ in range(2)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc long, text string").coalesce(1)
+    blocks = substrings.text_blocks(df, "doc", "text", 5_000).selectExpr("*", "monotonically_increasing_id() block")
+    blocks = blocks.join(substrings._repeated_marks(blocks, 40, 2), "block")
+    sent = substrings._suffixes_of_bucket(blocks, 40, 0, 1, 1).collect()
+    assert len(sent) == 2 and all(0 < len(r.prints) // 8 < 4000 // 5 for r in sent)
+    assert [tuple(r)[1:] for r in sorted(without_repeats(df, "doc", length=40).collect())] == _plain(texts, 40)
+
+
+def test_strings_repeated_only_within_a_short_period(spark):
+    rng = np.random.default_rng(9)
+    letters = lambda n: "".join(rng.choice(list("abcdefgh"), n))
+    texts = [letters(300) + letters(period) * 3 + letters(300) for period in range(14, 40)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc long, text string")
+    assert [tuple(r)[1:] for r in sorted(without_repeats(df, "doc", length=40).collect())] == _plain(texts, 40)
