@@ -45,6 +45,20 @@ def check_relationships(child: DataFrame, col: str, parent: DataFrame, field: st
     return counted.join(parents, counted["child_value"] == parents["_parent"], "left_anti")
 
 
+def orphan_values(child: DataFrame, references: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
+    """:func:`check_relationships` for several columns, as text: ``column, child_value, child_rows``.
+
+    ``references`` gives the parent and its column for each column of ``child``, which
+    is worked out once for all of them.
+    """
+    parents = reduce(
+        DataFrame.union,
+        [parent.select(F.lit(c), F.col(field).cast("string")) for c, (parent, field) in references.items()],
+    ).toDF("column", "value")
+    found = _key_counts(child, list(references)).where(F.col("value").isNotNull())
+    return found.join(parents, ["column", "value"], "left_anti").toDF("column", "child_value", "child_rows")
+
+
 def check_expression(df: DataFrame, predicate: Column) -> DataFrame:
     """Rows where ``predicate`` is false (NULL is not a failure)."""
     return df.where(~predicate)

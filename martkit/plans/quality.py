@@ -104,12 +104,14 @@ RELATIONSHIPS = (
 def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
     """Foreign-key values without a parent, on natural and surrogate keys."""
     models = _models(StarSchema(spark, source_dir))
-    parts = [
-        checks.check_relationships(models[child], col, models[parent], field).select(
-            F.lit(f"{child}.{col} -> {parent}.{field}").alias("relationship"), "child_value", "child_rows"
+    parts = []
+    for child in dict.fromkeys(r[0] for r in RELATIONSHIPS):
+        own = {col: (parent, field) for name, col, parent, field in RELATIONSHIPS if name == child}
+        orphans = checks.orphan_values(models[child], {c: (models[parent], field) for c, (parent, field) in own.items()})
+        names = [F.lit(x) for c, (parent, field) in own.items() for x in (c, f"{child}.{c} -> {parent}.{field}")]
+        parts.append(
+            orphans.select(F.create_map(*names)[F.col("column")].alias("relationship"), "child_value", "child_rows")
         )
-        for child, col, parent, field in RELATIONSHIPS
-    ]
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -83,3 +83,33 @@ def test_item_rows_shuffle_at_most_once(spark, sf_small):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before[0])
         spark.conf.set("spark.sql.adaptive.enabled", before[1])
+
+
+def test_references_of_a_table_are_checked_in_one_pass(spark):
+    from martkit.operators.checks import orphan_values
+
+    child = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", None), (None, "y")], "k string, m string")
+    parent = spark.createDataFrame([("b", "x"), (None, None)], "id string, code string")
+    found = orphan_values(child, {"k": (parent, "id"), "m": (parent, "code")})
+    assert sorted(map(tuple, found.collect())) == [("k", "a", 2), ("m", "y", 2)]
+
+
+def test_orphan_references_read_the_items_once_for_each_table(spark, tmp_path):
+    rows = {
+        "raw_items": "'i' id, 'o' order_id, 'p' sku",
+        "raw_orders": "'o' id, 's' store_id, 'c' customer, 5 subtotal, 1 tax_paid, 6 order_total, timestamp_ntz'2024-01-01' ordered_at",
+        "raw_products": "'p' sku, 'n' name, 't' type, 5 price, 'd' description",
+        "raw_customers": "'c' id, 'n' name",
+        "raw_stores": "'s' id, 'n' name, timestamp_ntz'2024-01-01' opened_at, 0.05 tax_rate",
+        "raw_supplies": "'u' id, 'n' name, 1 cost, true perishable, 'p' sku, timestamp_ntz'2024-01-01' effective_at",
+    }
+    from martkit.schemas import ALL_SOURCES
+
+    for name, columns in rows.items():
+        own = spark.sql(f"SELECT {columns}")
+        own.select(*[own[f.name].cast(f.dataType) for f in ALL_SOURCES[name].fields]).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = quality.orphan_references(spark, str(tmp_path))
+    relations = found._jdf.queryExecution().optimizedPlan().toString().split("Relation [")[1:]
+    # Staged items, item fact and order fact.
+    assert sum("sku" in r.split("]")[0] and "order_id" in r.split("]")[0] for r in relations) == 3
+    assert found.count() == 0
