@@ -7,7 +7,9 @@ import datetime as dt
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from martkit.operators import marts
 from martkit.operators.arrivals import late_rows
+from martkit.operators.comparison import compare_tables
 from martkit.operators.relational import asof_join
 
 BASE = dt.datetime(2024, 1, 1)
@@ -87,3 +89,23 @@ def test_all_kinds_of_checks_count_their_failures_in_one_read(spark, tmp_path):
     }
     plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert plan.count("FileScan") == 1
+
+
+def test_order_fact_shuffles_items_and_orders_once(spark):
+    columns = "customer_sk string, location_sk string, order_item_id string, order_id string, customer_id string, " \
+        "location_id string, order_date timestamp_ntz, revenue_per_item decimal(16,2), cost_per_item decimal(26,2), " \
+        "profit_per_item decimal(27,2), profit_margin_percent double"
+    items = spark.createDataFrame([], columns)
+    amounts = "order_id string, order_total decimal(16,2), subtotal decimal(16,2), tax_paid decimal(16,2)"
+    fact = marts.fct_orders(items, spark.createDataFrame([], amounts)).hint("merge")
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_comparison_shuffles_a_key_for_each_row(spark):
+    left = spark.createDataFrame([("a", None, 0.0), ("a", None, 0.0), ("b", "", 1.0)], "x string, y string, z double")
+    right = spark.createDataFrame([("a", None, -0.0), ("b", None, 1.0)], left.schema)
+    diff = compare_tables(left, right)
+    assert tuple(diff.first()) == (3, 2, 2, 1)
+    exchange = next(x for x in diff._jdf.queryExecution().executedPlan().toString().split("\n") if "Exchange hashp" in x)
+    assert exchange.count("#") <= 2  # one grouping column, and the plan's own number
