@@ -220,3 +220,24 @@ def test_histories_start_with_an_empty_batch(spark, tmp_path):
     expected = monitoring.base_table_access(log)
     assert history.table().where("access_kind = 'base'").count() == expected.count()
     assert counts.table().agg(F.sum("queries")).first()[0] == expected.count()
+
+
+def _merged_apart(files_of_facts, spark, merge):
+    """Files of the facts after one batch and after a second with other orders."""
+    now = _shop(spark, edge_tables())
+    items = edge_tables()["raw_items"]
+    first = items[0][1]
+    files = []
+    for k, part in enumerate([[i for i in items if i[1] == first], [i for i in items if i[1] != first]]):
+        merge(k, _df(spark, "raw_items", part), now)
+        files.append(files_of_facts())
+    return files
+
+
+def test_new_items_leave_stored_item_facts_as_they_are(spark, tmp_path):
+    store = inc.ItemFactStore(spark, str(tmp_path / "state"), buckets=1)
+    before, after = _merged_apart(
+        lambda: {f for f in store.table().inputFiles() if "fct_order_items" in f}, spark,
+        lambda k, items, now: store.merge(k, items, now["raw_orders"], *(now[c] for c in CATALOGS)),
+    )
+    assert before and before < after
