@@ -241,3 +241,17 @@ def test_new_items_leave_stored_item_facts_as_they_are(spark, tmp_path):
         lambda k, items, now: store.merge(k, items, now["raw_orders"], *(now[c] for c in CATALOGS)),
     )
     assert before and before < after
+
+
+def test_new_orders_leave_stored_order_facts_as_they_are(spark, tmp_path):
+    store = inc.OrderFactStore(spark, str(tmp_path / "state"), buckets=1)
+
+    def merge(k, items, now):
+        ids = [r.order_id for r in items.select("order_id").distinct().collect()]
+        orders = now["raw_orders"].where(F.col("id").isin(ids))
+        store.merge(k, orders, items, *(now[c] for c in CATALOGS))
+
+    before, after = _merged_apart(
+        lambda: {f for f in store.order_fact().inputFiles() if "fct_orders" in f}, spark, merge
+    )
+    assert before and before < after
