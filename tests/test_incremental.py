@@ -255,3 +255,13 @@ def test_new_orders_leave_stored_order_facts_as_they_are(spark, tmp_path):
         lambda: {f for f in store.order_fact().inputFiles() if "fct_orders" in f}, spark, merge
     )
     assert before and before < after
+
+
+def test_a_history_looks_for_stored_keys_without_the_driver(spark, tmp_path, monkeypatch):
+    log = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "odd", "query_log.parquet")).limit(20)
+    store, plans = inc.query_history_store(spark, str(tmp_path / "qh")), []
+    store.merge(0, log)
+    monkeypatch.setattr(store, "_write", lambda name, df, *_: plans.append(
+        df._jdf.queryExecution().executedPlan().toString()))
+    store.merge(1, log)
+    assert "LeftAnti" in plans[0] and "Broadcast" not in plans[0]
