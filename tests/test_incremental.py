@@ -265,3 +265,17 @@ def test_a_history_looks_for_stored_keys_without_the_driver(spark, tmp_path, mon
         df._jdf.queryExecution().executedPlan().toString()))
     store.merge(1, log)
     assert "LeftAnti" in plans[0] and "Broadcast" not in plans[0]
+
+
+def test_a_history_works_out_arriving_rows_once(spark, tmp_path):
+    log = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "odd", "query_log.parquet")).limit(20)
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            worked_out.add(batch.num_rows)
+            yield batch
+
+    rows = log.localCheckpoint()
+    inc.query_history_store(spark, str(tmp_path / "qh")).merge(0, rows.mapInArrow(counted, rows.schema))
+    assert worked_out.value == 20
