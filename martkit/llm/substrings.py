@@ -167,11 +167,14 @@ class _Block:
         self.starts, self.sizes = _stretches(lowest, length - length // 2 + 1)
         last, sizes = self.starts + self.sizes - 1, self.sizes.astype(np.uint64)
         first, second = ((p[self.starts] * _STEP + p[last]) * _STEP + sizes for p in (self.prints, self.others))
-        order = np.lexsort((second, first, own))
-        new = _new(own[order], first[order], second[order])
-        self.kind = np.empty(len(order), np.int64)  # the number of each stretch's kind, by rising marks
+        # Marks are the smallest of many values and so lie close together.  Multiplied, they
+        # are still different, but spread evenly over the whole range, which is cut into parts.
+        spread = own * _STEP
+        order = np.lexsort((second, first, spread))
+        new = _new(spread[order], first[order], second[order])
+        self.kind = np.empty(len(order), np.int64)  # the number of each stretch's kind, by rising spread marks
         self.kind[order] = np.cumsum(new) - 1
-        self.kinds = [values[order[new]] for values in (own, first, second)]
+        self.kinds = [values[order[new]] for values in (spread, first, second)]
         # A mark found twice within a stretch can mean that some of its strings are equal.
         width = length - length // 2 + 1
         reach = self.sizes + width - 1

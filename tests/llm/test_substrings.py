@@ -84,3 +84,13 @@ def test_strings_repeated_only_within_a_short_period(spark):
     texts = [letters(300) + letters(period) * 3 + letters(300) for period in range(14, 40)]
     df = spark.createDataFrame(list(enumerate(texts)), "doc long, text string")
     assert [tuple(r)[1:] for r in sorted(without_repeats(df, "doc", length=40).collect())] == _plain(texts, 40)
+
+
+def test_marks_are_compared_in_parts_of_similar_size(spark):
+    rng = np.random.default_rng(10)
+    df = spark.createDataFrame([(i, "".join(rng.choice(list("abcdefgh"), 20_000))) for i in range(4)], "doc long, text string")
+    blocks = substrings.text_blocks(df, "doc", "text", 20_000).selectExpr("*", "monotonically_increasing_id() block")
+    sizes = np.zeros(8, int)
+    for row in substrings._repeated_marks(blocks, 200, 8).collect():
+        sizes += [len(part.marks) for part in row.marks]
+    assert sizes.sum() > 1000 and sizes.max() < 2 * sizes.min()
