@@ -81,6 +81,17 @@ def test_deferred_build_reads_unchanged_parents_from_production(spark, tmp_path)
     assert report["fct_orders"][2] == 2
 
 
+def test_order_fact_reads_the_item_fact_without_shuffling_it(spark, tmp_path):
+    build.nightly_build(spark, _source(spark, str(tmp_path / "src")), env="dev")
+    model = next(m for m in build.MODELS if m.name == "fct_orders")
+    items, orders = spark.table("dev_silver.fct_order_items"), spark.table("dev_bronze.stg_orders")
+    fact = model.build({"fct_order_items": items, "stg_orders": orders})
+    plan = fact._jdf.queryExecution().executedPlan().toString().split("\n")
+    assert "Bucketed: true" in next(line for line in plan if "FileScan" in line and "fct_order_items" in line)
+    assert sum("Exchange" in line and "order_id" in line for line in plan) == 1  # the orders
+    assert sorted(fact.collect(), key=str) == sorted(spark.table("dev_silver.fct_orders").collect(), key=str)
+
+
 def test_command_line_lists_and_runs_jobs(spark, tmp_path):
     from martkit import cli
 
