@@ -114,26 +114,26 @@ def _model_failures(
     Unique, not-null and relationship failures are counted together, from one
     count of the checked columns' values in which each value is marked if a
     parent has it.  So the model is computed once however many checks it has.
+    Values and those of the parents are counted in one shuffle, in which an MD5
+    digest stands for each value, as most are long ids.
     """
     df = models[model]
     keyed = [c for c in model_checks if c.kind in ("unique", "not_null", "relationships")]
     out: list[DataFrame] = []
     if keyed:
-        counts = _key_counts(df, sorted({c.column for c in keyed}))
-        rels = [c for c in keyed if c.kind == "relationships"]
-        if rels:
-            parents = reduce(
-                DataFrame.unionByName,
-                [
-                    models[c.parent].select(
-                        F.lit(c.column).alias("column"), F.col(c.parent_column).cast("string").alias("value")
-                    )
-                    for c in rels
-                ],
-            )
-            counts = counts.join(parents.distinct().withColumn("in_parent", F.lit(True)), ["column", "value"], "left")
-        else:
-            counts = counts.withColumn("in_parent", F.lit(None).cast("boolean"))
+        digest = lambda name: F.unhex(F.md5(F.col(name).cast("string")))
+        own = F.array(*[F.struct(F.lit(c), digest(c)) for c in sorted({c.column for c in keyed})])
+        values = [df.select(F.inline(own)).select("*", F.lit(1), F.lit(None).cast("boolean"))]
+        values += [
+            models[c.parent].select(F.lit(c.column), digest(c.parent_column), F.lit(0), F.lit(True))
+            for c in keyed if c.kind == "relationships"
+        ]
+        counts = (
+            reduce(DataFrame.union, values)
+            .toDF("column", "value", "rows", "in_parent")
+            .groupBy("column", "value")
+            .agg(F.sum("rows").alias("rows"), F.max("in_parent").alias("in_parent"))
+        )
         given = F.col("value").isNotNull()
         failures = {
             "unique": F.count(F.when(given & (F.col("rows") >= 2), 1)),

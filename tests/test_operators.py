@@ -109,3 +109,20 @@ def test_comparison_shuffles_a_key_for_each_row(spark):
     assert tuple(diff.first()) == (3, 2, 2, 1)
     exchange = next(x for x in diff._jdf.queryExecution().executedPlan().toString().split("\n") if "Exchange hashp" in x)
     assert exchange.count("#") <= 2  # one grouping column, and the plan's own number
+
+
+def test_checks_shuffle_the_values_of_a_model_once(spark):
+    from martkit.operators.checks import Check, run_checks
+
+    ids = spark.range(40).selectExpr("cast(id % 30 AS string) AS id", "cast(id AS string) AS parent")
+    models = {"child": ids, "parent": spark.range(35).selectExpr("cast(id AS string) AS id")}
+    checks = [Check("child", "id", "unique"), Check("child", "parent", "relationships", True, "parent", "id")]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = run_checks(models, checks)
+        plan = found._jdf.queryExecution().executedPlan().toString().split("\n")
+        assert sum("Exchange" in line and "value" in line for line in plan) == 1
+        assert {r.check: r.failures for r in found.collect()} == {"unique": 10, "relationships": 5}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
