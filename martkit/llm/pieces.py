@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
-from martkit.llm.common import table
+from martkit.llm.common import small_batches, table
 
 SPACE = "▁"
 _NORMAL, _UNKNOWN, _CONTROL, _USER, _UNUSED, _BYTE = range(1, 7)  # kinds of pieces in the file
@@ -155,45 +155,34 @@ def _speller_of(model: bytes) -> Callable[[list[int]], bytes]:
     return lambda ids: b"".join(map(bytes_of, ids)).removeprefix(prefix)
 
 
-def encode_texts(df: DataFrame, model: bytes, text: str = "text", at_once: int = 500_000) -> DataFrame:
+def encode_texts(df: DataFrame, model: bytes, text: str = "text", at_once: int = 50_000) -> DataFrame:
     """``df`` with the columns ``piece_ids`` and ``restored``.
 
     ``model`` is the content of a SentencePiece model file.  ``piece_ids`` are
     the ids of the text's pieces and ``restored`` tells whether decoding them
     gives the text back exactly (a text that itself holds the marker for
     spaces doesn't come back).  Both are NULL for a NULL text; an empty one has
-    no pieces.  Texts are encoded in batches of about ``at_once`` characters on
-    several threads.  Existing columns of those names are replaced.
+    no pieces.  Texts are encoded in batches of about ``at_once`` bytes on as many
+    threads as a task has cores.  Existing columns of those names are replaced.
     """
     df = df.drop("piece_ids", "restored")
     names, at = [*df.columns, "piece_ids", "restored"], df.columns.index(text)
 
-    def groups(texts: list[str | None]) -> Iterator[list[str | None]]:
-        group, size = [], 0
-        for one in texts:
-            group.append(one)
-            size += len(one or "")
-            if size >= at_once:
-                yield group
-                group, size = [], 0
-        yield group
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "true"
+        # Spark says here how many cores a task has; each thread beyond them only takes memory.
+        os.environ.setdefault("RAYON_NUM_THREADS", os.environ.get("OMP_NUM_THREADS", "1"))
         tokenizer, spell = _tokenizer_of(model), _speller_of(model)
-        for batch in batches:
-            start = 0
-            for group in groups(batch.column(at).to_pylist()):
-                there = [one for one in group if one is not None]
-                ids = [e.ids for e in tokenizer.encode_batch_fast(there, add_special_tokens=False)]
-                same = iter([one.encode() == spell(own) for one, own in zip(there, ids)])
-                each = iter([np.array(own, np.int32) for own in ids])
-                restored = [None if one is None else next(same) for one in group]
-                found = [None if one is None else next(each) for one in group]
-                rows = batch.slice(start, len(group))
-                start += len(group)
-                columns = [*rows.columns, pa.array(found, pa.list_(pa.int32())), pa.array(restored, pa.bool_())]
-                yield pa.RecordBatch.from_arrays(columns, names=names)
+        for rows in small_batches(batches, at, at_once):
+            group = rows.column(at).to_pylist()
+            there = [one for one in group if one is not None]
+            ids = [e.ids for e in tokenizer.encode_batch_fast(there, add_special_tokens=False)]
+            same = iter([one.encode() == spell(own) for one, own in zip(there, ids)])
+            each = iter([np.array(own, np.int32) for own in ids])
+            restored = [None if one is None else next(same) for one in group]
+            found = [None if one is None else next(each) for one in group]
+            columns = [*rows.columns, pa.array(found, pa.list_(pa.int32())), pa.array(restored, pa.bool_())]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
     added = [T.StructField("piece_ids", T.ArrayType(T.IntegerType())), T.StructField("restored", T.BooleanType())]
     return df.mapInArrow(run, T.StructType([*df.schema.fields, *added]))
