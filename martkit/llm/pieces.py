@@ -2,7 +2,7 @@
 
 A SentencePiece model file is a protobuf message.  It is read here field by
 field and rebuilt as a tokenizer of the tokenizers library, whose batch calls
-use several threads: the model's character normaliser, the metaspace marker
+can use several threads: the model's character normaliser, the metaspace marker
 for spaces, the pieces with their scores and the bytes for unknown characters.
 Both kinds of model are supported, unigram and byte-pair.
 """
